@@ -65,10 +65,12 @@ def carried_rates(
     first_day: str | dt.date,
     last_day: str | dt.date,
     currencies: tuple[str, ...] = DEFAULT_CURRENCIES,
+    require_value: bool = False,
 ) -> DataFrame:
     """One row per (day, currency) over a calendar range, carrying the latest publication forward.
 
-    ``rate_date`` and ``rate`` are NULL before a currency's first publication.
+    ``rate_date`` and ``rate`` are NULL before a currency's first publication;
+    with ``require_value`` only publications with a non-NULL value count.
     The grid is generated in place (``sequence`` and ``explode``), and each
     currency's publications are merged in by one window ordered by day.
     """
@@ -79,7 +81,10 @@ def carried_rates(
         .select("day", F.explode(F.array(*[F.lit(c) for c in currencies])).alias("currency"))
         .select("day", "currency", F.lit(None).cast("date").alias("_rd"), F.lit(None).cast(RATE).alias("_rv"))
     )
-    published = rates.where(F.col("currency").isin(*currencies) & F.col("value").isNotNull()).select(
+    usable = F.col("currency").isin(*currencies)
+    if require_value:
+        usable = usable & F.col("value").isNotNull()
+    published = rates.where(usable).select(
         F.col("rate_date").alias("day"),
         "currency",
         F.col("rate_date").alias("_rd"),
@@ -124,7 +129,7 @@ def convert_to_roubles(
             F.lit(None).cast(MONEY).alias("cost_rub"),
         )
     lo, hi = bounds["lo"], bounds["hi"]
-    grid = carried_rates(rates, lo, hi, currencies).where(F.col("rate").isNotNull())
+    grid = carried_rates(rates, lo, hi, currencies, require_value=True).where(F.col("rate").isNotNull())
     grid_rows = ((hi - lo).days + 1) * len(currencies)
     lookup = grid.select(
         F.col("day").alias("_day"), F.col("currency").alias("_cur"), F.col("rate_date"), F.col("rate")
