@@ -110,9 +110,9 @@ user_hist AS (
 ),
 prof AS (
     SELECT puid,
-           arg_min(first_name, valid_from) AS initial_first_name,
-           arg_min(last_name, valid_from) AS initial_last_name,
-           arg_min(age, valid_from) AS initial_age,
+           arg_min_null(first_name, valid_from) AS initial_first_name,
+           arg_min_null(last_name, valid_from) AS initial_last_name,
+           arg_min_null(age, valid_from) AS initial_age,
            max(first_name) FILTER (WHERE DATE '2024-12-22' BETWEEN valid_from AND valid_to) AS actual_first_name,
            max(last_name) FILTER (WHERE DATE '2024-12-22' BETWEEN valid_from AND valid_to) AS actual_last_name,
            max(age) FILTER (WHERE DATE '2024-12-22' BETWEEN valid_from AND valid_to) AS actual_age
