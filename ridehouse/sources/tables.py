@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridehouse.sources import schemas
 
+RAW_TABLES = tuple(schemas.RAW_SCHEMAS)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
