@@ -21,7 +21,6 @@ import tempfile
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,7 +28,7 @@ from pyspark.sql.types import StructType
 from ridehouse.functions.time import as_date
 from ridehouse.operators import history, marts, orders, quality, staging
 from ridehouse.operators.history import DEVICES, DRIVERS, USERS, Entity
-from ridehouse.sources import schemas, tables
+from ridehouse.sources import schemas, storage, tables
 
 PARTITION = "run_date"
 
@@ -116,14 +115,9 @@ def read_partition(spark: SparkSession, root: str, table: str, day: str | dt.dat
 
 
 def stored_days(spark: SparkSession, root: str, table: str) -> list[dt.date]:
-    """Dates that have a partition (a short list: one per day)."""
-    try:
-        parts = spark.read.option("basePath", table_path(root, table)).parquet(table_path(root, table))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return []
-        raise
-    return sorted(r[0] for r in parts.select(PARTITION).distinct().collect())
+    """Dates with a committed partition (a short list: one per day)."""
+    values = storage.committed_partitions(spark, table_path(root, table), PARTITION)
+    return sorted(dt.date.fromisoformat(v) for v in values)
 
 
 def latest_before(spark: SparkSession, root: str, table: str, day: str | dt.date) -> dt.date | None:

@@ -20,12 +20,11 @@ Both keep their progress in a checkpoint folder and resume from it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridehouse.operators import orders, staging
-from ridehouse.sources import schemas
+from ridehouse.sources import schemas, storage
 
 VERSION = "version"
 
@@ -39,13 +38,7 @@ def _landed_events(spark: SparkSession, landing: str, files_per_batch: int | Non
 
 def fact_versions(spark: SparkSession, facts_root: str) -> list[int]:
     """Committed facts versions, oldest first."""
-    try:
-        found = spark.read.option("basePath", facts_root).parquet(facts_root)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
-        raise
-    return sorted(int(r[0]) for r in found.select(VERSION).distinct().collect())
+    return sorted(int(v) for v in storage.committed_partitions(spark, facts_root, VERSION))
 
 
 def read_facts_version(spark: SparkSession, facts_root: str, version: int) -> DataFrame:
