@@ -19,6 +19,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,47 +186,81 @@ def daily_refresh_to(
     jdbc_url: str | None = None,
     jdbc_properties: dict | None = None,
     files: int | None = None,
+    concurrent_writes: int = 4,
 ) -> RefreshResult:
-    """Build and write every layer of ``day`` under ``root``; publish when a JDBC URL is given."""
+    """Build and write every layer of ``day`` under ``root``; publish when a JDBC URL is given.
+
+    Staging, quarantines, the three histories and the facts do not depend on
+    each other, so up to ``concurrent_writes`` of them are submitted as
+    concurrent Spark jobs; the order mart follows the facts and the driver
+    history, the user mart follows the order mart.
+    """
     require_checkpoint_dir(spark)
     d = as_date(day)
     result = RefreshResult(root, d)
 
-    def put(df: DataFrame, table: str) -> None:
-        result.written[table] = write_partition(df, root, table, d, files)
-
-    put(staging.stage_users(tables.user_snapshots(spark, raw_folder), d), "ods_users")
-    put(staging.stage_drivers(tables.driver_snapshots(spark, raw_folder), d), "ods_drivers")
-    put(staging.stage_devices(tables.device_snapshots(spark, raw_folder), d), "ods_devices")
-    put(staging.stage_currencies(tables.rate_dumps(spark, raw_folder), d), "ods_currencies")
-    events = tables.order_events(spark, raw_folder)
-    put(staging.stage_events(events, d), "ods_events")
-    put(quality.invalid_events(events.where(F.col("load_date") == F.lit(d))), "quarantine_events")
-
-    conflicts = None
-    for entity in (USERS, DRIVERS, DEVICES):
-        raw = tables.read_raw(spark, raw_folder, SNAPSHOT_TABLE[entity.name])
-        found = history.key_conflicts(
-            history.snapshot_rows(raw.where(F.col("snapshot_date") == F.lit(d)), entity), entity
-        ).where(F.col("variants") > 1)
-        conflicts = found if conflicts is None else conflicts.unionByName(found)
-        hist = advance_history(spark, raw_folder, root, entity, d)
-        put(history.sort_history(hist, entity), HISTORY_TABLE[entity.name])
-    put(conflicts, "quarantine_dump_conflicts")
-
-    put(advance_facts(spark, raw_folder, root, d), "dds_orders")
-    facts = read_partition(spark, root, "dds_orders", d)
-    drivers = read_partition(spark, root, "dds_drivers", d)
-    put(marts.order_mart(facts, drivers), "cdm_dm_order")
-    users = read_partition(spark, root, "dds_users", d)
-    order_rows = read_partition(spark, root, "cdm_dm_order", d)
-    put(marts.user_mart(users, order_rows, d), "cdm_dm_users")
+    def put(table: str, build: Callable[[], DataFrame]) -> Callable[[], None]:
+        def run() -> None:
+            result.written[table] = write_partition(build(), root, table, d, files)
+
+        return run
+
+    def events() -> DataFrame:
+        return tables.order_events(spark, raw_folder)
+
+    def conflicts() -> DataFrame:
+        found = []
+        for entity in (USERS, DRIVERS, DEVICES):
+            raw = tables.read_raw(spark, raw_folder, SNAPSHOT_TABLE[entity.name])
+            rows = history.snapshot_rows(raw.where(F.col("snapshot_date") == F.lit(d)), entity)
+            found.append(history.key_conflicts(rows, entity).where(F.col("variants") > 1))
+        return found[0].unionByName(found[1]).unionByName(found[2])
+
+    def entity_history(entity: Entity) -> Callable[[], DataFrame]:
+        return lambda: history.sort_history(advance_history(spark, raw_folder, root, entity, d), entity)
+
+    independent = [
+        put("dds_orders", lambda: advance_facts(spark, raw_folder, root, d)),
+        put("dds_users", entity_history(USERS)),
+        put("dds_drivers", entity_history(DRIVERS)),
+        put("dds_devices", entity_history(DEVICES)),
+        put("ods_users", lambda: staging.stage_users(tables.user_snapshots(spark, raw_folder), d)),
+        put("ods_drivers", lambda: staging.stage_drivers(tables.driver_snapshots(spark, raw_folder), d)),
+        put("ods_devices", lambda: staging.stage_devices(tables.device_snapshots(spark, raw_folder), d)),
+        put("ods_currencies", lambda: staging.stage_currencies(tables.rate_dumps(spark, raw_folder), d)),
+        put("ods_events", lambda: staging.stage_events(events(), d)),
+        put("quarantine_events", lambda: quality.invalid_events(events().where(F.col("load_date") == F.lit(d)))),
+        put("quarantine_dump_conflicts", conflicts),
+    ]
+    _run_concurrently(independent, concurrent_writes)
+
+    def order_mart() -> DataFrame:
+        facts = read_partition(spark, root, "dds_orders", d)
+        return marts.order_mart(facts, read_partition(spark, root, "dds_drivers", d))
+
+    def user_mart() -> DataFrame:
+        users = read_partition(spark, root, "dds_users", d)
+        return marts.user_mart(users, read_partition(spark, root, "cdm_dm_order", d), d)
+
+    put("cdm_dm_order", order_mart)()
+    put("cdm_dm_users", user_mart)()
 
     if jdbc_url:
         publish_day_tables(spark, root, d, jdbc_url, jdbc_properties or {})
     return result
 
 
+def _run_concurrently(tasks: list[Callable[[], None]], workers: int) -> None:
+    """Run independent job submissions on a few threads; the first failure is raised."""
+    if workers <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 def publish_day_tables(
     spark: SparkSession, root: str, day: str | dt.date, url: str, properties: dict
 ) -> list[str]:
