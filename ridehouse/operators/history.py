@@ -123,6 +123,18 @@ def key_conflicts(rows: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def conflicting_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The raw dump rows of keys whose rows differ within one day, as landed.
+
+    These are the rows the default histories set aside; a window over each
+    (day, key) compares its smallest and greatest whole row.
+    """
+    rows = snapshot_rows(raw, entity).where(F.col(entity.key).isNotNull())
+    cell = Window.partitionBy("day", entity.key)
+    differing = ~F.min("_row").over(cell).eqNullSafe(F.max("_row").over(cell))
+    return rows.withColumn("_differs", differing).where("_differs").select("_row.*")
+
+
 def differs(left: str, right: str, columns: tuple[str, ...], null_safe: bool = True) -> Column:
     """OR of per-column inequality between two aliased sides.
 

@@ -47,7 +47,9 @@ LAYOUT: dict[str, tuple[str, StructType]] = {
     "dds_orders": ("dds/fct_orders_act", schemas.ORDER_FACTS),
     "cdm_dm_order": ("cdm/dm_order", None),
     "cdm_dm_users": ("cdm/dm_user", schemas.USER_MART),
-    "quarantine_dump_conflicts": ("quarantine/dump_conflicts", None),
+    "quarantine_user_conflicts": ("quarantine/user_conflicts", schemas.USER_SNAPSHOTS),
+    "quarantine_driver_conflicts": ("quarantine/driver_conflicts", schemas.DRIVER_SNAPSHOTS),
+    "quarantine_device_conflicts": ("quarantine/device_conflicts", schemas.DEVICE_SNAPSHOTS),
     "quarantine_events": ("quarantine/invalid_events", None),
 }
 
@@ -208,13 +210,12 @@ def daily_refresh_to(
     def events() -> DataFrame:
         return tables.order_events(spark, raw_folder)
 
-    def conflicts() -> DataFrame:
-        found = []
-        for entity in (USERS, DRIVERS, DEVICES):
+    def conflicts(entity: Entity) -> Callable[[], DataFrame]:
+        def build() -> DataFrame:
             raw = tables.read_raw(spark, raw_folder, SNAPSHOT_TABLE[entity.name])
-            rows = history.snapshot_rows(raw.where(F.col("snapshot_date") == F.lit(d)), entity)
-            found.append(history.key_conflicts(rows, entity).where(F.col("variants") > 1))
-        return found[0].unionByName(found[1]).unionByName(found[2])
+            return history.conflicting_rows(raw.where(F.col("snapshot_date") == F.lit(d)), entity)
+
+        return build
 
     def entity_history(entity: Entity) -> Callable[[], DataFrame]:
         return lambda: history.sort_history(advance_history(spark, raw_folder, root, entity, d), entity)
@@ -230,7 +231,9 @@ def daily_refresh_to(
         put("ods_currencies", lambda: staging.stage_currencies(tables.rate_dumps(spark, raw_folder), d)),
         put("ods_events", lambda: staging.stage_events(events(), d)),
         put("quarantine_events", lambda: quality.invalid_events(events().where(F.col("load_date") == F.lit(d)))),
-        put("quarantine_dump_conflicts", conflicts),
+        put("quarantine_user_conflicts", conflicts(USERS)),
+        put("quarantine_driver_conflicts", conflicts(DRIVERS)),
+        put("quarantine_device_conflicts", conflicts(DEVICES)),
     ]
     _run_concurrently(independent, concurrent_writes)
 
@@ -278,6 +281,41 @@ def publish_day_tables(
     return names
 
 
+def rebuild_history_partitions(
+    spark: SparkSession, raw_folder: str, root: str, entity: Entity, day: str | dt.date
+) -> list[dt.date]:
+    """Rewrite every daily history partition up to ``day`` from all dumps, in one job.
+
+    Used after an old day was rerun: later partitions were built on the old
+    answer.  Only the dump days' partitions are replaced (dynamic partition
+    overwrite); no partition depends on dumps later than its own day.
+    """
+    raw = tables.read_raw(spark, raw_folder, SNAPSHOT_TABLE[entity.name])
+    rows = history.consistent_day_rows(history.snapshot_rows(raw, entity), entity)
+    days = _dump_days_between(raw, None, as_date(day))
+    tagged = history.rebuild_history_as_of(rows, entity, days, day).withColumnRenamed("as_of", PARTITION)
+    (
+        tagged.repartition(PARTITION)
+        .sortWithinPartitions(PARTITION, "valid_to", "valid_from", entity.key)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION)
+        .parquet(table_path(root, HISTORY_TABLE[entity.name]))
+    )
+    return days
+
+
+def read_history_partitions(spark: SparkSession, root: str, entity: Entity, day: str | dt.date) -> DataFrame:
+    """Every stored history partition up to ``day``, tagged ``as_of``."""
+    table = HISTORY_TABLE[entity.name]
+    days = [x for x in stored_days(spark, root, table) if x <= as_date(day)]
+    parts = [read_partition(spark, root, table, x).select(F.lit(x).alias("as_of"), "*") for x in days]
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def compact_partition(spark: SparkSession, root: str, table: str, day: str | dt.date, files: int = 1) -> DataFrame:
     """Rewrite one stored partition as ``files`` files without changing its rows.
 
@@ -316,6 +354,38 @@ def rerun_day(
     return read_partition(spark, root, "cdm_dm_users", day)
 
 
+def _rebuild(spark: SparkSession, folder: str, entity: Entity, day) -> DataFrame:
+    root = scratch_root(spark, "warehouse")
+    rebuild_history_partitions(spark, folder, root, entity, day)
+    return read_history_partitions(spark, root, entity, day)
+
+
+def user_history_rebuild(spark: SparkSession, folder: str, day=dt.date(2024, 12, 22)) -> DataFrame:
+    """Rewrite every daily user history partition up to ``day``; returns them read back."""
+    return _rebuild(spark, folder, USERS, day)
+
+
+def driver_history_rebuild(spark: SparkSession, folder: str, day=dt.date(2024, 12, 22)) -> DataFrame:
+    """Rewrite every daily driver history partition up to ``day``; returns them read back."""
+    return _rebuild(spark, folder, DRIVERS, day)
+
+
+def device_history_rebuild(spark: SparkSession, folder: str, day=dt.date(2024, 12, 22)) -> DataFrame:
+    """Rewrite every daily device history partition up to ``day``; returns them read back."""
+    return _rebuild(spark, folder, DEVICES, day)
+
+
+def order_facts_merge(spark: SparkSession, folder: str, day=dt.date(2024, 12, 22)) -> DataFrame:
+    """Store the facts of ``day - 1``, upsert the load of ``day`` into a new partition, read it back."""
+    d = as_date(day)
+    root = scratch_root(spark, "warehouse")
+    previous = d - dt.timedelta(days=1)
+    write_partition(orders.order_facts(staging.events_up_to(tables.order_events(spark, folder), previous)),
+                    root, "dds_orders", previous)
+    write_partition(advance_facts(spark, folder, root, d), root, "dds_orders", d)
+    return read_partition(spark, root, "dds_orders", d)
+
+
 def compact_partitions(spark: SparkSession, folder: str, day=dt.date(2024, 12, 22), files: int = 1) -> DataFrame:
     """Write the facts partition of ``day`` in many files, then compact it to ``files``."""
     root = scratch_root(spark, "warehouse")

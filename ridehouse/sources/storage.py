@@ -3,8 +3,10 @@
 Finding the latest earlier partition must not list every file of every
 partition (a table-wide file listing grows with the table), so only the
 first level of ``column=value`` folders is listed through the Hadoop file
-system of the path.  A folder counts only once its write has committed
-(Spark leaves a ``_SUCCESS`` marker when a job commits).
+system of the path.  A folder counts once its write has committed: it holds
+Spark's ``_SUCCESS`` marker (a write to the folder itself) or a visible data
+file (a partitioned write moves files out of its hidden temporary folder only
+when the job commits).
 """
 
 from __future__ import annotations
@@ -28,8 +30,16 @@ def committed_partitions(spark: SparkSession, table_root: str, column: str) -> l
     values = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                values.append(name[len(prefix):])
+        if status.isDirectory() and name.startswith(prefix) and _committed(fs, status.getPath()):
+            values.append(name[len(prefix):])
     return values
+
+
+def _committed(fs, folder) -> bool:
+    if fs.exists(folder.suffix("/_SUCCESS")):
+        return True
+    for child in fs.listStatus(folder):
+        name = child.getPath().getName()
+        if name == "_SUCCESS" or (child.isFile() and not name.startswith(("_", "."))):
+            return True
+    return False

@@ -144,3 +144,10 @@ def test_rebuild_equals_daily_merge_on_generated_dumps(spark, sf001):
     again = history.apply_snapshot(current, rows.where(F.col("day") == days[-1]), USERS, days[-1])
     assert_same_rows(again, current.collect())
     rows.unpersist()
+
+
+def test_conflicting_rows_are_set_aside_as_landed(spark):
+    raw = users(spark, [(DAY18, 7, 30), (DAY18, 7, 30), (DAY19, 8, 51), (DAY19, 8, 52), (DAY19, 9, 20)])
+    got = history.conflicting_rows(raw, USERS)
+    assert got.columns == raw.columns
+    assert sorted((r.id, r.info.age) for r in got.collect()) == [(8, 51), (8, 52)]

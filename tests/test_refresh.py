@@ -114,3 +114,18 @@ def test_compaction_keeps_rows(spark, sf0001, tmp_path):
 
 def test_database_table_names():
     assert refresh.database_table_name("dds_orders", "2024-12-22") == "dds_orders_partition_2024_12_22"
+
+
+def test_rebuilding_all_partitions_replaces_stale_ones(spark, sf0001, tmp_path):
+    root = str(tmp_path / "warehouse")
+    d = dt.date(2024, 12, 22)
+    stale = jobs.user_history(spark, sf0001, dt.date(2024, 12, 17))
+    refresh.write_partition(stale, root, "dds_users", dt.date(2024, 12, 21))
+    refresh.rebuild_history_partitions(spark, sf0001, root, refresh.USERS, d)
+    assert refresh.stored_days(spark, root, "dds_users") == days(FIRST, d)
+    got = refresh.read_history_partitions(spark, root, refresh.USERS, d)
+    assert_same_rows(got, jobs.user_history_rebuild(spark, sf0001, d).collect())
+
+
+def test_merge_job_upserts_into_stored_facts(spark, sf0001):
+    assert_same_rows(refresh.order_facts_merge(spark, sf0001), jobs.order_facts(spark, sf0001).collect())
