@@ -415,3 +415,39 @@ def active_members(staged: DataFrame, key: str, event_keys: DataFrame) -> DataFr
     """
     keys = event_keys.where(F.col(key).isNotNull()).distinct()
     return staged.join(keys, key, "left_semi")
+
+
+def unconverted_orders(facts_in_roubles: DataFrame) -> DataFrame:
+    """Orders without a rouble cost, per currency, Moscow creation day and first missing input.
+
+    ``reason`` is ``no_cost``, ``no_currency``, ``no_creation_time`` or
+    ``no_rate`` (no publication for the currency on or before the day).
+    """
+    reason = (
+        F.when(F.col("cost_lcl").isNull(), "no_cost")
+        .when(F.col("currency").isNull(), "no_currency")
+        .when(F.col("msk_created_dttm").isNull(), "no_creation_time")
+        .otherwise("no_rate")
+    )
+    return (
+        facts_in_roubles.where(F.col("cost_rub").isNull())
+        .groupBy("currency", created_day().alias("day"), reason.alias("reason"))
+        .agg(_count().alias("orders"))
+    )
+
+
+def orders_without_licence(order_mart: DataFrame, driver_history: DataFrame) -> DataFrame:
+    """Assigned orders whose driver has no history version on the creation day.
+
+    ``reason`` is ``unknown_driver`` when the driver has no version at all,
+    else ``no_version_on_day``.  The driver keys of the history are
+    deduplicated before the lookup, so each driver is one row.
+    """
+    known = driver_history.select("driver_id").distinct().withColumn("_known", F.lit(True))
+    missing = order_mart.where(
+        F.col("driver_id").isNotNull() & F.col("msk_created_dttm").isNotNull() & F.col("licence_id").isNull()
+    ).select("order_id", "driver_id", created_day().alias("day"))
+    reason = F.when(F.col("_known").isNull(), "unknown_driver").otherwise("no_version_on_day")
+    return missing.join(known, "driver_id", "left").select(
+        "order_id", "driver_id", "day", reason.alias("reason")
+    )

@@ -344,6 +344,14 @@ def active_devices(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> Da
     return reports.active_members(stage_devices(spark, folder, day), "device_id", keys)
 
 
+def unconverted_orders(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    return reports.unconverted_orders(order_cost_in_roubles_full(spark, folder, day))
+
+
+def orders_without_licence(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    return reports.orders_without_licence(order_mart(spark, folder, day), driver_history(spark, folder, day))
+
+
 # -- data quality ----------------------------------------------------------
 
 
