@@ -141,17 +141,16 @@ def history_as_written(spark: SparkSession, folder: str, entity: Entity, day=DEF
     """The original day-by-day merge replayed over every dump up to ``day``.
 
     The merge depends on yesterday's result, so days are applied in order,
-    one Spark job each, cutting the lineage with a reliable checkpoint after
-    every day.
+    one Spark job each, cutting the lineage after every day by writing the
+    day's history to a scratch table in the shared checkpoint folder.
     """
-    from ridehouse.plans.refresh import require_checkpoint_dir
+    from ridehouse.plans.refresh import materialize
 
-    require_checkpoint_dir(spark)
     rows = snapshot_rows(spark, folder, entity, as_written=True)
     current = history.empty_history(spark, entity)
     for d in dump_days(spark, folder, entity, day):
         dump = rows.where(F.col("day") == F.lit(d))
-        current = history.apply_snapshot_as_written(current, dump, entity, d).checkpoint(eager=True)
+        current = materialize(history.apply_snapshot_as_written(current, dump, entity, d), f"{entity.name}-history")
     return current
 
 

@@ -91,6 +91,17 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     return f"{require_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, purpose: str = "step") -> DataFrame:
+    """Write ``df`` once to a new scratch table and read it back, cutting its lineage.
+
+    One job, unlike an uncached reliable checkpoint, which computes the plan
+    twice; the scratch table lives in the shared checkpoint folder.
+    """
+    path = scratch_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def partition_path(root: str, table: str, day: str | dt.date) -> str:
     return f"{root.rstrip('/')}/{LAYOUT[table][0]}/{PARTITION}={as_date(day).isoformat()}"
 
@@ -164,7 +175,7 @@ def advance_history(
     for i, x in enumerate(pending):
         current = history.apply_snapshot(current, rows.where(F.col("day") == F.lit(x)), entity, x)
         if i < len(pending) - 1:
-            current = current.checkpoint(eager=True)
+            current = materialize(current, f"{entity.name}-history")
     return current
 
 
