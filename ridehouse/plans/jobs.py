@@ -69,15 +69,6 @@ def order_facts_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DAT
     return orders.order_facts_as_written(events)
 
 
-def order_facts_merge(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
-    """Facts of ``day - 1`` upserted with the load of ``day``; equals the facts of ``day``."""
-    d = as_date(day)
-    raw = tables.order_events(spark, folder)
-    previous = orders.order_facts(staging.events_up_to(raw, d - dt.timedelta(days=1)))
-    todays = orders.order_facts(staging.stage_events(raw, d))
-    return orders.merge_facts(previous, todays)
-
-
 # -- histories -------------------------------------------------------------
 
 
@@ -121,22 +112,11 @@ def dump_days(spark: SparkSession, folder: str, entity: Entity, day=DEFAULT_RUN_
 
 
 def history_rebuild(spark: SparkSession, folder: str, entity: Entity, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Every daily history partition up to ``day``, tagged ``as_of``, computed in one pass."""
     rows = history.consistent_day_rows(snapshot_rows(spark, folder, entity), entity)
     return history.rebuild_history_as_of(rows, entity, dump_days(spark, folder, entity, day), day)
 
 
-def user_history_rebuild(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
-    return history_rebuild(spark, folder, USERS, day)
-
-
-def driver_history_rebuild(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
-    return history_rebuild(spark, folder, DRIVERS, day)
-
-
-def device_history_rebuild(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
-    return history_rebuild(spark, folder, DEVICES, day)
-
-
 def history_as_written(spark: SparkSession, folder: str, entity: Entity, day=DEFAULT_RUN_DATE) -> DataFrame:
     """The original day-by-day merge replayed over every dump up to ``day``.
 

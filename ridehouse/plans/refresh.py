@@ -161,7 +161,7 @@ def advance_history(
     """History of ``day``: the latest earlier partition advanced by every dump since.
 
     Without any earlier partition the history is rebuilt from all dumps up to
-    ``day`` in one pass.  Intermediate days are checkpointed.
+    ``day`` in one pass.  Intermediate days are written to scratch tables.
     """
     d = as_date(day)
     table = HISTORY_TABLE[entity.name]

@@ -124,7 +124,7 @@ def test_rebuilding_all_partitions_replaces_stale_ones(spark, sf0001, tmp_path):
     refresh.rebuild_history_partitions(spark, sf0001, root, refresh.USERS, d)
     assert refresh.stored_days(spark, root, "dds_users") == days(FIRST, d)
     got = refresh.read_history_partitions(spark, root, refresh.USERS, d)
-    assert_same_rows(got, jobs.user_history_rebuild(spark, sf0001, d).collect())
+    assert_same_rows(got, jobs.history_rebuild(spark, sf0001, refresh.USERS, d).collect())
 
 
 def test_merge_job_upserts_into_stored_facts(spark, sf0001):
