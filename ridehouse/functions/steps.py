@@ -37,6 +37,7 @@ KNOWN_EVENT_TYPES = tuple(name for names in STEP_EVENT_TYPES.values() for name i
 
 
 def is_step(event_type: Column, step: str, vocabulary: dict | None = None) -> Column:
+    """True where ``event_type`` names ``step`` in the given vocabulary."""
     names = (vocabulary or STEP_EVENT_TYPES)[step]
     return event_type.isin(*names)
 

@@ -30,6 +30,7 @@ def as_date(value: str | dt.date) -> dt.date:
 
 
 def open_end() -> Column:
+    """The open end of a history version as a literal."""
     return F.lit(OPEN_END)
 
 

@@ -209,6 +209,7 @@ def _versions(df: DataFrame, entity: Entity) -> DataFrame:
 
 
 def empty_history(spark, entity: Entity) -> DataFrame:
+    """A typed history without rows, the start of a new warehouse."""
     return spark.createDataFrame([], entity.schema)
 
 

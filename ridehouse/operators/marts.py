@@ -93,6 +93,7 @@ def lookup_version(
 
 
 def created_day() -> Column:
+    """The Moscow calendar day of an order's creation time."""
     return F.to_date(F.col("msk_created_dttm"))
 
 

@@ -41,6 +41,9 @@ def _with_creation(facts: DataFrame) -> DataFrame:
 
 
 def gmv_by_currency_day(facts: DataFrame) -> DataFrame:
+    """Per Moscow creation day and currency: orders, delivered orders, and the sum of local cost
+    over all and over delivered orders (0 when nothing is summed).
+    """
     delivered = F.col("delivered_flg")
     return (
         _with_creation(facts)
@@ -55,6 +58,9 @@ def gmv_by_currency_day(facts: DataFrame) -> DataFrame:
 
 
 def region_daily_kpis(facts_in_roubles: DataFrame) -> DataFrame:
+    """Per region and Moscow creation day: orders, assigned, delivered, cancelled and driver-
+    cancelled orders, and the rouble value of delivered orders.
+    """
     return (
         _with_creation(facts_in_roubles)
         .groupBy("region_id", created_day().alias("day"))
@@ -76,6 +82,7 @@ def _ranked(agg: DataFrame, order: list[Column], n: int) -> DataFrame:
 
 
 def top_users_by_spend(facts_in_roubles: DataFrame, n: int = 100) -> DataFrame:
+    """Users ranked by rouble spend on delivered orders (ties by ``puid``), the first ``n``."""
     agg = (
         facts_in_roubles.where(F.col("delivered_flg") & F.col("puid").isNotNull())
         .groupBy("puid")
@@ -85,6 +92,9 @@ def top_users_by_spend(facts_in_roubles: DataFrame, n: int = 100) -> DataFrame:
 
 
 def top_drivers_by_deliveries(facts: DataFrame, n: int = 100) -> DataFrame:
+    """Drivers ranked by delivered orders (ties by ``driver_id``), the first ``n``, with distinct
+    riders.
+    """
     agg = (
         facts.where(F.col("delivered_flg") & F.col("driver_id").isNotNull())
         .groupBy("driver_id")
@@ -94,6 +104,9 @@ def top_drivers_by_deliveries(facts: DataFrame, n: int = 100) -> DataFrame:
 
 
 def hourly_demand(facts: DataFrame) -> DataFrame:
+    """Orders and distinct users per region and Moscow creation hour (an NTZ timestamp on the
+    hour).
+    """
     return (
         _with_creation(facts)
         .groupBy("region_id", hour_floor(F.col("msk_created_dttm")).alias("hour"))
@@ -102,6 +115,9 @@ def hourly_demand(facts: DataFrame) -> DataFrame:
 
 
 def milestone_durations(facts: DataFrame) -> DataFrame:
+    """Count and mean seconds of each step gap (created to assigned, assigned to started, started
+    to delivered) per region and creation day; negative gaps count as they are.
+    """
     spans = {
         "assign": ("msk_created_dttm", "msk_assigned_dttm"),
         "start": ("msk_assigned_dttm", "msk_started_dttm"),
@@ -145,6 +161,9 @@ def unique_drivers_per_user_approx(facts: DataFrame, rsd: float = 0.02) -> DataF
 
 
 def daily_active_users_approx(raw_events: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Per Moscow event day: HyperLogLog estimate of distinct users and the exact number of event
+    rows.
+    """
     ts, user = F.col("event.event_ts"), F.col("event.user_id")
     return (
         raw_events.where(ts.isNotNull() & user.isNotNull())
@@ -169,6 +188,9 @@ def lifecycle_paths(facts: DataFrame) -> DataFrame:
 
 
 def driver_daily_stats(facts: DataFrame) -> DataFrame:
+    """Per driver and creation day: orders, outcomes, driver cancellations, distinct riders and the
+    driver share of cancellations.
+    """
     agg = (
         _with_creation(facts)
         .where(F.col("driver_id").isNotNull())
@@ -186,6 +208,9 @@ def driver_daily_stats(facts: DataFrame) -> DataFrame:
 
 
 def cancellation_reasons(facts: DataFrame) -> DataFrame:
+    """Cancelled orders per normalised reason and ``driver_cancel_flg``; NULLs form their own
+    groups.
+    """
     return (
         facts.where(F.col("cancelled_flg"))
         .groupBy(normalized_reason(F.col("cancel_reason")).alias("reason_key"), "driver_cancel_flg")
@@ -194,6 +219,7 @@ def cancellation_reasons(facts: DataFrame) -> DataFrame:
 
 
 def order_funnel(facts: DataFrame) -> DataFrame:
+    """Per Moscow creation day: created orders and those that reached each later step."""
     return (
         _with_creation(facts)
         .groupBy(created_day().alias("day"))
@@ -234,6 +260,7 @@ def user_cohort_retention(facts: DataFrame, day: str | dt.date) -> DataFrame:
 
 
 def repeat_order_gaps(order_mart: DataFrame) -> DataFrame:
+    """Per user: how many orders followed an earlier one, and the mean and smallest gap in seconds."""
     gap = seconds_between(F.col("previous_order_created_time"), F.col("msk_created_dttm"))
     return (
         order_mart.where(
@@ -268,6 +295,9 @@ def reassigned_orders(events: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def orders_missing_creation(events: DataFrame, facts: DataFrame) -> DataFrame:
+    """Facts without a creation time, with the order's event rows and the Moscow time of its first
+    event.
+    """
     missing = facts.where(F.col("msk_created_dttm").isNull()).select("order_id", "puid")
     per_order = (
         events.where(F.col("order_id").isNotNull())
@@ -293,6 +323,9 @@ def stuck_orders(facts: DataFrame, day: str | dt.date, hours: int = 2) -> DataFr
 
 
 def device_platform_orders(facts: DataFrame, device_history: DataFrame) -> DataFrame:
+    """Orders and deliveries per device platform and version valid on the Moscow creation day (NULL
+    when no version covers it).
+    """
     with_device = lookup_version(
         _with_creation(facts),
         device_history,
@@ -308,6 +341,7 @@ def device_platform_orders(facts: DataFrame, device_history: DataFrame) -> DataF
 
 
 def age_band(age: Column) -> Column:
+    """Age band label: under_18, 18_24, 25_34, 35_44, 45_54 or 55_plus; NULL for a NULL age."""
     return (
         F.when(age.isNull(), F.lit(None).cast("string"))
         .when(age < 18, "under_18")
@@ -320,6 +354,9 @@ def age_band(age: Column) -> Column:
 
 
 def user_age_band_orders(facts: DataFrame, user_history: DataFrame) -> DataFrame:
+    """Orders, deliveries and distinct users per age band of the rider's version valid on the
+    creation day.
+    """
     with_age = lookup_version(
         _with_creation(facts),
         user_history,

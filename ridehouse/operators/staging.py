@@ -44,6 +44,7 @@ def licence_of(info: str = "info") -> Column:
 
 
 def stage_drivers(raw: DataFrame, day: str | dt.date) -> DataFrame:
+    """Drivers dump of ``day``: licence under either spelling; ``msk_dt`` is the run date."""
     d = as_date(day)
     return _where(raw, _on_day("snapshot_date", d)).select(
         F.col("id").alias("driver_id"),
@@ -56,6 +57,7 @@ def stage_drivers(raw: DataFrame, day: str | dt.date) -> DataFrame:
 
 
 def stage_devices(raw: DataFrame, day: str | dt.date) -> DataFrame:
+    """Devices dump of ``day``: key, platform and version as landed; ``msk_dt`` is the run date."""
     d = as_date(day)
     return _where(raw, _on_day("snapshot_date", d)).select(
         F.col("info.device_id").alias("device_id"),

@@ -33,22 +33,33 @@ _SNAPSHOT_TABLE = {"user": "user_snapshots", "driver": "driver_snapshots", "devi
 
 
 def stage_users(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """The user dump of ``day`` as the typed staging table: text ``puid``, names and age as landed,
+    ``msk_dt`` = ``day``; repeats kept.
+    """
     return staging.stage_users(tables.user_snapshots(spark, folder), day)
 
 
 def stage_drivers(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """The driver dump of ``day`` as the typed staging table; the licence is read under either
+    spelling.
+    """
     return staging.stage_drivers(tables.driver_snapshots(spark, folder), day)
 
 
 def stage_devices(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """The device dump of ``day`` as the typed staging table."""
     return staging.stage_devices(tables.device_snapshots(spark, folder), day)
 
 
 def stage_currencies(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """The rate dump of ``day`` as the typed staging table, values as six-place decimals."""
     return staging.stage_currencies(tables.rate_dumps(spark, folder), day)
 
 
 def stage_events(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """The event load of ``day`` flattened into the event staging table; nothing filtered or
+    deduplicated.
+    """
     return staging.stage_events(tables.order_events(spark, folder), day)
 
 
@@ -56,6 +67,7 @@ def stage_events(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> Data
 
 
 def events_up_to(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Flattened events of every load up to ``day``."""
     return staging.events_up_to(tables.order_events(spark, folder), day)
 
 
@@ -65,6 +77,9 @@ def order_facts(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataF
 
 
 def order_facts_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """The original per-load facts: one row per (load, order id); only lower-case step names count,
+    so finished rides never count as delivered and orders spanning loads split.
+    """
     events = staging.events_up_to(tables.order_events(spark, folder), day, keep=("load_date",))
     return orders.order_facts_as_written(events)
 
@@ -73,11 +88,15 @@ def order_facts_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DAT
 
 
 def snapshot_rows(spark: SparkSession, folder: str, entity: Entity, as_written: bool = False) -> DataFrame:
+    """Dump rows of an entity as ``(day, key, *tracked, _row)``."""
     raw = tables.read_raw(spark, folder, _SNAPSHOT_TABLE[entity.name])
     return history.snapshot_rows(raw, entity, as_written)
 
 
 def entity_history(spark: SparkSession, folder: str, entity: Entity, day=DEFAULT_RUN_DATE, skip=()) -> DataFrame:
+    """SCD2 history of an entity as of ``day`` from every dump up to it (``skip`` names days whose
+    dump was never applied).
+    """
     rows = snapshot_rows(spark, folder, entity)
     rows = rows.where(F.col("day") <= F.lit(as_date(day)))
     for missed in skip:
@@ -86,14 +105,19 @@ def entity_history(spark: SparkSession, folder: str, entity: Entity, day=DEFAULT
 
 
 def user_history(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Type-2 history of users as of ``day``: a version opens when age or a name changes; repeated
+    conflicting rows of a day are set aside.
+    """
     return entity_history(spark, folder, USERS, day)
 
 
 def driver_history(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Type-2 history of drivers as of ``day``, tracking age, names and the licence."""
     return entity_history(spark, folder, DRIVERS, day)
 
 
 def device_history(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Type-2 history of devices as of ``day``, tracking platform and version."""
     return entity_history(spark, folder, DEVICES, day)
 
 
@@ -135,35 +159,53 @@ def history_as_written(spark: SparkSession, folder: str, entity: Entity, day=DEF
 
 
 def user_history_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """User history exactly as the original job left it: closed versions can match, NULL
+    comparisons keep extra open versions, repeated dump rows multiply versions.
+    """
     return history_as_written(spark, folder, USERS, day)
 
 
 def driver_history_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Driver history exactly as the original job left it, reading only the ``license_id``
+    spelling.
+    """
     return history_as_written(spark, folder, DRIVERS, day)
 
 
 def device_history_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Device history through the original day-by-day merge, defects included."""
     return history_as_written(spark, folder, DEVICES, day)
 
 
 def history_integrity_report(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Users whose as-written history lacks exactly one open version or has overlapping versions,
+    with counts.
+    """
     return reports.history_integrity(user_history_as_written(spark, folder, day), "puid")
 
 
 def user_profile_as_of(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each user's first recorded names and age, and those valid on ``as_of`` (NULL when none)."""
     return marts.profiles_as_of(user_history(spark, folder, day), as_of)
 
 
 def driver_licence_changes(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Each change of a driver's licence between consecutive history versions."""
     return reports.licence_changes(driver_history(spark, folder, day))
 
 
 def snapshot_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that occur more than once in one day's dump, with row and distinct-content counts; keys
+    with more than one content are the conflicts set aside.
+    """
     parts = [history.key_conflicts(snapshot_rows(spark, folder, e), e) for e in (USERS, DRIVERS, DEVICES)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def vanished_users(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Users with an open history version who are missing from the dump of ``day``, with the last
+    day they were seen.
+    """
     seen = tables.user_snapshots(spark, folder).select(
         F.col("id").cast("string").alias("puid"), "snapshot_date"
     )
@@ -174,20 +216,32 @@ def vanished_users(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> Da
 
 
 def order_mart(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Order facts with the user's previous order creation time and the driver's licence valid on
+    the creation day (every fact kept).
+    """
     return marts.order_mart(order_facts(spark, folder, day), driver_history(spark, folder, day))
 
 
 def order_mart_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """The original order mart over per-load facts: one row per covering driver version, rows
+    without one dropped.
+    """
     return marts.order_mart_as_written(
         order_facts_as_written(spark, folder, day), driver_history_as_written(spark, folder, day)
     )
 
 
 def user_mart(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """One row per user with a history version: first and current profile plus lifetime order
+    metrics as of ``day``.
+    """
     return marts.user_mart(user_history(spark, folder, day), order_mart(spark, folder, day), day)
 
 
 def user_mart_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """The original user mart: inverted outcome counters, newbie always false, NULL metrics for
+    users without orders.
+    """
     return marts.user_mart_as_written(
         user_history_as_written(spark, folder, day), order_mart_as_written(spark, folder, day), day
     )
@@ -197,12 +251,16 @@ def user_mart_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE)
 
 
 def parse_rate_feed(spark: SparkSession, folder: str, currencies=currency.DEFAULT_CURRENCIES) -> DataFrame:
+    """Roubles per unit of each listed currency per publication day, from the XML feed, with RUB at
+    1.
+    """
     return currency.parse_rate_feed(tables.rate_feeds(spark, folder), tuple(currencies))
 
 
 def daily_rates(
     spark: SparkSession, folder: str, days=DEFAULT_RATE_DAYS, currencies=currency.DEFAULT_CURRENCIES
 ) -> DataFrame:
+    """Every calendar day and listed currency with the latest publication on or before that day."""
     rates = parse_rate_feed(spark, folder, currencies)
     return currency.carried_rates(rates, days[0], days[1], tuple(currencies))
 
@@ -213,12 +271,18 @@ def order_cost_in_roubles_full(spark: SparkSession, folder: str, day=DEFAULT_RUN
 
 
 def order_cost_in_roubles(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Each order's local cost converted to roubles at the latest rate on or before its creation
+    day.
+    """
     return order_cost_in_roubles_full(spark, folder, day).select(
         "order_id", "currency", "cost_lcl", "rate_date", "rate", "cost_rub"
     )
 
 
 def rate_dump_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily rate dumps reconciled with the feed: dump value, feed rate and their difference
+    per day and currency.
+    """
     return currency.rate_dump_check(tables.rate_dumps(spark, folder), daily_rates(spark, folder))
 
 
@@ -226,108 +290,149 @@ def rate_dump_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gmv_by_currency_day(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Orders and gross value in local money per Moscow creation day and currency, all and
+    delivered.
+    """
     return reports.gmv_by_currency_day(order_facts(spark, folder, day))
 
 
 def region_daily_kpis(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Orders, outcomes and rouble value of delivered orders per region and Moscow creation day."""
     return reports.region_daily_kpis(order_cost_in_roubles_full(spark, folder, day))
 
 
 def top_users_by_spend(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE, n: int = 100) -> DataFrame:
+    """The ``n`` users with the greatest rouble spend on delivered orders, ranked."""
     return reports.top_users_by_spend(order_cost_in_roubles_full(spark, folder, day), n)
 
 
 def top_drivers_by_deliveries(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE, n: int = 100) -> DataFrame:
+    """The ``n`` drivers with the most delivered orders, ranked, with their distinct riders."""
     return reports.top_drivers_by_deliveries(order_facts(spark, folder, day), n)
 
 
 def hourly_demand(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Orders and distinct ordering users per region and Moscow creation hour."""
     return reports.hourly_demand(order_facts(spark, folder, day))
 
 
 def milestone_durations(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Mean seconds from creation to assignment, assignment to start and start to delivery, per
+    region and day.
+    """
     return reports.milestone_durations(order_facts(spark, folder, day))
 
 
 def wait_time_quantiles_approx(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of seconds from creation to assignment per
+    region.
+    """
     return reports.wait_time_quantiles_approx(order_facts(spark, folder, day))
 
 
 def unique_drivers_per_user_approx(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """HyperLogLog estimate of the distinct drivers of each user."""
     return reports.unique_drivers_per_user_approx(order_facts(spark, folder, day))
 
 
 def daily_active_users_approx(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Approximate distinct users with any event, and exact event rows, per Moscow event day."""
     raw = tables.order_events(spark, folder).where(F.col("load_date") <= F.lit(as_date(day)))
     return reports.daily_active_users_approx(raw)
 
 
 def order_lifecycle_paths(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Orders and share per lifecycle path (completed, cancelled after each step, in progress,
+    invalid).
+    """
     return reports.lifecycle_paths(order_facts(spark, folder, day))
 
 
 def driver_daily_stats(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per driver and creation day: orders, deliveries, cancellations, driver cancellations and
+    distinct riders.
+    """
     return reports.driver_daily_stats(order_facts(spark, folder, day))
 
 
 def cancellation_reasons(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Cancelled orders per normalised reason (trimmed, spaces collapsed, lower-cased) and
+    canceller.
+    """
     return reports.cancellation_reasons(order_facts(spark, folder, day))
 
 
 def order_funnel(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per creation day: created orders and how many reached assignment, start, delivery or
+    cancellation.
+    """
     return reports.order_funnel(order_facts(spark, folder, day))
 
 
 def user_cohort_retention(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Users grouped by first order day, and how many order on each following day up to ``day``."""
     return reports.user_cohort_retention(order_facts(spark, folder, day), day)
 
 
 def repeat_order_gaps(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per user: number, mean and shortest gap in seconds between consecutive orders."""
     return reports.repeat_order_gaps(order_mart(spark, folder, day))
 
 
 def reassigned_orders(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Orders whose assignment events name two or more drivers, with the first, last and reported
+    driver.
+    """
     events = events_up_to(spark, folder, day)
     return reports.reassigned_orders(events, orders.order_facts(events))
 
 
 def orders_missing_creation(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Orders whose creation event never arrived, with their event count and first event time."""
     events = events_up_to(spark, folder, day)
     return reports.orders_missing_creation(events, orders.order_facts(events))
 
 
 def stuck_orders(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE, hours: int = 2) -> DataFrame:
+    """Orders still in progress whose latest step is more than ``hours`` before the end of ``day``."""
     return reports.stuck_orders(order_facts(spark, folder, day), day, hours)
 
 
 def device_platform_orders(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Orders and deliveries per device platform and version valid on the creation day."""
     return reports.device_platform_orders(order_facts(spark, folder, day), device_history(spark, folder, day))
 
 
 def user_age_band_orders(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Orders, deliveries and users per rider age band on the creation day."""
     return reports.user_age_band_orders(order_facts(spark, folder, day), user_history(spark, folder, day))
 
 
 def active_users(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Users of the dump of ``day`` who appear in the event log."""
     keys = events_up_to(spark, folder, day).select("puid")
     return reports.active_members(stage_users(spark, folder, day), "puid", keys)
 
 
 def active_drivers(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Drivers of the dump of ``day`` who appear in the event log."""
     keys = events_up_to(spark, folder, day).select("driver_id")
     return reports.active_members(stage_drivers(spark, folder, day), "driver_id", keys)
 
 
 def active_devices(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Devices of the dump of ``day`` that appear in the event log."""
     keys = events_up_to(spark, folder, day).select("device_id")
     return reports.active_members(stage_devices(spark, folder, day), "device_id", keys)
 
 
 def unconverted_orders(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Orders without a rouble cost per currency, creation day and first missing input."""
     return reports.unconverted_orders(order_cost_in_roubles_full(spark, folder, day))
 
 
 def orders_without_licence(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Assigned orders whose driver has no history version on the creation day, and why."""
     return reports.orders_without_licence(order_mart(spark, folder, day), driver_history(spark, folder, day))
 
 
@@ -335,12 +440,19 @@ def orders_without_licence(spark: SparkSession, folder: str, day=DEFAULT_RUN_DAT
 
 
 def invalid_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Event rows no order fact can use (no order id, no time, or an unknown type), with the first
+    problem; to quarantine.
+    """
     return quality.invalid_events(tables.order_events(spark, folder))
 
 
 def replayed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events delivered more than once (equal but for the load date), with copies and first and
+    last load.
+    """
     return quality.replayed_events(tables.order_events(spark, folder))
 
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Event rows per load and number of days they landed after their Moscow event day."""
     return quality.late_events(tables.order_events(spark, folder))

@@ -103,10 +103,12 @@ def materialize(df: DataFrame, purpose: str = "step") -> DataFrame:
 
 
 def partition_path(root: str, table: str, day: str | dt.date) -> str:
+    """Folder of one date partition of a warehouse table."""
     return f"{root.rstrip('/')}/{LAYOUT[table][0]}/{PARTITION}={as_date(day).isoformat()}"
 
 
 def table_path(root: str, table: str) -> str:
+    """Folder of a warehouse table."""
     return f"{root.rstrip('/')}/{LAYOUT[table][0]}"
 
 
@@ -124,6 +126,7 @@ def write_partition(df: DataFrame, root: str, table: str, day: str | dt.date, fi
 
 
 def read_partition(spark: SparkSession, root: str, table: str, day: str | dt.date) -> DataFrame:
+    """One stored date partition, read with the table's schema."""
     schema = LAYOUT[table][1]
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(partition_path(root, table, day))
@@ -136,6 +139,7 @@ def stored_days(spark: SparkSession, root: str, table: str) -> list[dt.date]:
 
 
 def latest_before(spark: SparkSession, root: str, table: str, day: str | dt.date) -> dt.date | None:
+    """The latest committed partition date before ``day``, or None."""
     d = as_date(day)
     earlier = [x for x in stored_days(spark, root, table) if x < d]
     return earlier[-1] if earlier else None

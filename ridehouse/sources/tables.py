@@ -16,6 +16,7 @@ RAW_TABLES = tuple(schemas.RAW_SCHEMAS)
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a raw table under its folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -39,24 +40,30 @@ def read_json_dump(spark: SparkSession, path: str, name: str, multiline: bool =
 
 
 def order_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed order events, one row per state change."""
     return read_raw(spark, folder, "order_events")
 
 
 def user_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily user dumps."""
     return read_raw(spark, folder, "user_snapshots")
 
 
 def driver_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily driver dumps."""
     return read_raw(spark, folder, "driver_snapshots")
 
 
 def device_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily device dumps."""
     return read_raw(spark, folder, "device_snapshots")
 
 
 def rate_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored XML rate feed documents."""
     return read_raw(spark, folder, "rate_feeds")
 
 
 def rate_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily rate dumps."""
     return read_raw(spark, folder, "rate_dumps")

@@ -42,6 +42,7 @@ def fact_versions(spark: SparkSession, facts_root: str) -> list[int]:
 
 
 def read_facts_version(spark: SparkSession, facts_root: str, version: int) -> DataFrame:
+    """One committed facts version."""
     return spark.read.schema(schemas.ORDER_FACTS).parquet(f"{facts_root.rstrip('/')}/{VERSION}={version}")
 
 
