@@ -72,10 +72,15 @@ def start_order_facts_stream(
     landing: str,
     facts_root: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start folding landed loads into versioned order facts."""
+    """Start folding landed loads into versioned order facts.
+
+    Every micro-batch rewrites the facts, so by default a batch takes every
+    newly landed file (``files_per_batch`` caps it when batches must stay
+    small).
+    """
     events = _landed_events(spark, landing, files_per_batch)
     writer = (
         events.writeStream.foreachBatch(lambda df, batch_id: fold_batch(df, batch_id, facts_root))
@@ -90,7 +95,7 @@ def start_staged_events_stream(
     landing: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start staging landed loads into a Parquet table partitioned by ``load_date``."""
