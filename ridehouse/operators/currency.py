@@ -157,7 +157,7 @@ def rate_dump_check(dumps: DataFrame, daily: DataFrame) -> DataFrame:
     )
     feed = daily.select(F.col("day").alias("_day"), F.col("currency").alias("_cur"), F.col("rate").alias("feed_rate"))
     cond = (F.col("dump_date") == F.col("_day")) & F.col("currency").eqNullSafe(F.col("_cur"))
-    joined = per_day.join(F.broadcast(feed), cond, "left")
+    joined = per_day.join(feed, cond, "left")
     return joined.select(
         "dump_date",
         "currency",
