@@ -33,6 +33,12 @@ def previous_time(
 
     Rows of a key are ordered by ``time_col`` (NULLs first), then
     ``tiebreak``; a NULL key forms one group.  The first row gets NULL.
+
+    Plan: one shuffle of the rows by (key, hour) for the in-cell window; the
+    per-cell summary reads only the key and time columns of ``rows`` (Spark
+    prunes the rest, and re-evaluates that narrow projection when ``rows`` is
+    not a stored table), is windowed per key over at most one row per hour,
+    and joins back on the cell, where the rows are already partitioned.
     """
     bucket = F.when(F.col(time_col).isNotNull(), hours_since_epoch(F.col(time_col)))
     cell = F.struct(F.col(key).alias("k"), bucket.alias("b"))
