@@ -1,0 +1 @@
+"""Column expressions: time-zone-free times, lifecycle vocabularies, text normalisation."""

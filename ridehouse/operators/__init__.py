@@ -1,0 +1 @@
+"""DataFrame operators: staging, facts, histories, marts, rates, reports and checks."""

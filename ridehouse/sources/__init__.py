@@ -1,0 +1 @@
+"""Declared schemas, raw table readers and partition listing."""
