@@ -3,7 +3,7 @@
 Three vocabularies reach the event log: the current one (``order_created`` ...),
 an older gateway's upper-case names, and ``order_finished`` as a second name
 for a completed ride.  The warehouse accepts all of them; the as-written mode
-reproduces the original fact job, which knew only the lower-case
+reproduces the legacy fact job, which knew only the lower-case
 ``order_<step>`` names.
 """
 
@@ -24,7 +24,7 @@ STEP_EVENT_TYPES = {
     "cancelled": ("order_cancelled", "CANCELED"),
 }
 
-# Event type names the original fact job matched for each step.
+# Event type names the legacy fact job matched for each step.
 AS_WRITTEN_STEP_EVENT_TYPES = {
     "created": ("order_created",),
     "assigned": ("order_assigned",),

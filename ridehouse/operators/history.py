@@ -15,7 +15,7 @@ A version is ``[valid_from, valid_to]`` with both ends inclusive and
   daily incremental step.  Only open versions take part in the join; closed
   ones pass through untouched.
 
-:func:`apply_snapshot_as_written` reproduces the original job, including its
+:func:`apply_snapshot_as_written` reproduces the legacy job, including its
 defects: it compares with closed versions too (a value going A, B, A leaves no
 open version), its comparison is NULL when a side is NULL (the old version
 stays open and another opens every day), and a key repeated in a dump
@@ -257,7 +257,7 @@ def apply_snapshot(history: DataFrame, day_rows: DataFrame, entity: Entity, day:
 def apply_snapshot_as_written(
     history: DataFrame, dump: DataFrame, entity: Entity, day: str | dt.date
 ) -> DataFrame:
-    """One day of the original merge, defects included.
+    """One day of the legacy merge, defects included.
 
     Every version is paired with every dump row of its key (left join); the
     change test is SQL three-valued; a dump row opens a version unless its key

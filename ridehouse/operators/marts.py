@@ -129,7 +129,7 @@ def order_mart(facts: DataFrame, driver_history: DataFrame) -> DataFrame:
 
 
 def order_mart_as_written(facts_as_written: DataFrame, driver_history_as_written: DataFrame) -> DataFrame:
-    """The original mart: one row per covering driver version; rows without one are dropped."""
+    """The legacy mart: one row per covering driver version; rows without one are dropped."""
     with_prev = previous_time(
         facts_as_written,
         "puid",
@@ -249,7 +249,7 @@ def user_mart(user_history: DataFrame, orders: DataFrame, day: str | dt.date) ->
 
 
 def user_mart_as_written(user_history: DataFrame, orders: DataFrame, day: str | dt.date) -> DataFrame:
-    """The original user mart: inverted outcome counters, NULL metrics without orders."""
+    """The legacy user mart: inverted outcome counters, NULL metrics without orders."""
     not_cancelled = F.count_if(~F.col("cancelled_flg"))
     not_delivered = F.count_if(~F.col("delivered_flg"))
     metrics = orders.groupBy("puid").agg(

@@ -86,7 +86,7 @@ def order_facts(events: DataFrame) -> DataFrame:
 
 
 def order_facts_as_written(events_with_load: DataFrame) -> DataFrame:
-    """The original per-load facts: grouped by ``(load_date, order_id)``.
+    """The legacy per-load facts: grouped by ``(load_date, order_id)``.
 
     Only the lower-case ``order_<step>`` names mark steps, so finished and
     upper-case events feed the ids alone; rows with a NULL order id form a

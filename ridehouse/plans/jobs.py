@@ -77,7 +77,7 @@ def order_facts(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataF
 
 
 def order_facts_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
-    """The original per-load facts: one row per (load, order id); only lower-case step names count,
+    """The legacy per-load facts: one row per (load, order id); only lower-case step names count,
     so finished rides never count as delivered and orders spanning loads split.
     """
     events = staging.events_up_to(tables.order_events(spark, folder), day, keep=("load_date",))
@@ -142,7 +142,7 @@ def history_rebuild(spark: SparkSession, folder: str, entity: Entity, day=DEFAUL
 
 
 def history_as_written(spark: SparkSession, folder: str, entity: Entity, day=DEFAULT_RUN_DATE) -> DataFrame:
-    """The original day-by-day merge replayed over every dump up to ``day``.
+    """The legacy day-by-day merge replayed over every dump up to ``day``.
 
     The merge depends on yesterday's result, so days are applied in order,
     one Spark job each, cutting the lineage after every day by writing the
@@ -159,21 +159,21 @@ def history_as_written(spark: SparkSession, folder: str, entity: Entity, day=DEF
 
 
 def user_history_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
-    """User history exactly as the original job left it: closed versions can match, NULL
+    """User history exactly as the legacy job left it: closed versions can match, NULL
     comparisons keep extra open versions, repeated dump rows multiply versions.
     """
     return history_as_written(spark, folder, USERS, day)
 
 
 def driver_history_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
-    """Driver history exactly as the original job left it, reading only the ``license_id``
+    """Driver history exactly as the legacy job left it, reading only the ``license_id``
     spelling.
     """
     return history_as_written(spark, folder, DRIVERS, day)
 
 
 def device_history_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
-    """Device history through the original day-by-day merge, defects included."""
+    """Device history through the legacy day-by-day merge, defects included."""
     return history_as_written(spark, folder, DEVICES, day)
 
 
@@ -223,7 +223,7 @@ def order_mart(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFr
 
 
 def order_mart_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
-    """The original order mart over per-load facts: one row per covering driver version, rows
+    """The legacy order mart over per-load facts: one row per covering driver version, rows
     without one dropped.
     """
     return marts.order_mart_as_written(
@@ -239,7 +239,7 @@ def user_mart(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFra
 
 
 def user_mart_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
-    """The original user mart: inverted outcome counters, newbie always false, NULL metrics for
+    """The legacy user mart: inverted outcome counters, newbie always false, NULL metrics for
     users without orders.
     """
     return marts.user_mart_as_written(

@@ -1,4 +1,4 @@
-"""The as-written jobs against a plain-Python replay of the original day-by-day logic at sf0.001."""
+"""The as-written jobs against a plain-Python replay of the legacy day-by-day logic at sf0.001."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def _or3(values):
 
 
 def replay_as_written(dump_rows, until=D):
-    """The original merge, one day at a time, in plain Python."""
+    """The legacy merge, one day at a time, in plain Python."""
     by_day = defaultdict(list)
     for day, key, *attrs in dump_rows:
         if day <= until:
