@@ -43,6 +43,9 @@ def is_step(event_type: Column, step: str, vocabulary: dict | None = None) -> Co
 
 
 def normalized_reason(reason: Column) -> Column:
-    """Trim, collapse inner white space runs to one space and lower-case."""
-    collapsed = F.regexp_replace(reason, r"\s+", " ")
+    """Trim, collapse inner white space runs to one space and lower-case.
+
+    White space is Unicode white space (no-break and wide spaces included).
+    """
+    collapsed = F.regexp_replace(reason, r"(?U)\s+", " ")
     return F.lower(F.regexp_replace(collapsed, r"^ | $", ""))

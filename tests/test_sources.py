@@ -81,3 +81,10 @@ def test_reassigned_order_keeps_the_lexically_greatest_driver(spark):
     fact = orders.order_facts(staging.events_up_to(raw, DAY18)).first()
     assert fact.driver_id == "d9"
     assert fact.msk_assigned_dttm == dt.datetime(2024, 12, 18, 10, 5)
+
+
+def test_reason_normalisation_handles_unicode_space(spark):
+    from ridehouse.functions.steps import normalized_reason
+
+    df = spark.createDataFrame([("  Late \t DRIVER ",), (" Late driver ",), (None,)], "r string")
+    assert [r[0] for r in df.select(normalized_reason(df.r)).collect()] == ["late driver", "late driver", None]
