@@ -86,5 +86,6 @@ def test_reassigned_order_keeps_the_lexically_greatest_driver(spark):
 def test_reason_normalisation_handles_unicode_space(spark):
     from ridehouse.functions.steps import normalized_reason
 
-    df = spark.createDataFrame([("  Late \t DRIVER ",), (" Late driver ",), (None,)], "r string")
+    reasons = [("\u00a0 Late \t\u2003DRIVER ",), (" Late driver\u3000",), (None,)]
+    df = spark.createDataFrame(reasons, "r string")
     assert [r[0] for r in df.select(normalized_reason(df.r)).collect()] == ["late driver", "late driver", None]
