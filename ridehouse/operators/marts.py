@@ -112,10 +112,18 @@ MART_COLUMNS = (
 
 
 def order_mart(facts: DataFrame, driver_history: DataFrame) -> DataFrame:
-    """Each fact, its user's previous order time and the driver's licence on the creation day."""
-    with_prev = previous_time(
-        facts, "puid", "msk_created_dttm", ("order_id",), "previous_order_created_time"
-    )
+    """Each fact, its user's previous order time and the driver's licence on the creation day.
+
+    The previous-order window runs on a narrow projection (order id, user,
+    creation time) and joins back on the order id, so the wide fact rows are
+    not shuffled for it; facts computed by aggregation are already
+    partitioned by order id for that join.
+    """
+    narrow = facts.select("order_id", "puid", "msk_created_dttm")
+    previous = previous_time(
+        narrow, "puid", "msk_created_dttm", ("order_id",), "previous_order_created_time"
+    ).select("order_id", "previous_order_created_time")
+    with_prev = facts.join(previous, "order_id", "left")
     enriched = lookup_version(
         with_prev,
         driver_history,
