@@ -197,6 +197,23 @@ def profiles_as_of(user_history: DataFrame, day: str | dt.date) -> DataFrame:
     )
 
 
+def entity_profiles_as_of(
+    history: DataFrame, key: str, columns: tuple[str, ...], day: str | dt.date
+) -> DataFrame:
+    """Per key: the tracked values of its earliest version (``initial_*``) and of the
+    version containing ``day`` (``asof_*``, NULL when none)."""
+    d = as_date(day)
+    agg = history.groupBy(key).agg(
+        F.min(F.struct("valid_from", *columns)).alias("_first"),
+        F.max(F.when(_contains(d), F.struct(*columns))).alias("_now"),
+    )
+    return agg.select(
+        key,
+        *[F.col(f"_first.{c}").alias(f"initial_{c}") for c in columns],
+        *[F.col(f"_now.{c}").alias(f"asof_{c}") for c in columns],
+    )
+
+
 def _first_order_id() -> Column:
     created = F.col("msk_created_dttm")
     first = F.min(F.when(created.isNotNull(), F.struct(created.alias("t"), F.col("order_id").alias("o"))))

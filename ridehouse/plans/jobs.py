@@ -189,6 +189,12 @@ def user_profile_as_of(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE, a
     return marts.profiles_as_of(user_history(spark, folder, day), as_of)
 
 
+def driver_profile_as_of(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each driver's first recorded names, age and licence, and those valid on ``as_of``."""
+    columns = ("first_name", "last_name", "age", "licence_id")
+    return marts.entity_profiles_as_of(driver_history(spark, folder, day), "driver_id", columns, as_of)
+
+
 def driver_licence_changes(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
     """Each change of a driver's licence between consecutive history versions."""
     return reports.licence_changes(driver_history(spark, folder, day))
