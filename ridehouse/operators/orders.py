@@ -152,3 +152,29 @@ def last_in_progress_step() -> tuple[Column, Column]:
         F.col("msk_created_dttm")
     )
     return name, time
+
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders whose fact row is new or differs between two fact tables.
+
+    ``change`` is ``new`` or ``changed``; ``changed_columns`` lists, in column
+    order, the columns whose value differs (NULL equal to NULL), empty for
+    new orders.  Both sides are keyed by order id, so this is one join.
+    """
+    compared = FACT_COLUMNS[1:]
+    old = before.select("order_id", F.struct(*compared).alias("_old"))
+    new = after.select("order_id", F.struct(*compared).alias("_new"))
+    joined = new.join(old, "order_id", "left")
+    differing = F.filter(
+        F.array(*[F.when(~F.col(f"_new.{c}").eqNullSafe(F.col(f"_old.{c}")), F.lit(c)) for c in compared]),
+        lambda x: x.isNotNull(),
+    )
+    is_new = F.col("_old").isNull()
+    return (
+        joined.select(
+            "order_id",
+            F.when(is_new, "new").otherwise("changed").alias("change"),
+            F.when(is_new, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"),
+        )
+        .where((F.col("change") == "new") | (F.size("changed_columns") > 0))
+    )

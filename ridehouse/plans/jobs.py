@@ -84,6 +84,15 @@ def order_facts_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DAT
     return orders.order_facts_as_written(events)
 
 
+def facts_changes_by_load(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Orders the load of ``day`` added to or changed in the facts of the day before, with the
+    changed columns; late events, reassignments and late cancellations show up here."""
+    d = as_date(day)
+    raw = tables.order_events(spark, folder)
+    before = orders.order_facts(staging.events_up_to(raw, d - dt.timedelta(days=1)))
+    return orders.fact_changes(before, orders.order_facts(staging.events_up_to(raw, d)))
+
+
 # -- histories -------------------------------------------------------------
 
 

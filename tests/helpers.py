@@ -26,6 +26,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def normalize(value):
+    if isinstance(value, list):
+        return tuple(normalize(v) for v in value)
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, decimal.Decimal):
