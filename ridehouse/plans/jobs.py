@@ -155,16 +155,18 @@ def history_as_written(spark: SparkSession, folder: str, entity: Entity, day=DEF
 
     The merge depends on yesterday's result, so days are applied in order,
     one Spark job each, cutting the lineage after every day by writing the
-    day's history to a scratch table in the shared checkpoint folder.
+    day's history to a scratch table in the shared checkpoint folder (the
+    previous day's table is removed once the next is written).
     """
-    from ridehouse.plans.refresh import materialize
+    from ridehouse.plans.refresh import fold_days
 
     rows = snapshot_rows(spark, folder, entity, as_written=True)
-    current = history.empty_history(spark, entity)
-    for d in dump_days(spark, folder, entity, day):
-        dump = rows.where(F.col("day") == F.lit(d))
-        current = materialize(history.apply_snapshot_as_written(current, dump, entity, d), f"{entity.name}-history")
-    return current
+
+    def step(current: DataFrame, d: dt.date) -> DataFrame:
+        return history.apply_snapshot_as_written(current, rows.where(F.col("day") == F.lit(d)), entity, d)
+
+    days = dump_days(spark, folder, entity, day)
+    return fold_days(history.empty_history(spark, entity), days, step, f"{entity.name}-history")
 
 
 def user_history_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:

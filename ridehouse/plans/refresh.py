@@ -91,15 +91,34 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     return f"{require_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str = "step") -> DataFrame:
-    """Write ``df`` once to a new scratch table and read it back, cutting its lineage.
+def fold_days(
+    start: DataFrame,
+    days: list[dt.date],
+    step: Callable[[DataFrame, dt.date], DataFrame],
+    purpose: str,
+    materialize_last: bool = True,
+) -> DataFrame:
+    """Apply ``step`` day by day, cutting the lineage after each day.
 
-    One job, unlike an uncached reliable checkpoint, which computes the plan
-    twice; the scratch table lives in the shared checkpoint folder.
+    Each day's result is written to a new scratch table and read back; the
+    previous day's table, made by this call, is removed once the next one is
+    written, so a long replay keeps one table on disk.  With
+    ``materialize_last`` false the last day stays a lazy plan (for a caller
+    that writes it anyway).
     """
-    path = scratch_root(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = start.sparkSession
+    current, previous_path = start, None
+    for i, day in enumerate(days):
+        result = step(current, day)
+        if i == len(days) - 1 and not materialize_last:
+            return result
+        path = scratch_root(spark, purpose)
+        result.write.parquet(path)
+        current = spark.read.schema(result.schema).parquet(path)
+        if previous_path is not None:
+            storage.remove_scratch_folder(spark, previous_path)
+        previous_path = path
+    return current
 
 
 def partition_path(root: str, table: str, day: str | dt.date) -> str:
@@ -174,13 +193,13 @@ def advance_history(
     previous = latest_before(spark, root, table, d)
     if previous is None:
         return history.rebuild_history(rows, entity, d)
-    current = read_partition(spark, root, table, previous)
     pending = _dump_days_between(raw, previous, d)
-    for i, x in enumerate(pending):
-        current = history.apply_snapshot(current, rows.where(F.col("day") == F.lit(x)), entity, x)
-        if i < len(pending) - 1:
-            current = materialize(current, f"{entity.name}-history")
-    return current
+
+    def step(current: DataFrame, x: dt.date) -> DataFrame:
+        return history.apply_snapshot(current, rows.where(F.col("day") == F.lit(x)), entity, x)
+
+    start = read_partition(spark, root, table, previous)
+    return fold_days(start, pending, step, f"{entity.name}-history", materialize_last=False)
 
 
 def advance_facts(spark: SparkSession, raw_folder: str, root: str, day: str | dt.date) -> DataFrame:

@@ -43,3 +43,9 @@ def _committed(fs, folder) -> bool:
         if name == "_SUCCESS" or (child.isFile() and not name.startswith(("_", "."))):
             return True
     return False
+
+
+def remove_scratch_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created earlier in the same run."""
+    folder, fs = _file_system(spark, path)
+    fs.delete(folder, True)
