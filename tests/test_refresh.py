@@ -129,3 +129,14 @@ def test_rebuilding_all_partitions_replaces_stale_ones(spark, sf0001, tmp_path):
 
 def test_merge_job_upserts_into_stored_facts(spark, sf0001):
     assert_same_rows(refresh.order_facts_merge(spark, sf0001), jobs.order_facts(spark, sf0001).collect())
+
+
+def test_day_by_day_replay_keeps_one_scratch_table(spark, sf0001):
+    folder = spark.sparkContext.getCheckpointDir().replace("file:", "")
+
+    def scratch():
+        return {n for n in os.listdir(folder) if n.startswith("user-history-")}
+
+    before = scratch()
+    jobs.user_history_as_written(spark, sf0001).count()
+    assert len(scratch() - before) == 1
