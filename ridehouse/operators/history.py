@@ -94,14 +94,12 @@ def consistent_day_rows(rows: DataFrame, entity: Entity) -> DataFrame:
     """One row per (day, key): exact repeats count once; keys whose rows differ that day are dropped.
 
     A single aggregation per (day, key): the smallest and greatest whole row
-    are equal exactly when every row of the key that day is the same.  Rows
-    are first hash-partitioned by the key alone, which also satisfies the
-    aggregation, the per-key window of the rebuild and the key join of the
-    daily merge, so the whole history build shuffles the dumps once.  A key
-    has at most a few rows per day, so no partition grows beyond the number
-    of days.
+    are equal exactly when every row of the key that day is the same.  The
+    aggregation combines map-side before its shuffle, so a key landed in
+    many copies reaches the shuffle as one row per task; the per-key window
+    that follows then moves at most one row per key and day.
     """
-    grouped = rows.repartition(entity.key).groupBy("day", entity.key).agg(
+    grouped = rows.groupBy("day", entity.key).agg(
         F.min("_row").alias("_lo"),
         F.max("_row").alias("_hi"),
         F.max(F.struct(*entity.tracked)).alias("_v"),
