@@ -65,6 +65,11 @@ def hours_since_epoch(ts: Column) -> Column:
     return F.timestamp_diff("HOUR", _epoch_ntz(), ts)
 
 
+def minutes_since_epoch(ts: Column) -> Column:
+    """Whole minutes from 1970-01-01 00:00 to an NTZ timestamp."""
+    return F.timestamp_diff("MINUTE", _epoch_ntz(), ts)
+
+
 def hour_floor(ts: Column) -> Column:
     """An NTZ timestamp truncated to the hour, staying NTZ."""
     return F.timestamp_add("HOUR", hours_since_epoch(ts), _epoch_ntz())

@@ -129,13 +129,19 @@ def key_conflicts(rows: DataFrame, entity: Entity) -> DataFrame:
 def conflicting_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     """The raw dump rows of keys whose rows differ within one day, as landed.
 
-    These are the rows the default histories set aside; a window over each
-    (day, key) compares its smallest and greatest whole row.
+    These are the rows the default histories set aside.  The conflicting
+    (day, key) pairs come from an aggregation that combines copies map-side;
+    the raw rows are then kept by a semi join on those pairs, which adaptive
+    execution can split when one key holds many rows.
     """
     rows = snapshot_rows(raw, entity).where(F.col(entity.key).isNotNull())
-    cell = Window.partitionBy("day", entity.key)
-    differing = ~F.min("_row").over(cell).eqNullSafe(F.max("_row").over(cell))
-    return rows.withColumn("_differs", differing).where("_differs").select("_row.*")
+    conflicts = (
+        rows.groupBy("day", entity.key)
+        .agg(F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
+        .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
+        .select("day", entity.key)
+    )
+    return rows.join(conflicts, ["day", entity.key], "left_semi").select("_row.*")
 
 
 def differs(left: str, right: str, columns: tuple[str, ...], null_safe: bool = True) -> Column:

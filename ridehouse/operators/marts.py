@@ -4,9 +4,10 @@ Two scale concerns shape these operators:
 
 * A corporate account can hold a large share of all orders, so "the user's
   previous order" must not put one user's orders into one task.  It is
-  computed per (user, hour) bucket, and the first order of a bucket takes the
-  last time of the user's previous non-empty bucket from a small per-bucket
-  summary.  The largest window partition is one user's orders in one hour.
+  computed per (user, minute) cell, and the first order of a cell takes the
+  last time of the user's previous non-empty cell from a per-cell summary.
+  The largest window partitions are one user's orders in one minute and one
+  user's active minutes.
 * Orders without a driver would all share a NULL join key and land in one
   task of the licence lookup.  Their key is salted with the order id so they
   spread out and, never matching, keep a NULL licence.  A hot driver is left to
@@ -21,7 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridehouse.functions.time import as_date, hours_since_epoch
+from ridehouse.functions.time import as_date, minutes_since_epoch
 from ridehouse.operators.orders import FACT_COLUMNS
 from ridehouse.sources.schemas import MONEY_SUM
 
@@ -34,13 +35,13 @@ def previous_time(
     Rows of a key are ordered by ``time_col`` (NULLs first), then
     ``tiebreak``; a NULL key forms one group.  The first row gets NULL.
 
-    Plan: one shuffle of the rows by (key, hour) for the in-cell window; the
+    Plan: one shuffle of the rows by (key, minute) for the in-cell window; the
     per-cell summary reads only the key and time columns of ``rows`` (Spark
     prunes the rest, and re-evaluates that narrow projection when ``rows`` is
-    not a stored table), is windowed per key over at most one row per hour,
+    not a stored table), is windowed per key over at most one row per minute,
     and joins back on the cell, where the rows are already partitioned.
     """
-    bucket = F.when(F.col(time_col).isNotNull(), hours_since_epoch(F.col(time_col)))
+    bucket = F.when(F.col(time_col).isNotNull(), minutes_since_epoch(F.col(time_col)))
     cell = F.struct(F.col(key).alias("k"), bucket.alias("b"))
     order = [F.col(time_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
     in_cell = Window.partitionBy("_cell").orderBy(*order)
