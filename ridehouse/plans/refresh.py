@@ -222,7 +222,7 @@ def daily_refresh_to(
     jdbc_url: str | None = None,
     jdbc_properties: dict | None = None,
     files: int | None = None,
-    concurrent_writes: int = 4,
+    concurrent_writes: int = 8,
 ) -> RefreshResult:
     """Build and write every layer of ``day`` under ``root``; publish when a JDBC URL is given.
 
