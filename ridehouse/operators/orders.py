@@ -102,12 +102,14 @@ def merge_facts(*facts: DataFrame) -> DataFrame:
     """Merge fact tables (e.g. cumulative facts and one load's facts) into one row per order.
 
     Every column is a maximum, so the merge is a second maximum; flags are
-    recomputed from the merged times.
+    recomputed from the merged times.  Each input holds one row per order,
+    so a map-side partial merge would only sort without reducing: the rows
+    are hash-partitioned by order id first and merged once per partition.
     """
     union = facts[0].select(*FACT_COLUMNS)
     for more in facts[1:]:
         union = union.unionByName(more.select(*FACT_COLUMNS))
-    merged = union.groupBy("order_id").agg(
+    merged = union.repartition("order_id").groupBy("order_id").agg(
         *[F.max(c).alias(c) for c in FACT_COLUMNS[1:14]]
     )
     flags = [
