@@ -169,3 +169,15 @@ def test_previous_time_spans_hour_buckets_and_null_keys(spark):
         "y1": None,
         "y2": ts(DAY18, "09:00"),
     }
+
+
+def test_fact_changes_name_new_orders_and_changed_columns(spark, inputs):
+    _, _, e = inputs
+    before = orders.order_facts(staging.events_up_to(e, DAY19))
+    after = orders.order_facts(staging.events_up_to(e, DAY20))
+    got = {r.order_id: (r.change, r.changed_columns) for r in orders.fact_changes(before, after).collect()}
+    # only o4 is touched by the load of day 20 (its delivery after midnight)
+    assert got == {"o4": ("changed", ["msk_delivered_dttm", "delivered_flg"])}
+    fresh = {r.order_id: (r.change, r.changed_columns) for r in orders.fact_changes(before.limit(0), before).collect()}
+    assert set(fresh) == {"o1", "o2", "o3", "o4", "o5"}
+    assert all(v == ("new", []) for v in fresh.values())
