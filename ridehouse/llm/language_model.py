@@ -34,7 +34,7 @@ from ridehouse.llm import words as W
 from ridehouse.plans.refresh import scratch_root
 
 #: Tokens that a task counts or scores at a time.
-TOKENS = 1 << 21
+TOKENS = 1 << 19
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Bits that tell the second words of one first word apart.
 SECOND = 40

@@ -89,7 +89,7 @@ def _power_table(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``base`` and of its inverse modulo 2**64, for at least ``n`` positions."""
     found = _powers.get(base)
     if found is None or len(found[0]) < n:
-        size = max(n, 1 << 21)
+        size = max(n, (1 << 20) + 1)
         found = tuple(
             np.cumprod(np.append(np.ones(1, np.uint64), np.full(size - 1, x, np.uint64)), dtype=np.uint64)
             for x in (base, pow(base, -1, 1 << 64))
