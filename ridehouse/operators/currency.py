@@ -35,8 +35,8 @@ def comma_decimal(text: Column) -> Column:
 def parse_rate_feed(feeds: DataFrame, currencies: tuple[str, ...] = DEFAULT_CURRENCIES) -> DataFrame:
     """Rates per (rate_date, currency) from ``(rate_date, xml)`` documents.
 
-    Listed currencies only (exact CharCode), comma decimals read as points,
-    one home-currency row at 1 per publication day; a day published twice
+    Listed currencies only (exact CharCode), comma decimals read as points, and
+    always one home-currency row at 1 per publication day, whatever the feed says; a day published twice
     keeps the greatest value.  Rows carry the rate dump's ``iso_timestamp``.
     """
     parsed = feeds.select(
@@ -48,13 +48,11 @@ def parse_rate_feed(feeds: DataFrame, currencies: tuple[str, ...] = DEFAULT_CURR
         F.col("_v.CharCode").alias("currency"),
         comma_decimal(F.col("_v.VunitRate")).alias("value"),
     )
-    listed = valutes.where(F.col("currency").isin(*currencies))
-    if HOME_CURRENCY in currencies:
-        home = feeds.select(
-            "rate_date", F.lit(HOME_CURRENCY).alias("currency"), F.lit(1).cast(RATE).alias("value")
-        )
-        listed = listed.unionByName(home)
-    rates = listed.groupBy("rate_date", "currency").agg(F.max("value").alias("value"))
+    listed = valutes.where(F.col("currency").isin(*currencies) & (F.col("currency") != HOME_CURRENCY))
+    home = feeds.select(
+        "rate_date", F.lit(HOME_CURRENCY).alias("currency"), F.lit(1).cast(RATE).alias("value")
+    )
+    rates = listed.unionByName(home).groupBy("rate_date", "currency").agg(F.max("value").alias("value"))
     return rates.select(
         midnight_text(F.col("rate_date")).alias("iso_timestamp"), "rate_date", "currency", "value"
     )
@@ -153,7 +151,7 @@ def rate_dump_check(dumps: DataFrame, daily: DataFrame) -> DataFrame:
     """Per (dump_date, currency): dump rows, the dump value, the feed's rate and their difference."""
     per_day = dumps.groupBy("dump_date", F.col("info.currency").alias("currency")).agg(
         F.count(F.lit(1)).alias("dump_rows"),
-        F.max("info.value").cast(RATE).alias("dump_value"),
+        F.max("info.value").try_cast(RATE).alias("dump_value"),
     )
     feed = daily.select(F.col("day").alias("_day"), F.col("currency").alias("_cur"), F.col("rate").alias("feed_rate"))
     cond = (F.col("dump_date") == F.col("_day")) & F.col("currency").eqNullSafe(F.col("_cur"))

@@ -33,7 +33,9 @@ def previous_time(
     """Add ``out``: the ``time_col`` of the row before each row of its ``key``.
 
     Rows of a key are ordered by ``time_col`` (NULLs first), then
-    ``tiebreak``; a NULL key forms one group.  The first row gets NULL.
+    ``tiebreak``; a NULL key forms one group.  The first row gets NULL.  Rows
+    without a time, and the row after them, get NULL either way, so they are kept
+    out of the windows.
 
     Plan: one shuffle of the rows by (key, minute) for the in-cell window; the
     per-cell summary reads only the key and time columns of ``rows`` (Spark
@@ -41,9 +43,20 @@ def previous_time(
     not a stored table), is windowed per key over at most one row per minute,
     and joins back on the cell, where the rows are already partitioned.
     """
-    bucket = F.when(F.col(time_col).isNotNull(), minutes_since_epoch(F.col(time_col)))
+    undated = rows.where(F.col(time_col).isNull())
+    return _previous_of_dated(rows, key, time_col, tiebreak, out).unionByName(
+        undated.withColumn(out, F.col(time_col))
+    )
+
+
+def _previous_of_dated(
+    rows: DataFrame, key: str, time_col: str, tiebreak: tuple[str, ...], out: str
+) -> DataFrame:
+    """``previous_time`` for the rows that have a time, without the others."""
+    rows = rows.where(F.col(time_col).isNotNull())
+    bucket = minutes_since_epoch(F.col(time_col))
     cell = F.struct(F.col(key).alias("k"), bucket.alias("b"))
-    order = [F.col(time_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
+    order = [F.col(time_col), *[F.col(c).asc_nulls_first() for c in tiebreak]]
     in_cell = Window.partitionBy("_cell").orderBy(*order)
     ranked = (
         rows.withColumn("_cell", cell)
@@ -51,7 +64,7 @@ def previous_time(
         .withColumn("_first_in_cell", F.row_number().over(in_cell) == 1)
     )
     summary = ranked.groupBy("_cell").agg(F.max(time_col).alias("_last"))
-    by_key = Window.partitionBy(F.col("_cell.k")).orderBy(F.col("_cell.b").asc_nulls_first())
+    by_key = Window.partitionBy(F.col("_cell.k")).orderBy(F.col("_cell.b"))
     carried = summary.select("_cell", F.lag("_last").over(by_key).alias("_prev_cell_last"))
     joined = ranked.join(carried, "_cell", "left")
     value = F.when(F.col("_first_in_cell"), F.col("_prev_cell_last")).otherwise(F.col("_prev_in_cell"))
@@ -112,6 +125,12 @@ MART_COLUMNS = (
 )
 
 
+def previous_orders(facts: DataFrame) -> DataFrame:
+    """Orders with a creation time and the time of their user's order before."""
+    narrow = facts.select("order_id", "puid", "msk_created_dttm")
+    return _previous_of_dated(narrow, "puid", "msk_created_dttm", ("order_id",), "previous_order_created_time")
+
+
 def order_mart(facts: DataFrame, driver_history: DataFrame) -> DataFrame:
     """Each fact, its user's previous order time and the driver's licence on the creation day.
 
@@ -120,10 +139,7 @@ def order_mart(facts: DataFrame, driver_history: DataFrame) -> DataFrame:
     not shuffled for it; facts computed by aggregation are already
     partitioned by order id for that join.
     """
-    narrow = facts.select("order_id", "puid", "msk_created_dttm")
-    previous = previous_time(
-        narrow, "puid", "msk_created_dttm", ("order_id",), "previous_order_created_time"
-    ).select("order_id", "previous_order_created_time")
+    previous = previous_orders(facts).select("order_id", "previous_order_created_time")
     with_prev = facts.join(previous, "order_id", "left")
     enriched = lookup_version(
         with_prev,

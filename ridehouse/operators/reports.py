@@ -151,12 +151,16 @@ def wait_time_quantiles_approx(facts: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
-def unique_drivers_per_user_approx(facts: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimate of distinct drivers per user (0 when none)."""
+def unique_drivers_per_user_approx(facts: DataFrame, lg_k: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct drivers per user (0 when none).
+
+    The sketch holds few values as they are, so small counts are exact and small
+    sketches travel light; ``lg_k`` is the logarithm of its size.
+    """
     return (
         facts.where(F.col("puid").isNotNull())
         .groupBy("puid")
-        .agg(F.approx_count_distinct("driver_id", rsd).alias("drivers_approx"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("driver_id", lg_k)).alias("drivers_approx"))
     )
 
 
@@ -259,11 +263,11 @@ def user_cohort_retention(facts: DataFrame, day: str | dt.date) -> DataFrame:
     )
 
 
-def repeat_order_gaps(order_mart: DataFrame) -> DataFrame:
+def repeat_order_gaps(previous_orders: DataFrame) -> DataFrame:
     """Per user: how many orders followed an earlier one, and the mean and smallest gap in seconds."""
     gap = seconds_between(F.col("previous_order_created_time"), F.col("msk_created_dttm"))
     return (
-        order_mart.where(
+        previous_orders.where(
             F.col("puid").isNotNull()
             & F.col("msk_created_dttm").isNotNull()
             & F.col("previous_order_created_time").isNotNull()
@@ -327,15 +331,22 @@ def device_platform_orders(facts: DataFrame, device_history: DataFrame) -> DataF
     when no version covers it).
     """
     with_device = lookup_version(
-        _with_creation(facts),
+        _orders_by_key_and_day(facts, "device_id"),
         device_history,
         "device_id",
         "device_id",
-        created_day(),
+        F.col("day"),
         {"platform": "platform", "version": "version"},
-        salt="order_id",
+        salt="day",
+    )
+    return with_device.groupBy("platform", "version", "day").agg(
+        F.sum("orders").alias("orders"), F.sum("delivered").alias("delivered")
     )
-    return with_device.groupBy("platform", "version", created_day().alias("day")).agg(
+
+
+def _orders_by_key_and_day(facts: DataFrame, key: str) -> DataFrame:
+    """Orders and deliveries per key and creation day: what a hot key brings to a version lookup."""
+    return _with_creation(facts).groupBy(key, created_day().alias("day")).agg(
         _count().alias("orders"), _count(F.col("delivered_flg")).alias("delivered")
     )
 
@@ -358,17 +369,17 @@ def user_age_band_orders(facts: DataFrame, user_history: DataFrame) -> DataFrame
     creation day.
     """
     with_age = lookup_version(
-        _with_creation(facts),
+        _orders_by_key_and_day(facts, "puid"),
         user_history,
         "puid",
         "puid",
-        created_day(),
+        F.col("day"),
         {"age": "age"},
-        salt="order_id",
+        salt="day",
     )
     return with_age.groupBy(age_band(F.col("age")).alias("band")).agg(
-        _count().alias("orders"),
-        _count(F.col("delivered_flg")).alias("delivered"),
+        F.sum("orders").alias("orders"),
+        F.sum("delivered").alias("delivered"),
         F.count_distinct("puid").alias("users"),
     )
 

@@ -72,7 +72,7 @@ def stage_currencies(raw: DataFrame, day: str | dt.date) -> DataFrame:
     d = as_date(day)
     return _where(raw, _on_day("dump_date", d)).select(
         F.col("info.currency").alias("currency"),
-        F.col("info.value").cast(RATE).alias("value"),
+        F.col("info.value").try_cast(RATE).alias("value"),
         F.lit(d).alias("msk_dt"),
     )
 
@@ -101,7 +101,7 @@ def flatten_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("event.device_id").alias("device_id"),
         F.col("event.driver_id").alias("driver_id"),
         F.col("event.event_ts").alias("event_ts"),
-        F.col("event.order.cost").cast(MONEY).alias("cost"),
+        F.col("event.order.cost").try_cast(MONEY).alias("cost"),
         F.col("event.order.currency").alias("currency"),
         F.col("event.order.cancel.reason").alias("cancel_reason"),
         F.col("event.order.cancel.is_driver_cancellation").alias("driver_cancel_flg"),

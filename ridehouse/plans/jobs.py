@@ -252,7 +252,7 @@ def user_mart(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFra
     """One row per user with a history version: first and current profile plus lifetime order
     metrics as of ``day``.
     """
-    return marts.user_mart(user_history(spark, folder, day), order_mart(spark, folder, day), day)
+    return marts.user_mart(user_history(spark, folder, day), order_facts(spark, folder, day), day)
 
 
 def user_mart_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
@@ -393,7 +393,7 @@ def user_cohort_retention(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE
 
 def repeat_order_gaps(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
     """Per user: number, mean and shortest gap in seconds between consecutive orders."""
-    return reports.repeat_order_gaps(order_mart(spark, folder, day))
+    return reports.repeat_order_gaps(marts.previous_orders(order_facts(spark, folder, day)))
 
 
 def reassigned_orders(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:

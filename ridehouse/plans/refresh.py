@@ -321,21 +321,32 @@ def rebuild_history_partitions(
     """Rewrite every daily history partition up to ``day`` from all dumps, in one job.
 
     Used after an old day was rerun: later partitions were built on the old
-    answer.  Only the dump days' partitions are replaced (dynamic partition
-    overwrite); no partition depends on dumps later than its own day.
+    answer.  The partitions of all dump days and of all stored days are replaced,
+    also those that end up empty; no partition depends on dumps later than its
+    own day.  A day's rows are rebalanced, so adaptive execution gives a large
+    history to several tasks.
     """
+    d = as_date(day)
+    table = HISTORY_TABLE[entity.name]
     raw = tables.read_raw(spark, raw_folder, SNAPSHOT_TABLE[entity.name])
     rows = history.consistent_day_rows(history.snapshot_rows(raw, entity), entity)
-    days = _dump_days_between(raw, None, as_date(day))
+    stored = [x for x in stored_days(spark, root, table) if x <= d]
+    days = sorted({*_dump_days_between(raw, None, d), *stored})
+    first = rows.where(F.col("day") <= F.lit(d)).agg(F.min("day")).first()[0]
     tagged = history.rebuild_history_as_of(rows, entity, days, day).withColumnRenamed("as_of", PARTITION)
     (
-        tagged.repartition(PARTITION)
+        tagged.hint("rebalance", PARTITION)
         .sortWithinPartitions(PARTITION, "valid_to", "valid_from", entity.key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
-        .parquet(table_path(root, HISTORY_TABLE[entity.name]))
+        .parquet(table_path(root, table))
     )
+    for x in days:
+        if first is not None and x >= first:
+            storage.mark_committed(spark, partition_path(root, table, x))
+        else:  # no version had begun, so the write left the partition alone
+            write_partition(tagged.drop(PARTITION).limit(0), root, table, x)
     return days
 
 
@@ -344,6 +355,8 @@ def read_history_partitions(spark: SparkSession, root: str, entity: Entity, day:
     table = HISTORY_TABLE[entity.name]
     days = [x for x in stored_days(spark, root, table) if x <= as_date(day)]
     parts = [read_partition(spark, root, table, x).select(F.lit(x).alias("as_of"), "*") for x in days]
+    if not parts:
+        return history.empty_history(spark, entity).select(F.lit(None).cast("date").alias("as_of"), "*")
     out = parts[0]
     for more in parts[1:]:
         out = out.unionByName(more)
@@ -353,12 +366,19 @@ def read_history_partitions(spark: SparkSession, root: str, entity: Entity, day:
 def compact_partition(spark: SparkSession, root: str, table: str, day: str | dt.date, files: int = 1) -> DataFrame:
     """Rewrite one stored partition as ``files`` files without changing its rows.
 
-    The rows are first checkpointed to the shared checkpoint folder, so the
-    overwrite reads the checkpoint, never the partition it replaces.
+    The rows first go to a folder beside the partition (its name begins with an
+    underscore, so readers of the table pass over it).  The partition is replaced
+    from there once that copy is complete.  If a run ends in between, the next one
+    finds the partition unfinished and the copy complete, and goes on from it.
     """
-    require_checkpoint_dir(spark)
-    rows = read_partition(spark, root, table, day).checkpoint(eager=True)
-    rows.repartition(files).write.mode("overwrite").parquet(partition_path(root, table, day))
+    path = partition_path(root, table, day)
+    copy = f"{table_path(root, table)}/_compacted_{as_date(day).isoformat()}"
+    if storage.is_committed(spark, path) or not storage.is_committed(spark, copy):
+        read_partition(spark, root, table, day).repartition(files).write.mode("overwrite").parquet(copy)
+    schema = LAYOUT[table][1]
+    stored = (spark.read.schema(schema) if schema is not None else spark.read).parquet(copy)
+    stored.repartition(files).write.mode("overwrite").parquet(path)
+    storage.remove_scratch_folder(spark, copy)
     return read_partition(spark, root, table, day)
 
 

@@ -3,10 +3,9 @@
 Finding the latest earlier partition must not list every file of every
 partition (a table-wide file listing grows with the table), so only the
 first level of ``column=value`` folders is listed through the Hadoop file
-system of the path.  A folder counts once its write has committed: it holds
-Spark's ``_SUCCESS`` marker (a write to the folder itself) or a visible data
-file (a partitioned write moves files out of its hidden temporary folder only
-when the job commits).
+system of the path.  A folder counts only with Spark's ``_SUCCESS`` marker: data
+files become visible one by one while a job commits.  A write to the folder
+itself leaves the marker; after a partitioned write, ``mark_committed`` adds it.
 """
 
 from __future__ import annotations
@@ -36,13 +35,19 @@ def committed_partitions(spark: SparkSession, table_root: str, column: str) -> l
 
 
 def _committed(fs, folder) -> bool:
-    if fs.exists(folder.suffix("/_SUCCESS")):
-        return True
-    for child in fs.listStatus(folder):
-        name = child.getPath().getName()
-        if name == "_SUCCESS" or (child.isFile() and not name.startswith(("_", "."))):
-            return True
-    return False
+    return fs.exists(folder.suffix("/_SUCCESS"))
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds the result of a finished write."""
+    folder, fs = _file_system(spark, path)
+    return _committed(fs, folder)
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Mark a folder whose files a finished job has written."""
+    folder, fs = _file_system(spark, path)
+    fs.create(folder.suffix("/_SUCCESS")).close()
 
 
 def remove_scratch_folder(spark: SparkSession, path: str) -> None:

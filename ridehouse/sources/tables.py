@@ -8,8 +8,13 @@ the load or snapshot date are pushed into the Parquet reader.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ridehouse.functions.time import as_date
 from ridehouse.sources import schemas
 
 RAW_TABLES = tuple(schemas.RAW_SCHEMAS)
@@ -25,18 +30,46 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_json_dump(spark: SparkSession, path: str, name: str, multiline: bool = False) -> DataFrame:
+#: Column of each raw table that says on which day a row landed.
+LANDING_DAY = {
+    "order_events": "load_date",
+    "user_snapshots": "snapshot_date",
+    "driver_snapshots": "snapshot_date",
+    "device_snapshots": "snapshot_date",
+    "rate_dumps": "dump_date",
+}
+
+
+def read_json_dump(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    multiline: bool = False,
+    landed: str | dt.date | None = None,
+) -> DataFrame:
     """A landed JSON dump (JSON Lines, or a JSON array with ``multiline``) with its declared schema.
 
+    ``landed`` is the day of the landing folder; source systems send records
+    without it.  Broken lines are left out; ``broken_json_lines`` has them.
     JSON Lines files split across tasks; a one-line array cannot, so large
     landings should prefer JSON Lines or many files.
     """
-    return (
+    rows = (
         spark.read.schema(schemas.RAW_SCHEMAS[name])
         .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "DROPMALFORMED")
         .json(path)
     )
+    return rows if landed is None else rows.withColumn(LANDING_DAY[name], F.lit(as_date(landed)))
+
+
+def broken_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The lines of a JSON Lines dump that cannot be read with the table's schema, as ``line``."""
+    schema = T.StructType([*schemas.RAW_SCHEMAS[name].fields, T.StructField("_broken", T.StringType())])
+    parsed = F.from_json("value", schema, {"columnNameOfCorruptRecord": "_broken"})
+    return spark.read.text(path).where(F.trim("value") != "").select(parsed["_broken"].alias("line")).where(
+        "line is not null"
+    )
 
 
 def order_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ridehouse.operators import reports
 from ridehouse.plans import jobs
 from ridehouse.plans.reference_sql import reference_sql
 from tests.helpers import duckdb_over
@@ -65,3 +66,13 @@ def test_wait_time_quantiles(spark, sf001, con):
             assert value in xs
             ranks = [i + 1 for i, x in enumerate(xs) if x == value]
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1, (region, q)
+
+
+def test_small_driver_counts_stay_within_the_limit(spark):
+    # made-up facts: 50,000 users with 10 to 39 drivers each
+    facts = spark.range(50_000).selectExpr(
+        "id as puid", "explode(transform(sequence(1, cast(10 + id % 30 as int)), k -> concat('d', id * 97 + k))) as driver_id"
+    )
+    got = reports.unique_drivers_per_user_approx(facts)
+    off = "abs(drivers_approx - (10 + puid % 30)) > if(puid % 30 < 10, 1, 0.05 * (10 + puid % 30))"
+    assert got.count() == 50_000 and got.where(off).count() == 0

@@ -140,3 +140,54 @@ def test_day_by_day_replay_keeps_one_scratch_table(spark, sf0001):
     before = scratch()
     jobs.user_history_as_written(spark, sf0001).count()
     assert len(scratch() - before) == 1
+
+
+def test_half_written_partition_is_not_trusted(spark, sf0001, tmp_path):
+    root = str(tmp_path / "warehouse")
+    d = dt.date(2024, 12, 21)
+    refresh.write_partition(jobs.order_facts(spark, sf0001, d), root, "dds_orders", d, files=4)
+    path = refresh.partition_path(root, "dds_orders", d)
+    for name in os.listdir(path):  # as a job leaves it that ended while it committed
+        if "_SUCCESS" in name or "part-00001" in name:
+            os.remove(os.path.join(path, name))
+    assert refresh.stored_days(spark, root, "dds_orders") == []
+    got = refresh.advance_facts(spark, sf0001, root, "2024-12-22")
+    assert_same_rows(got, jobs.order_facts(spark, sf0001, "2024-12-22").collect())
+
+
+def test_rebuild_replaces_stored_days_without_a_dump(spark, sf0001, tmp_path):
+    root, raw = str(tmp_path / "warehouse"), str(tmp_path / "raw")
+    gone = dt.date(2024, 12, 19)
+    dumps = refresh.tables.user_snapshots(spark, sf0001).where(f"snapshot_date <> date'{gone}'")
+    dumps.write.parquet(f"{raw}/user_snapshots.parquet")
+    nothing = jobs.user_history(spark, sf0001).limit(0)
+    for day in (dt.date(2024, 12, 10), gone):
+        refresh.write_partition(nothing, root, "dds_users", day)
+    small = {"advisoryPartitionSizeInBytes": "300b", "coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(f"spark.sql.adaptive.{k}") for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(f"spark.sql.adaptive.{k}", v)
+        refresh.rebuild_history_partitions(spark, raw, root, refresh.USERS, gone)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(f"spark.sql.adaptive.{k}", v)
+    assert refresh.read_partition(spark, root, "dds_users", "2024-12-10").count() == 0
+    assert_same_rows(
+        refresh.read_partition(spark, root, "dds_users", gone), jobs.user_history(spark, raw, gone).collect()
+    )
+    files = os.listdir(refresh.partition_path(root, "dds_users", gone))
+    assert "_SUCCESS" in files and len([f for f in files if f.endswith(".parquet")]) > 1
+    next_day = refresh.advance_history(spark, raw, root, refresh.USERS, "2024-12-20")
+    assert_same_rows(next_day, jobs.user_history(spark, raw, "2024-12-20").collect())
+
+
+def test_compaction_goes_on_from_its_copy(spark, sf0001, tmp_path):
+    root, d = str(tmp_path / "warehouse"), dt.date(2024, 12, 22)
+    facts = jobs.order_facts(spark, sf0001, d)
+    refresh.write_partition(facts, root, "dds_orders", d, files=3)
+    path = refresh.partition_path(root, "dds_orders", d)
+    facts.write.parquet(f"{refresh.table_path(root, 'dds_orders')}/_compacted_{d}")
+    for name in os.listdir(path):  # as an overwrite leaves it that ended early
+        os.remove(os.path.join(path, name))
+    assert_same_rows(refresh.compact_partition(spark, root, "dds_orders", d), facts.collect())

@@ -89,3 +89,30 @@ def test_reason_normalisation_handles_unicode_space(spark):
     reasons = [("\u00a0 Late \t\u2003DRIVER ",), (" Late driver\u3000",), (None,)]
     df = spark.createDataFrame(reasons, "r string")
     assert [r[0] for r in df.select(normalized_reason(df.r)).collect()] == ["late driver", "late driver", None]
+
+
+def test_json_lines_without_a_date_take_the_landing_day(spark, tmp_path):
+    # made-up users as the source system sends them, one line cut off
+    lines = ['{"id": 1, "info": {"first_name": "Ann", "age": 30}}', '{"id": 2, "info": {"first_name": "Bo"']
+    path = tmp_path / "users.json"
+    path.write_text("\n".join(lines))
+    dump = tables.read_json_dump(spark, str(path), "user_snapshots", landed=DAY18)
+    assert [r.puid for r in staging.stage_users(dump, DAY18).collect()] == ["1"]
+    assert [r.line for r in tables.broken_json_lines(spark, str(path), "user_snapshots").collect()] == lines[1:]
+
+
+def test_cost_beyond_the_column_becomes_null(spark, tmp_path):
+    # made-up event with an absurd cost
+    record = {"event": {"event_type": "order_created", "event_ts": 1700000000, "order": {"id": "o1", "cost": 1e17}}}
+    path = tmp_path / "events.json"
+    path.write_text(json.dumps(record))
+    staged = staging.stage_events(tables.read_json_dump(spark, str(path), "order_events", landed=DAY18), DAY18).first()
+    assert (staged.order_id, staged.cost) == ("o1", None)
+
+
+def test_rouble_is_listed_once_at_one(spark):
+    # made-up feed that lists the rouble itself
+    doc = '<ValCurs Date="18.12.2024"><Valute><CharCode>RUB</CharCode><VunitRate>2,5</VunitRate></Valute></ValCurs>'
+    feeds = spark.createDataFrame([(DAY18, doc)], "rate_date date, xml string")
+    for listed in (("RUB",), ("BYN",)):
+        assert [(r.currency, r.value) for r in currency.parse_rate_feed(feeds, listed).collect()] == [("RUB", 1)]
