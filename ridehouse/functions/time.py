@@ -60,6 +60,16 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+def seconds_since_epoch(ts: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00 to an NTZ timestamp."""
+    return F.timestamp_diff("SECOND", _epoch_ntz(), ts)
+
+
+def at_second(seconds: Column) -> Column:
+    """The NTZ timestamp so many seconds after 1970-01-01 00:00."""
+    return F.timestamp_add("SECOND", seconds, _epoch_ntz())
+
+
 def hours_since_epoch(ts: Column) -> Column:
     """Whole hours from 1970-01-01 00:00 to an NTZ timestamp."""
     return F.timestamp_diff("HOUR", _epoch_ntz(), ts)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridehouse.functions.time import as_date
-from ridehouse.operators import currency, history, marts, orders, quality, reports, staging
+from ridehouse.operators import currency, history, marts, occupancy, orders, quality, reports, staging
 from ridehouse.operators.history import DEVICES, DRIVERS, USERS, Entity
 from ridehouse.sources import tables
 
@@ -102,14 +102,10 @@ def snapshot_rows(spark: SparkSession, folder: str, entity: Entity, as_written:
     return history.snapshot_rows(raw, entity, as_written)
 
 
-def entity_history(spark: SparkSession, folder: str, entity: Entity, day=DEFAULT_RUN_DATE, skip=()) -> DataFrame:
-    """SCD2 history of an entity as of ``day`` from every dump up to it (``skip`` names days whose
-    dump was never applied).
-    """
+def entity_history(spark: SparkSession, folder: str, entity: Entity, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """SCD2 history of an entity as of ``day`` from every dump up to it."""
     rows = snapshot_rows(spark, folder, entity)
     rows = rows.where(F.col("day") <= F.lit(as_date(day)))
-    for missed in skip:
-        rows = rows.where(F.col("day") != F.lit(as_date(missed)))
     return history.rebuild_history(history.consistent_day_rows(rows, entity), entity, day)
 
 
@@ -130,13 +126,6 @@ def device_history(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> Da
     return entity_history(spark, folder, DEVICES, day)
 
 
-def user_history_skip_day(
-    spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE, missed=DEFAULT_AS_OF
-) -> DataFrame:
-    """History of ``day`` when the dump of ``missed`` was never applied."""
-    return entity_history(spark, folder, USERS, day, skip=(missed,))
-
-
 def dump_days(spark: SparkSession, folder: str, entity: Entity, day=DEFAULT_RUN_DATE) -> list[dt.date]:
     """Days up to ``day`` that have a dump: one value per calendar day, a short list."""
     raw = tables.read_raw(spark, folder, _SNAPSHOT_TABLE[entity.name])
@@ -425,6 +414,16 @@ def user_age_band_orders(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE)
     return reports.user_age_band_orders(order_facts(spark, folder, day), user_history(spark, folder, day))
 
 
+def driver_busy_time(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """Seconds of each Moscow day on which a driver had one order, or several, under way."""
+    return occupancy.driver_busy_time(order_facts(spark, folder, day))
+
+
+def peak_open_orders(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    """The most orders in progress at once per region and Moscow hour, and when that was first so."""
+    return occupancy.peak_open_orders(order_facts(spark, folder, day))
+
+
 def active_users(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
     """Users of the dump of ``day`` who appear in the event log."""
     keys = events_up_to(spark, folder, day).select("puid")

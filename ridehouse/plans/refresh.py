@@ -51,6 +51,10 @@ LAYOUT: dict[str, tuple[str, StructType]] = {
     "quarantine_driver_conflicts": ("quarantine/driver_conflicts", schemas.DRIVER_SNAPSHOTS),
     "quarantine_device_conflicts": ("quarantine/device_conflicts", schemas.DEVICE_SNAPSHOTS),
     "quarantine_events": ("quarantine/invalid_events", None),
+    **{
+        f"quarantine_{feed}_lines": (f"quarantine/broken_lines/{feed}", schemas.BROKEN_LINES)
+        for feed in ("users", "drivers", "devices", "currencies", "events")
+    },
 }
 
 HISTORY_TABLE = {"user": "dds_users", "driver": "dds_drivers", "device": "dds_devices"}
@@ -131,7 +135,7 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{LAYOUT[table][0]}"
 
 
-def database_table_name(table: str, day: str | dt.date) -> str:
+def published_name(table: str, day: str | dt.date) -> str:
     """``<table>_partition_yyyy_MM_dd``."""
     return f"{table}_partition_{as_date(day).isoformat().replace('-', '_')}"
 
@@ -179,16 +183,18 @@ def _dump_days_between(raw: DataFrame, after: dt.date | None, until: dt.date) ->
 
 
 def advance_history(
-    spark: SparkSession, raw_folder: str, root: str, entity: Entity, day: str | dt.date
+    spark: SparkSession, raw_folder: str, root: str, entity: Entity, day: str | dt.date, missed: tuple = ()
 ) -> DataFrame:
     """History of ``day``: the latest earlier partition advanced by every dump since.
 
-    Without any earlier partition the history is rebuilt from all dumps up to
+    Dumps of the days in ``missed`` are left out.  Without any earlier partition the history is rebuilt from all dumps up to
     ``day`` in one pass.  Intermediate days are written to scratch tables.
     """
     d = as_date(day)
     table = HISTORY_TABLE[entity.name]
     raw = tables.read_raw(spark, raw_folder, SNAPSHOT_TABLE[entity.name])
+    if missed:
+        raw = raw.where(~F.col("snapshot_date").isin([as_date(x) for x in missed]))
     rows = history.consistent_day_rows(history.snapshot_rows(raw, entity), entity)
     previous = latest_before(spark, root, table, d)
     if previous is None:
@@ -269,7 +275,7 @@ def daily_refresh_to(
         put("quarantine_driver_conflicts", conflicts(DRIVERS)),
         put("quarantine_device_conflicts", conflicts(DEVICES)),
     ]
-    _run_concurrently(independent, concurrent_writes)
+    run_concurrently(independent, concurrent_writes)
 
     def order_mart() -> DataFrame:
         facts = read_partition(spark, root, "dds_orders", d)
@@ -283,11 +289,11 @@ def daily_refresh_to(
     put("cdm_dm_users", user_mart)()
 
     if jdbc_url:
-        publish_day_tables(spark, root, d, jdbc_url, jdbc_properties or {})
+        publish_to_database(spark, root, d, jdbc_url, jdbc_properties or {})
     return result
 
 
-def _run_concurrently(tasks: list[Callable[[], None]], workers: int) -> None:
+def run_concurrently(tasks: list[Callable[[], None]], workers: int) -> None:
     """Run independent job submissions on a few threads; the first failure is raised."""
     if workers <= 1:
         for task in tasks:
@@ -298,7 +304,7 @@ def _run_concurrently(tasks: list[Callable[[], None]], workers: int) -> None:
             future.result()
 
 
-def publish_day_tables(
+def publish_to_database(
     spark: SparkSession, root: str, day: str | dt.date, url: str, properties: dict
 ) -> list[str]:
     """Write the day's eight tables to a database as ``<table>_partition_yyyy_MM_dd``.
@@ -309,12 +315,25 @@ def publish_day_tables(
     """
     names = []
     for table in PUBLISHED:
-        name = database_table_name(table, day)
+        name = published_name(table, day)
         read_partition(spark, root, table, day).write.jdbc(url, name, mode="overwrite", properties=properties)
         names.append(name)
     return names
 
 
+def publish_to_folder(spark: SparkSession, root: str, day: str | dt.date, target: str) -> list[str]:
+    """Write the day's eight tables as Parquet folders ``<target>/<table>_partition_yyyy_MM_dd``.
+
+    Like ``publish_to_database``, for readers that need no server.
+    """
+    names = []
+    for table in PUBLISHED:
+        name = published_name(table, day)
+        read_partition(spark, root, table, day).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
+        names.append(name)
+    return names
+
+
 def rebuild_history_partitions(
     spark: SparkSession, raw_folder: str, root: str, entity: Entity, day: str | dt.date
 ) -> list[dt.date]:
@@ -363,25 +382,35 @@ def read_history_partitions(spark: SparkSession, root: str, entity: Entity, day:
     return out
 
 
-def compact_partition(spark: SparkSession, root: str, table: str, day: str | dt.date, files: int = 1) -> DataFrame:
-    """Rewrite one stored partition as ``files`` files without changing its rows.
+def rewrite_partition(
+    spark: SparkSession, root: str, table: str, day: str | dt.date, change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace one stored partition by ``change`` of its rows; applying it twice must change nothing more.
 
     The rows first go to a folder beside the partition (its name begins with an
     underscore, so readers of the table pass over it).  The partition is replaced
     from there once that copy is complete.  If a run ends in between, the next one
     finds the partition unfinished and the copy complete, and goes on from it.
+    A partition that was never finished is refused: its day must be refreshed first.
     """
     path = partition_path(root, table, day)
-    copy = f"{table_path(root, table)}/_compacted_{as_date(day).isoformat()}"
-    if storage.is_committed(spark, path) or not storage.is_committed(spark, copy):
-        read_partition(spark, root, table, day).repartition(files).write.mode("overwrite").parquet(copy)
+    copy = f"{table_path(root, table)}/_rewritten_{as_date(day).isoformat()}"
+    if not (storage.is_committed(spark, path) or storage.is_committed(spark, copy)):
+        raise RuntimeError(f"{path} was never finished; refresh its day first")
+    if storage.is_committed(spark, path):
+        change(read_partition(spark, root, table, day)).write.mode("overwrite").parquet(copy)
     schema = LAYOUT[table][1]
     stored = (spark.read.schema(schema) if schema is not None else spark.read).parquet(copy)
-    stored.repartition(files).write.mode("overwrite").parquet(path)
+    change(stored).write.mode("overwrite").parquet(path)
     storage.remove_scratch_folder(spark, copy)
     return read_partition(spark, root, table, day)
 
 
+def compact_partition(spark: SparkSession, root: str, table: str, day: str | dt.date, files: int = 1) -> DataFrame:
+    """Rewrite one stored partition as ``files`` files without changing its rows."""
+    return rewrite_partition(spark, root, table, day, lambda rows: rows.repartition(files))
+
+
 # -- jobs over a folder of raw inputs ----------------------------------------
 
 FIRST_LOAD = dt.date(2024, 12, 16)
@@ -429,6 +458,29 @@ def device_history_rebuild(spark: SparkSession, folder: str, day=dt.date(2024, 1
     return _rebuild(spark, folder, DEVICES, day)
 
 
+def _history_after_missed_day(spark: SparkSession, folder: str, entity: Entity, day, missed) -> DataFrame:
+    """Store the history of the day before ``missed``, go on from it to ``day``, read that back."""
+    root, table = scratch_root(spark, "warehouse"), HISTORY_TABLE[entity.name]
+    last_good = min(as_date(missed), as_date(day)) - dt.timedelta(days=1)
+    for x in (last_good, day):
+        write_partition(advance_history(spark, folder, root, entity, x, (missed,)), root, table, x)
+    return read_partition(spark, root, table, day)
+
+
+def user_history_skip_day(
+    spark: SparkSession, folder: str, day=dt.date(2024, 12, 22), missed=dt.date(2024, 12, 19)
+) -> DataFrame:
+    """User history of ``day`` when the dump of ``missed`` was never applied."""
+    return _history_after_missed_day(spark, folder, USERS, day, missed)
+
+
+def device_history_skip_day(
+    spark: SparkSession, folder: str, day=dt.date(2024, 12, 22), missed=dt.date(2024, 12, 19)
+) -> DataFrame:
+    """Device history of ``day`` when the dump of ``missed`` was never applied."""
+    return _history_after_missed_day(spark, folder, DEVICES, day, missed)
+
+
 def order_facts_merge(spark: SparkSession, folder: str, day=dt.date(2024, 12, 22)) -> DataFrame:
     """Store the facts of ``day - 1``, upsert the load of ``day`` into a new partition, read it back."""
     d = as_date(day)

@@ -217,3 +217,6 @@ USER_MART = _struct(
     ("order_delivered_cnt", LongType()),
     ("cancellation_pct", DoubleType()),
 )
+
+# Lines of landed files that hold no readable record.
+BROKEN_LINES = _struct(("feed", StringType()), ("day", DateType()), ("line", StringType()))

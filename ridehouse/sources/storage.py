@@ -20,8 +20,13 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(conf)
 
 
-def committed_partitions(spark: SparkSession, table_root: str, column: str) -> list[str]:
-    """Values of ``column`` with a committed ``column=value`` folder under ``table_root``."""
+def committed_partitions(
+    spark: SparkSession, table_root: str, column: str, marked: bool = True
+) -> list[str]:
+    """Values of ``column`` with a committed ``column=value`` folder under ``table_root``.
+
+    With ``marked`` false the marker is not asked for: other systems land files without it.
+    """
     root, fs = _file_system(spark, table_root)
     if not fs.exists(root):
         return []
@@ -29,7 +34,7 @@ def committed_partitions(spark: SparkSession, table_root: str, column: str) -> l
     values = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and _committed(fs, status.getPath()):
+        if status.isDirectory() and name.startswith(prefix) and (not marked or _committed(fs, status.getPath())):
             values.append(name[len(prefix):])
     return values
 

@@ -40,6 +40,13 @@ LANDING_DAY = {
 }
 
 
+def _json_texts(spark: SparkSession, path: str, name: str, multiline: bool) -> DataFrame:
+    """The texts at ``path`` as ``value``, each with its ``records``: NULL where the JSON is broken."""
+    schema = T.ArrayType(schemas.RAW_SCHEMAS[name])  # also reads a single record, as an array of one
+    texts = spark.read.text(path, wholetext=multiline).where(F.trim("value") != "")
+    return texts.select("value", F.from_json("value", schema).alias("records"))
+
+
 def read_json_dump(
     spark: SparkSession,
     path: str,
@@ -47,29 +54,22 @@ def read_json_dump(
     multiline: bool = False,
     landed: str | dt.date | None = None,
 ) -> DataFrame:
-    """A landed JSON dump (JSON Lines, or a JSON array with ``multiline``) with its declared schema.
-
-    ``landed`` is the day of the landing folder; source systems send records
-    without it.  Broken lines are left out; ``broken_json_lines`` has them.
-    JSON Lines files split across tasks; a one-line array cannot, so large
-    landings should prefer JSON Lines or many files.
+    """A landed JSON dump with its declared schema.
+
+    Each line is a record or an array of records; ``multiline`` takes each file
+    whole, for records that run over several lines.  ``landed`` is the day of the
+    landing folder; source systems send records without it.  A value that its
+    column cannot hold becomes NULL.  Broken lines are left out;
+    ``broken_json_lines`` has them.  Lines split across tasks; an array cannot, so
+    large landings should prefer one record per line or many files.
     """
-    rows = (
-        spark.read.schema(schemas.RAW_SCHEMAS[name])
-        .option("multiLine", multiline)
-        .option("mode", "DROPMALFORMED")
-        .json(path)
-    )
+    rows = _json_texts(spark, path, name, multiline).select(F.inline("records"))
     return rows if landed is None else rows.withColumn(LANDING_DAY[name], F.lit(as_date(landed)))
 
 
-def broken_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The lines of a JSON Lines dump that cannot be read with the table's schema, as ``line``."""
-    schema = T.StructType([*schemas.RAW_SCHEMAS[name].fields, T.StructField("_broken", T.StringType())])
-    parsed = F.from_json("value", schema, {"columnNameOfCorruptRecord": "_broken"})
-    return spark.read.text(path).where(F.trim("value") != "").select(parsed["_broken"].alias("line")).where(
-        "line is not null"
-    )
+def broken_json_lines(spark: SparkSession, path: str, name: str, multiline: bool = False) -> DataFrame:
+    """The lines of a JSON dump that hold no readable record, whole, as ``line``."""
+    return _json_texts(spark, path, name, multiline).where("records is null").select(F.col("value").alias("line"))
 
 
 def order_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,7 +95,7 @@ def test_missed_dump_continues_from_the_latest_history(spark, sf0001, tmp_path):
             refresh.daily_refresh_to(spark, raw, root, day)
     assert refresh.latest_before(spark, root, "dds_users", dt.date(2024, 12, 20)) == dt.date(2024, 12, 18)
     got = refresh.read_partition(spark, root, "dds_users", dt.date(2024, 12, 22))
-    assert_same_rows(got, jobs.user_history_skip_day(spark, sf0001).collect())
+    assert_same_rows(got, refresh.user_history_skip_day(spark, sf0001).collect())
 
 
 def test_compaction_keeps_rows(spark, sf0001, tmp_path):
@@ -112,8 +112,8 @@ def test_compaction_keeps_rows(spark, sf0001, tmp_path):
     assert file_digests(root, d) == other
 
 
-def test_database_table_names():
-    assert refresh.database_table_name("dds_orders", "2024-12-22") == "dds_orders_partition_2024_12_22"
+def test_published_names():
+    assert refresh.published_name("dds_orders", "2024-12-22") == "dds_orders_partition_2024_12_22"
 
 
 def test_rebuilding_all_partitions_replaces_stale_ones(spark, sf0001, tmp_path):
@@ -187,7 +187,7 @@ def test_compaction_goes_on_from_its_copy(spark, sf0001, tmp_path):
     facts = jobs.order_facts(spark, sf0001, d)
     refresh.write_partition(facts, root, "dds_orders", d, files=3)
     path = refresh.partition_path(root, "dds_orders", d)
-    facts.write.parquet(f"{refresh.table_path(root, 'dds_orders')}/_compacted_{d}")
+    facts.write.parquet(f"{refresh.table_path(root, 'dds_orders')}/_rewritten_{d}")
     for name in os.listdir(path):  # as an overwrite leaves it that ended early
         os.remove(os.path.join(path, name))
     assert_same_rows(refresh.compact_partition(spark, root, "dds_orders", d), facts.collect())
