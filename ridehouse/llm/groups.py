@@ -1,4 +1,4 @@
-"""Connected groups of linked ids."""
+"""Groups of linked ids, and the rows that belong to them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,26 @@ from pyspark.sql import functions as F
 
 from ridehouse.plans.refresh import scratch_root
 
+#: Bits of the filter in ``with_listed_ids``: 16 MB, which every executor holds.
+FILTER_BITS = 1 << 27
+
+
+def with_listed_ids(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``doc_id`` is not in ``listed``.
+
+    Meant to go before a join on ``doc_id``, so that fewer long texts are shuffled.
+    The ids are hashed into a bitmap of fixed size, whatever their number; no
+    listed row is lost, and a few others stay when their hashes meet.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bitmaps = listed.groupBy(F.bitmap_bucket_number(bit).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits")
+    )
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = (F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1)
+    return rows.join(F.broadcast(bitmaps), (F.bitmap_bucket_number(bit) == F.col("_part")) & is_set, "left_semi")
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """Smallest id (``group_id``) of the connected group of each ``id`` in ``links`` (``a``, ``b``).

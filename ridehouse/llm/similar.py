@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridehouse.llm import words as W
-from ridehouse.llm.groups import connected_groups
+from ridehouse.llm.groups import connected_groups, with_listed_ids
 from ridehouse.plans.refresh import scratch_root
 
 VALUES, BAND = 128, 4
@@ -209,15 +209,13 @@ def similar_texts(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFr
         F.sequence(F.lit(0), F.lit(VALUES // BAND - 1)),
         lambda k: F.struct(k.alias("band"), F.substring("values", k * 2 * BAND + 1, F.lit(2 * BAND)).alias("part")),
     )
-    members = values.select("doc_id", F.inline(bands)).select(
-        "doc_id", F.xxhash64("band", "part").alias("bucket"), F.xxhash64("band", "doc_id").alias("turn")
-    )
+    members = values.select("doc_id", F.inline(bands)).select("doc_id", F.xxhash64("band", "part").alias("bucket"))
+    mask = F.xxhash64("bucket")  # makes another id the smallest in each bucket, and can be taken off again
     leaders = (
         members.groupBy("bucket")
-        .agg(F.min("turn").alias("turn"), F.count("*").alias("n"))
+        .agg(F.min(F.col("doc_id").bitwiseXOR(mask)).alias("turn"), F.count("*").alias("n"))
         .where("n > 1")
-        .join(members, ["bucket", "turn"])
-        .select("bucket", F.col("doc_id").alias("b"))
+        .select("bucket", F.col("turn").bitwiseXOR(mask).alias("b"))
     )
     pairs = (
         members.select(F.col("doc_id").alias("a"), "bucket").join(leaders, "bucket").where("a <> b")
@@ -243,7 +241,8 @@ def similar_texts(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFr
     )
     path = scratch_root(spark, "similar")
     (
-        docs.join(placed, "doc_id")
+        with_listed_ids(docs, pools.select(F.col("id").alias("doc_id")))
+        .join(placed, "doc_id")
         .mapInArrow(_shingle_rows(n), "pool long, blocks int, block int, doc_id long, grams binary")
         .select("pool", "block", "doc_id", "grams", F.inline(others))
         .groupBy("pool", "first", "second")
