@@ -286,6 +286,64 @@ def apply_snapshot_as_written(
     return _versions(paired, entity).unionByName(_versions(new, entity))
 
 
+def replay_as_written(rows: DataFrame, entity: Entity) -> DataFrame:
+    """What :func:`apply_snapshot_as_written` leaves after every dump in ``rows``, in one pass.
+
+    Keys never affect each other, so the days of each key are folded in order
+    where its rows meet.  Equal dump rows and equal versions are held once with
+    their count ``n`` and repeated only at the end.  Rows without a key match
+    nothing: each stays an open version and bypasses the fold.
+    """
+    k, tracked = entity.key, entity.tracked
+    attributes = ",".join(f"{c}:{rows.schema[c].dataType.simpleString()}" for c in tracked)
+    none = F.array().cast(f"array<struct<valid_from:date,valid_to:date,{attributes},n:bigint>>")
+    zero = F.lit(0).cast("long")
+
+    def version(values: Column, valid_from: Column, valid_to: Column, n: Column) -> Column:
+        attrs = [values[c].alias(c) for c in tracked]
+        return F.struct(valid_from.alias("valid_from"), valid_to.alias("valid_to"), *attrs, n.alias("n"))
+
+    def changed(old: Column, new: Column) -> Column:
+        return reduce(lambda x, y: x | y, [old[c] != new[c] for c in tracked])
+
+    def next_day(versions: Column, dump: Column) -> Column:
+        def paired(v: Column) -> Column:
+            closes = F.aggregate(
+                dump["rows"], zero, lambda total, new: total + F.when(changed(v, new), new["n"]).otherwise(zero)
+            )
+            closes = F.when(v["valid_to"] == open_end(), closes).otherwise(zero)
+            every = F.aggregate(dump["rows"], zero, lambda total, new: total + new["n"])
+            both = F.array(
+                version(v, v["valid_from"], F.date_sub(dump["day"], 1), v["n"] * closes),
+                version(v, v["valid_from"], v["valid_to"], v["n"] * (every - closes)),
+            )
+            return F.filter(both, lambda x: x["n"] > 0)
+
+        unchanged = F.exists(
+            versions, lambda v: F.exists(dump["rows"], lambda new: F.coalesce(~changed(v, new), F.lit(False)))
+        )
+        new = F.transform(dump["rows"], lambda x: version(x, dump["day"], open_end(), x["n"]))
+        return F.concat(F.flatten(F.transform(versions, paired)), F.when(unchanged, none).otherwise(new))
+
+    by_key = (
+        rows.where(F.col(k).isNotNull())
+        .groupBy("day", k, *tracked)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(k)
+        .agg(F.collect_list(F.struct("day", *tracked, "n")).alias("_rows"))
+    )
+    days = F.array_sort(F.array_distinct(F.transform("_rows", lambda x: x["day"])))
+    dumps = F.transform(
+        days, lambda day: F.struct(day.alias("day"), F.filter("_rows", lambda x: x["day"] == day).alias("rows"))
+    )
+    versions = by_key.select(k, F.inline(F.aggregate(dumps, none, next_day)))
+    copies = versions.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
+    keyless = rows.where(F.col(k).isNull()).select(
+        F.col("day").alias("valid_from"), open_end().alias("valid_to"), k, *tracked
+    )
+    return _versions(copies, entity).unionByName(_versions(keyless, entity))
+
+
 def sort_history(history: DataFrame, entity: Entity) -> DataFrame:
     """Open versions last: ``(valid_to, valid_from, key)`` within each output file."""
     return history.sortWithinPartitions("valid_to", "valid_from", entity.key)

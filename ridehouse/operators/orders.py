@@ -11,6 +11,8 @@ aggregation, with map-side partial aggregation before the shuffle on
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from ridehouse.functions.steps import (
     STEPS,
     is_step,
 )
-from ridehouse.functions.time import moscow_time
+from ridehouse.functions.time import as_date, moscow_time
 
 FACT_COLUMNS = (
     "order_id",
@@ -47,29 +49,31 @@ TIME_COLUMNS = tuple(f"msk_{step}_dttm" for step in STEPS)
 FLAG_COLUMNS = ("delivered_flg", "started_flg", "assigned_flg", "cancelled_flg")
 
 
-def _fact_aggregates(vocabulary: dict) -> list[Column]:
+def _fact_aggregates(vocabulary: dict, counted: Column | None = None) -> list[Column]:
+    """The maxima that make up a fact, over all events or over those for which ``counted`` holds."""
+
     def step(name: str) -> Column:
         return is_step(F.col("event_type"), name, vocabulary)
 
-    aggs = [
-        F.max("puid").alias("puid"),
-        F.max("driver_id").alias("driver_id"),
-        F.max("device_id").alias("device_id"),
-        F.max("region_id").alias("region_id"),
-        F.max(F.when(step("created"), F.col("cost"))).alias("cost_lcl"),
-        F.max(F.when(step("created"), F.col("currency"))).alias("currency"),
-        F.max(F.when(step("cancelled"), F.col("cancel_reason"))).alias("cancel_reason"),
-        F.max(F.when(step("cancelled"), F.col("driver_cancel_flg"))).alias("driver_cancel_flg"),
+    values = {name: F.col(name) for name in ("puid", "driver_id", "device_id", "region_id")}
+    values |= {
+        "cost_lcl": F.when(step("created"), F.col("cost")),
+        "currency": F.when(step("created"), F.col("currency")),
+        "cancel_reason": F.when(step("cancelled"), F.col("cancel_reason")),
+        "driver_cancel_flg": F.when(step("cancelled"), F.col("driver_cancel_flg")),
+    }
+    values |= {f"_{s}_ts": F.when(step(s), F.col("event_ts")) for s in STEPS}
+    return [F.max(v if counted is None else F.when(counted, v)).alias(name) for name, v in values.items()]
+
+
+def _finished(side: str = "") -> list[Column]:
+    """Fact columns after the key: epoch maxima as Moscow wall time, plus the four never-NULL flags."""
+    plain = [F.col(f"{side}{c}").alias(c) for c in FACT_COLUMNS[1:9]]
+    times = [moscow_time(F.col(f"{side}_{s}_ts")).alias(f"msk_{s}_dttm") for s in STEPS]
+    flags = [
+        F.col(f"{side}_{s}_ts").isNotNull().alias(f"{s}_flg") for s in ("delivered", "started", "assigned", "cancelled")
     ]
-    aggs += [F.max(F.when(step(s), F.col("event_ts"))).alias(f"_{s}_ts") for s in STEPS]
-    return aggs
-
-
-def _finish(partial: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Epoch maxima to Moscow wall time, plus the four never-NULL flags."""
-    times = [moscow_time(F.col(f"_{s}_ts")).alias(f"msk_{s}_dttm") for s in STEPS]
-    flags = [F.col(f"_{s}_ts").isNotNull().alias(f"{s}_flg") for s in ("delivered", "started", "assigned", "cancelled")]
-    return partial.select(*keys, *FACT_COLUMNS[1:9], *times, *flags)
+    return [*plain, *times, *flags]
 
 
 def order_facts(events: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def order_facts(events: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(*_fact_aggregates(STEP_EVENT_TYPES))
     )
-    return _finish(partial, ("order_id",))
+    return partial.select("order_id", *_finished())
 
 
 def order_facts_as_written(events_with_load: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def order_facts_as_written(events_with_load: DataFrame) -> DataFrame:
     partial = events_with_load.groupBy("load_date", "order_id").agg(
         *_fact_aggregates(AS_WRITTEN_STEP_EVENT_TYPES)
     )
-    return _finish(partial, ("load_date", "order_id"))
+    return partial.select("load_date", "order_id", *_finished())
 
 
 def merge_facts(*facts: DataFrame) -> DataFrame:
@@ -163,10 +167,39 @@ def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     order, the columns whose value differs (NULL equal to NULL), empty for
     new orders.  Both sides are keyed by order id, so this is one join.
     """
+    old = before.select("order_id", F.struct(*FACT_COLUMNS[1:]).alias("_old"))
+    new = after.select("order_id", F.struct(*FACT_COLUMNS[1:]).alias("_new"))
+    return _changes(new.join(old, "order_id", "left"))
+
+
+def fact_changes_by_load(events_with_load: DataFrame, day: str | dt.date) -> DataFrame:
+    """:func:`fact_changes` between the facts without and with the load of ``day``.
+
+    One aggregation per order gives both sides: the maxima over the earlier
+    loads alone, and over all.
+    """
+    earlier = F.col("load_date") < F.lit(as_date(day))
+    sides = (
+        events_with_load.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.max(earlier).alias("_known"),
+            F.struct(*_fact_aggregates(STEP_EVENT_TYPES, earlier)).alias("_before"),
+            F.struct(*_fact_aggregates(STEP_EVENT_TYPES)).alias("_after"),
+        )
+    )
+    return _changes(
+        sides.select(
+            "order_id",
+            F.when(F.col("_known"), F.struct(*_finished("_before."))).alias("_old"),
+            F.struct(*_finished("_after.")).alias("_new"),
+        )
+    )
+
+
+def _changes(joined: DataFrame) -> DataFrame:
+    """Compare ``_new`` with ``_old`` (NULL for a new order) column by column."""
     compared = FACT_COLUMNS[1:]
-    old = before.select("order_id", F.struct(*compared).alias("_old"))
-    new = after.select("order_id", F.struct(*compared).alias("_new"))
-    joined = new.join(old, "order_id", "left")
     differing = F.filter(
         F.array(*[F.when(~F.col(f"_new.{c}").eqNullSafe(F.col(f"_old.{c}")), F.lit(c)) for c in compared]),
         lambda x: x.isNotNull(),

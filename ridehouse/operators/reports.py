@@ -277,39 +277,43 @@ def repeat_order_gaps(previous_orders: DataFrame) -> DataFrame:
     )
 
 
-def reassigned_orders(events: DataFrame, facts: DataFrame) -> DataFrame:
-    """Orders whose assignment events name two or more drivers."""
-    assigned = events.where(
-        F.col("order_id").isNotNull()
-        & F.col("event_type").isin(*STEP_EVENT_TYPES["assigned"])
+def reassigned_orders(events: DataFrame) -> DataFrame:
+    """Orders whose assignment events name two or more drivers, beside the driver of their fact."""
+    assigned = (
+        F.col("event_type").isin(*STEP_EVENT_TYPES["assigned"])
         & F.col("driver_id").isNotNull()
         & F.col("event_ts").isNotNull()
     )
-    per_order = (
-        assigned.groupBy("order_id")
+    assignment = F.when(assigned, F.struct("event_ts", "driver_id"))
+    return (
+        events.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
         .agg(
-            F.count_distinct("driver_id").alias("drivers"),
-            F.min(F.struct(F.col("event_ts"), F.col("driver_id"))).getField("driver_id").alias("first_driver"),
-            F.max(F.struct(F.col("event_ts"), F.col("driver_id"))).getField("driver_id").alias("last_driver"),
+            F.size(F.collect_set(F.when(assigned, F.col("driver_id")))).cast("long").alias("drivers"),
+            F.min(assignment).getField("driver_id").alias("first_driver"),
+            F.max(assignment).getField("driver_id").alias("last_driver"),
+            F.max("driver_id").alias("fact_driver"),
         )
         .where(F.col("drivers") >= 2)
     )
-    fact_driver = facts.select("order_id", F.col("driver_id").alias("fact_driver"))
-    return per_order.join(fact_driver, "order_id", "left")
 
 
-def orders_missing_creation(events: DataFrame, facts: DataFrame) -> DataFrame:
-    """Facts without a creation time, with the order's event rows and the Moscow time of its first
-    event.
+def orders_missing_creation(events: DataFrame) -> DataFrame:
+    """Orders without a timed creation event, with their user, event rows and the Moscow time of
+    their first event.
     """
-    missing = facts.where(F.col("msk_created_dttm").isNull()).select("order_id", "puid")
-    per_order = (
+    created = F.col("event_type").isin(*STEP_EVENT_TYPES["created"])
+    return (
         events.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(_count().alias("events"), F.min("event_ts").alias("_first_ts"))
-    )
-    return missing.join(per_order, "order_id", "left").select(
-        "order_id", "puid", "events", moscow_time(F.col("_first_ts")).alias("first_seen")
+        .agg(
+            F.max("puid").alias("puid"),
+            _count().alias("events"),
+            F.min("event_ts").alias("_first_ts"),
+            F.max(F.when(created, F.col("event_ts"))).alias("_created_ts"),
+        )
+        .where(F.col("_created_ts").isNull())
+        .select("order_id", "puid", "events", moscow_time(F.col("_first_ts")).alias("first_seen"))
     )
 
 

@@ -87,10 +87,8 @@ def order_facts_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DAT
 def facts_changes_by_load(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
     """Orders the load of ``day`` added to or changed in the facts of the day before, with the
     changed columns; late events, reassignments and late cancellations show up here."""
-    d = as_date(day)
-    raw = tables.order_events(spark, folder)
-    before = orders.order_facts(staging.events_up_to(raw, d - dt.timedelta(days=1)))
-    return orders.fact_changes(before, orders.order_facts(staging.events_up_to(raw, d)))
+    events = staging.events_up_to(tables.order_events(spark, folder), day, keep=("load_date",))
+    return orders.fact_changes_by_load(events, day)
 
 
 # -- histories -------------------------------------------------------------
@@ -140,22 +138,9 @@ def history_rebuild(spark: SparkSession, folder: str, entity: Entity, day=DEFAUL
 
 
 def history_as_written(spark: SparkSession, folder: str, entity: Entity, day=DEFAULT_RUN_DATE) -> DataFrame:
-    """The legacy day-by-day merge replayed over every dump up to ``day``.
-
-    The merge depends on yesterday's result, so days are applied in order,
-    one Spark job each, cutting the lineage after every day by writing the
-    day's history to a scratch table in the shared checkpoint folder (the
-    previous day's table is removed once the next is written).
-    """
-    from ridehouse.plans.refresh import fold_days
-
+    """The legacy day-by-day merge replayed over every dump up to ``day``."""
     rows = snapshot_rows(spark, folder, entity, as_written=True)
-
-    def step(current: DataFrame, d: dt.date) -> DataFrame:
-        return history.apply_snapshot_as_written(current, rows.where(F.col("day") == F.lit(d)), entity, d)
-
-    days = dump_days(spark, folder, entity, day)
-    return fold_days(history.empty_history(spark, entity), days, step, f"{entity.name}-history")
+    return history.replay_as_written(rows.where(F.col("day") <= F.lit(as_date(day))), entity)
 
 
 def user_history_as_written(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
@@ -389,14 +374,12 @@ def reassigned_orders(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) ->
     """Orders whose assignment events name two or more drivers, with the first, last and reported
     driver.
     """
-    events = events_up_to(spark, folder, day)
-    return reports.reassigned_orders(events, orders.order_facts(events))
+    return reports.reassigned_orders(events_up_to(spark, folder, day))
 
 
 def orders_missing_creation(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
     """Orders whose creation event never arrived, with their event count and first event time."""
-    events = events_up_to(spark, folder, day)
-    return reports.orders_missing_creation(events, orders.order_facts(events))
+    return reports.orders_missing_creation(events_up_to(spark, folder, day))
 
 
 def stuck_orders(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE, hours: int = 2) -> DataFrame:

@@ -3,14 +3,14 @@
 Loads land as Parquet files (one folder per load) under a landing folder.
 Two streams pick them up:
 
-* :func:`start_order_facts_stream` folds each micro-batch into the order
-  facts.  Because every fact column is a maximum, a batch's partial facts
-  merge with the previous facts version by another maximum: no watermark or
-  state store is needed, no event is ever too late, and a replayed load
-  changes nothing.  Each batch writes a new version folder
-  ``version=<batch id>`` computed from the latest earlier version, so it never
-  overwrites what it reads, and a batch re-run after a failure rewrites its
-  own version with the same rows.
+* :func:`start_order_facts_stream` keeps order facts.  Each micro-batch writes
+  the partial facts of the orders it touched to ``version=<batch id>``.
+  Because every fact column is a maximum, readers merge the versions by
+  another maximum: no watermark or state store is needed, no event is ever
+  too late, and a replayed load changes nothing.  Now and then a batch also
+  writes all facts so far to ``base=<batch id>``, so that readers merge only
+  the versions after it.  A batch re-run after a failure rewrites its own
+  folders with the same rows.
 * :func:`start_staged_events_stream` appends flattened events to a Parquet
   sink partitioned by ``load_date``; the file sink's commit log makes the
   output exactly once across restarts.
@@ -26,7 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ridehouse.operators import orders, staging
 from ridehouse.sources import schemas, storage
 
-VERSION = "version"
+VERSION, BASE = "version", "base"
+#: Batches after which all facts so far are written once.
+COMPACT_EVERY = 60
 
 
 def _landed_events(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
@@ -36,35 +38,41 @@ def _landed_events(spark: SparkSession, landing: str, files_per_batch: int | Non
     return reader.parquet(f"{landing.rstrip('/')}/*")
 
 
-def fact_versions(spark: SparkSession, facts_root: str) -> list[int]:
-    """Committed facts versions, oldest first."""
-    return sorted(int(v) for v in storage.committed_partitions(spark, facts_root, VERSION))
+def _path(facts_root: str, kind: str, batch_id: int) -> str:
+    return f"{facts_root.rstrip('/')}/{kind}={batch_id}"
+
+
+def fact_versions(spark: SparkSession, facts_root: str, kind: str = VERSION) -> list[int]:
+    """Batches with committed partial facts (or, for ``BASE``, with all facts so far), oldest first."""
+    return sorted(int(v) for v in storage.committed_partitions(spark, facts_root, kind))
 
 
 def read_facts_version(spark: SparkSession, facts_root: str, version: int) -> DataFrame:
-    """One committed facts version."""
-    return spark.read.schema(schemas.ORDER_FACTS).parquet(f"{facts_root.rstrip('/')}/{VERSION}={version}")
+    """The partial facts of one batch."""
+    return spark.read.schema(schemas.ORDER_FACTS).parquet(_path(facts_root, VERSION, version))
+
 
+def latest_facts(spark: SparkSession, facts_root: str, before: int | None = None) -> DataFrame:
+    """All facts so far (empty before the first batch): the newest base merged with later versions.
 
-def latest_facts(spark: SparkSession, facts_root: str) -> DataFrame:
-    """The newest facts version (empty facts before the first batch)."""
-    versions = fact_versions(spark, facts_root)
-    if not versions:
+    With ``before``, bases of that batch and later ones are passed over.
+    """
+    bases = [b for b in fact_versions(spark, facts_root, BASE) if before is None or b < before][-1:]
+    later = [v for v in fact_versions(spark, facts_root) if not bases or v > bases[0]]
+    paths = [_path(facts_root, BASE, b) for b in bases] + [_path(facts_root, VERSION, v) for v in later]
+    if not paths:
         return spark.createDataFrame([], schemas.ORDER_FACTS)
-    return read_facts_version(spark, facts_root, versions[-1])
+    facts = spark.read.schema(schemas.ORDER_FACTS).parquet(*paths)
+    return orders.merge_facts(facts) if len(paths) > 1 else facts
 
 
-def fold_batch(batch: DataFrame, batch_id: int, facts_root: str) -> None:
-    """Merge one micro-batch of raw events into the facts as version ``batch_id``."""
-    spark = batch.sparkSession
+def fold_batch(batch: DataFrame, batch_id: int, facts_root: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Write the partial facts of one micro-batch of raw events, and all facts when it is time."""
     partial = orders.order_facts(staging.flatten_events(batch))
-    earlier = [v for v in fact_versions(spark, facts_root) if v < batch_id]
-    merged = (
-        orders.merge_facts(read_facts_version(spark, facts_root, earlier[-1]), partial)
-        if earlier
-        else orders.merge_facts(partial)
-    )
-    merged.write.mode("overwrite").parquet(f"{facts_root.rstrip('/')}/{VERSION}={batch_id}")
+    partial.write.mode("overwrite").parquet(_path(facts_root, VERSION, batch_id))
+    if (batch_id + 1) % compact_every == 0:
+        facts = latest_facts(batch.sparkSession, facts_root, before=batch_id)
+        facts.write.mode("overwrite").parquet(_path(facts_root, BASE, batch_id))
 
 
 def start_order_facts_stream(
@@ -74,16 +82,17 @@ def start_order_facts_stream(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start folding landed loads into versioned order facts.
+    """Start folding landed loads into order facts; read them with :func:`latest_facts`.
 
-    Every micro-batch rewrites the facts, so by default a batch takes every
-    newly landed file (``files_per_batch`` caps it when batches must stay
-    small).
+    A batch takes every newly landed file unless ``files_per_batch`` keeps it
+    small.  Folders that a later base covers are kept; nothing reads them, so
+    they can be removed by age.
     """
     events = _landed_events(spark, landing, files_per_batch)
     writer = (
-        events.writeStream.foreachBatch(lambda df, batch_id: fold_batch(df, batch_id, facts_root))
+        events.writeStream.foreachBatch(lambda df, batch_id: fold_batch(df, batch_id, facts_root, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -87,6 +87,7 @@ def test_as_written_merge_keeps_its_defects(spark, golden_users):
     for day in (DAY18, DAY19, DAY20):
         current = history.apply_snapshot_as_written(current, rows.where(F.col("day") == day), USERS, day)
     assert_same_rows(current, AS_WRITTEN)
+    assert_same_rows(history.replay_as_written(rows, USERS), AS_WRITTEN)
 
 
 def test_repeated_keys_in_one_dump(spark):
