@@ -81,6 +81,14 @@ def test_history_as_written_equals_replay(spark, sf0001, replayed, entity):
     assert rows_of(job(spark, sf0001).collect()) == rows_of(replayed[entity])
 
 
+@pytest.mark.parametrize("entity", ["user", "driver", "device"])
+def test_history_as_written_equals_replay_of_odd_rows(spark, data_dir, entity):
+    folder = f"{data_dir}/odd"
+    expected = replay_as_written(duckdb_over(folder).execute(DUMPS[entity]).fetchall())
+    job = getattr(jobs, f"{entity}_history_as_written")
+    assert rows_of(job(spark, folder).collect()) == rows_of(expected)
+
+
 def test_integrity_report_counts_pairs(spark, sf0001, replayed):
     per_key = defaultdict(list)
     for vf, vt, key, *_ in replayed["user"]:
