@@ -12,7 +12,11 @@ consecutive words, A-Z lower-cased; a shorter text counts as one n-gram.
    below ``TOLERANCE`` the pair is dropped.  The similarity asked for here is
    lower than the threshold, as two texts at distance d from each other lie at
    most d further from any leader.
-4. Connected candidates form a pool, and all pairs inside a pool are verified
+4. Members that are not near their leader may still be near each other.  They meet
+   again, under new leaders, in finer buckets: first of every two bands, then of
+   one more band each time.  So unlike texts part and near copies stay together,
+   until nobody is left over.
+5. Connected candidates form a pool, and all pairs inside a pool are verified
    exactly, with large pools dealt out in blocks.  Links are counted where they
    are found and never written out pair by pair.
 
@@ -28,7 +32,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridehouse.llm import words as W
@@ -44,6 +48,9 @@ TOLERANCE = 1e-4
 BLOCK = 512
 
 SKETCHES = "doc_id long, class_key binary, values binary"
+#: A member's place: its bucket, and the bands that this is made of, as digits to the base of 32.
+PLACES = "array<struct<doc_id:long,way:long,bucket:long>>"
+COMPARED = f"a long, b long, places {PLACES}, near boolean, close boolean"
 _multipliers = np.random.default_rng(7).integers(1, 1 << 32, VALUES, dtype=np.uint32) | np.uint32(1)
 
 
@@ -112,7 +119,8 @@ def least_matches(compared: int, similarity: float, tolerance: float = TOLERANCE
     return n
 
 
-def _prune(similarity: float):
+def _compare(similarity: float, threshold: float):
+    """Mark pairs that may reach ``similarity`` as near, and those that seem to reach ``threshold`` as close."""
     needed = [least_matches(k, similarity) for k in range(STEP, VALUES + 1, STEP)]
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,11 +133,103 @@ def _prune(similarity: float):
                 part = slice(k * STEP, (k + 1) * STEP)
                 matches[live] += (left[live, part] == right[live, part]).sum(axis=1)
                 live = live[matches[live] >= least]
-            yield batch.select(["a", "b"]).take(pa.array(live))
+            near = np.zeros(len(left), bool)
+            near[live] = True
+            close = near & (matches >= threshold * VALUES)
+            yield batch.select(["a", "b", "places"]).append_column("near", pa.array(near)).append_column(
+                "close", pa.array(close)
+            )
 
     return rows
 
 
+def _meet(members: DataFrame, values: DataFrame, threshold: float) -> DataFrame:
+    """Compare ``members`` (``doc_id``, ``way``, ``bucket``) with the leader of their bucket.
+
+    Returns the pairs ``a``, ``b`` with ``near``, and in ``places`` the members that
+    are not close to their leader.
+    """
+    spark = members.sparkSession
+    members = members.withColumn("turn", F.xxhash64("way", "doc_id"))
+    leaders = (
+        members.groupBy("bucket")
+        .agg(F.min("turn").alias("turn"), F.count("*").alias("n"))
+        .where("n > 1")
+        .join(members.select("bucket", "turn", F.col("doc_id").alias("leader")), ["bucket", "turn"])
+        .select("bucket", "leader")
+    )
+    pairs = (
+        members.join(leaders, "bucket").where("doc_id <> leader")
+        .groupBy(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
+        .agg(F.collect_set(F.struct("doc_id", "way", "bucket")).alias("places"))
+    )
+    for side in "ab":
+        pairs = pairs.join(values.select(F.col("doc_id").alias(side), F.col("values").alias(f"values_{side}")), side)
+    found = pairs.select("a", "b", "places", "values_a", "values_b").mapInArrow(
+        _compare(2 * threshold - 1, threshold), COMPARED
+    )
+    found = found.select("a", "b", "near", F.when(~F.col("close"), F.col("places")).alias("places"))
+    path = scratch_root(spark, "compared")
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def _band(values: str, k: Column) -> Column:
+    """The MinHash values of band ``k``."""
+    return F.substring(values, k * 2 * BAND + 1, F.lit(2 * BAND))
+
+
+def _left_over(found: DataFrame) -> DataFrame:
+    """Places whose members have not all been connected by way of their leader."""
+    far = found.where("not near").select(F.inline("places")).select("bucket").distinct()
+    return found.select(F.inline("places")).join(far, "bucket", "left_semi").select("doc_id", "way", "bucket")
+
+
+def _two_bands(left: DataFrame) -> DataFrame:
+    """Places of two bands each, from those of one band that a text is left over in."""
+
+    def joined(x: Column, y: Column) -> Column:
+        way = F.shiftleft(x["way"], 5) + y["way"]
+        return F.struct(way.alias("way"), F.xxhash64(x["bucket"], y["bucket"]).alias("bucket"))
+
+    held = left.groupBy("doc_id").agg(F.collect_set(F.struct("way", "bucket")).alias("held"))
+    both = F.transform(
+        "held", lambda x: F.transform(F.filter("held", lambda y: y["way"] > x["way"]), lambda y: joined(x, y))
+    )
+    return held.select("doc_id", F.inline(F.flatten(both)))
+
+
+def _next_band(left: DataFrame, values: DataFrame) -> DataFrame:
+    """The same places, each made finer by the band after its last one."""
+    band = (F.col("way") + 1) % (VALUES // BAND)
+    return left.join(values, "doc_id").select(
+        "doc_id",
+        (F.shiftleft("way", 5).bitwiseAND((1 << 60) - 1) + band).alias("way"),
+        F.xxhash64("bucket", _band("values", band.cast("int"))).alias("bucket"),
+    )
+
+
+def candidate_pairs(values: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all texts of ``values`` (``doc_id``, ``values``) similar enough."""
+    bands = F.transform(
+        F.sequence(F.lit(0), F.lit(VALUES // BAND - 1)),
+        lambda k: F.struct(k.cast("long").alias("way"), _band("values", k).alias("part")),
+    )
+    members = values.select("doc_id", F.inline(bands)).select(
+        "doc_id", "way", F.xxhash64("way", "part").alias("bucket")
+    )
+    found = _meet(members, values, threshold)
+    near = found.where("near").select("a", "b")
+    left = _left_over(found)
+    members = _two_bands(left)
+    while not left.isEmpty():
+        found = _meet(members, values, threshold)
+        near = near.union(found.where("near").select("a", "b"))
+        left = _left_over(found)
+        members = _next_band(left, values)
+    return near
+
+
 def _shingle_rows(n: int):
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.small_batches(batches):
@@ -205,30 +305,7 @@ def similar_texts(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFr
     values = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").select(
         "doc_id", "values"
     )
-    bands = F.transform(
-        F.sequence(F.lit(0), F.lit(VALUES // BAND - 1)),
-        lambda k: F.struct(k.alias("band"), F.substring("values", k * 2 * BAND + 1, F.lit(2 * BAND)).alias("part")),
-    )
-    members = values.select("doc_id", F.inline(bands)).select(
-        "doc_id", F.xxhash64("band", "part").alias("bucket"), F.xxhash64("band", "doc_id").alias("turn")
-    )
-    leaders = (
-        members.groupBy("bucket")
-        .agg(F.min("turn").alias("turn"), F.count("*").alias("n"))
-        .where("n > 1")
-        .join(members, ["bucket", "turn"])
-        .select("bucket", F.col("doc_id").alias("b"))
-    )
-    pairs = (
-        members.select(F.col("doc_id").alias("a"), "bucket").join(leaders, "bucket").where("a <> b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    for side in "ab":
-        pairs = pairs.join(values.select(F.col("doc_id").alias(side), F.col("values").alias(f"values_{side}")), side)
-    looser = 2 * threshold - 1
-    candidates = pairs.select("a", "b", "values_a", "values_b").mapInArrow(_prune(looser), "a long, b long")
-    pools = connected_groups(candidates)
+    pools = connected_groups(candidate_pairs(values, threshold))
 
     sizes = pools.groupBy("group_id").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = pools.join(sizes, "group_id").select(

@@ -79,6 +79,26 @@ def test_similar_texts(spark, rows, monkeypatch):
     assert links
 
 
+def test_near_copies_meet_in_crowded_buckets(spark):
+    """Each pair shares 13 bands, and every one of them with 40 texts that are unlike both."""
+    rng = np.random.default_rng(8)
+    rows, pairs = [], set()
+    for _ in range(10):
+        one = rng.integers(0, 1 << 16, similar.VALUES, dtype=np.uint16)
+        other = one.copy()
+        other[13 * similar.BAND :: similar.BAND] += 1
+        pairs.add((len(rows), len(rows) + 1))
+        rows += [one, other]
+        for band in range(13):
+            part = slice(band * similar.BAND, (band + 1) * similar.BAND)
+            for _ in range(40):
+                unlike = rng.integers(0, 1 << 16, similar.VALUES, dtype=np.uint16)
+                unlike[part] = one[part]
+                rows.append(unlike)
+    values = spark.createDataFrame([(k, bytearray(v.tobytes())) for k, v in enumerate(rows)], "doc_id long, values binary")
+    assert {(r.a, r.b) for r in similar.candidate_pairs(values, 0.8).collect()} == pairs
+
+
 def test_fewest_matches_follow_the_posterior():
     assert similar.least_matches(128, 0.6) < 128 * 0.6
     assert similar.least_matches(16, 0.6) <= similar.least_matches(32, 0.6)
