@@ -66,14 +66,20 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, BUCKETS), np.int64)
+    counts = np.zeros(BUCKETS, np.int64)
     for batch in W.small_batches(batches):
-        found, first = ngrams(batch.column("text"))
-        good = np.repeat(batch.column("good").to_numpy(zero_copy_only=False), np.diff(first))
-        counts[0] += np.bincount(found[good], minlength=BUCKETS)
-        counts[1] += np.bincount(found, minlength=BUCKETS)
-    some = np.flatnonzero(counts[1])
-    yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, counts[:, some])], names=["bucket", "target", "raw"])
+        counts += np.bincount(ngrams(batch.column("text"))[0], minlength=BUCKETS)
+    some = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["bucket", "n"])
+
+
+def _count(texts: DataFrame) -> np.ndarray:
+    """How often each bucket occurs in ``texts`` (``text``)."""
+    counts = np.zeros(BUCKETS)
+    rows = texts.select("text").mapInArrow(_counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
+    for bucket, n in rows.collect():  # one row per bucket at most
+        counts[bucket] = n
+    return counts
 
 
 def _weights(ratio: np.ndarray):
@@ -103,8 +109,8 @@ def best_border(good: np.ndarray, bad: np.ndarray) -> float:
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Fit the models on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    At most ``sample`` labelled ids are used, chosen by a hash; half of them only
-    to find the border.  Without good or without bad ones every text is good.
+    The raw model counts all of ``docs``.  At most ``sample`` labelled ids are used,
+    chosen by a hash: half of them for the target model, half to find the border.  Without good or without bad ones every text is good.
     """
     chosen = (
         labels.where("doc_id is not null and quality is not null")
@@ -114,20 +120,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMode
     )
     marked = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
     half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
-    counts = (
-        marked.where(half == 0)
-        .select("text", "good")
-        .mapInArrow(_counts, "bucket long, target long, raw long")
-        .groupBy("bucket")
-        .agg(F.sum("target"), F.sum("raw"))
-        .collect()  # one row per bucket at most
-    )
-    found = np.zeros((2, BUCKETS))
-    for bucket, *both in counts:
-        found[:, bucket] = both
-    found += 0.1
-    target, raw = np.log(found / found.sum(axis=1, keepdims=True))
-    ratio = target - raw
+    target, raw = _count(marked.where((half == 0) & F.col("good"))), _count(docs)
+    expected = raw * (target.sum() / max(1, raw.sum()))
+    ratio = np.log((target + 1) / (expected + 1))  # near zero for what is too rare to tell
     tested = (
         marked.where(half == 1)
         .select("text", "good")
