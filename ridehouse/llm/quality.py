@@ -7,10 +7,11 @@ Texts are then sampled without replacement in proportion to their weights: each
 logarithm gets a random number from the Gumbel distribution, and the k largest
 sums stay.
 
-An n-gram here is two neighbouring words, each seen by its shape (kinds of its
-first, second and last byte, and its length) and by whether its pair of words
-came before in the text.  So the models know junk by its look and its repetition
-in any language.  Logarithms are brought to the length of ``LENGTH`` n-grams, as
+Each word gives three n-grams: itself, itself with the word before (A-Z
+lower-cased), and the looks of both.  A look is a word's shape (kinds of its
+first, second and last byte, and its length) and whether its pair of words came
+before in the text.  So the models know bad texts by what they say, and junk of any
+language by its look and its repetition.  Logarithms are brought to the length of ``LENGTH`` n-grams, as
 long texts would win or lose by their length alone.
 
 By default k is the number of texts whose weight is beyond the border that
@@ -31,6 +32,8 @@ from ridehouse.llm import words as W
 from ridehouse.plans.refresh import scratch_root
 
 BUCKETS = 1 << 16
+#: N-grams of each word.
+KINDS = 3
 LENGTH = 100
 #: Labelled texts that the models are fitted on and tested with, at most.
 SAMPLE = 20_000
@@ -62,7 +65,14 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     look = W.mix(look << np.uint64(1) | (first[which] < np.arange(len(which))))
     previous = np.roll(look, 1)
     previous[words.first[:-1][np.diff(words.first) > 0]] = 0
-    return (W.mix(look + previous * np.uint64(W.BASES[0])) % np.uint64(BUCKETS)).astype(np.int64), words.first
+    looks = W.mix(look + previous * np.uint64(W.BASES[0]))
+    small = W.span_hashes(W.LOWER[words.data], words.starts, words.ends)
+    previous = np.roll(small, 1)
+    previous[words.first[:-1][np.diff(words.first) > 0]] = 0
+    both = W.mix(small + W.mix(previous) * np.uint64(W.BASES[1]))
+    half = np.uint64(BUCKETS // 2)  # looks have the lower half to themselves
+    found = np.stack([looks % half, half + small % half, half + both % half], axis=1)
+    return found.reshape(-1).astype(np.int64), words.first * KINDS
 
 
 def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
