@@ -6,7 +6,9 @@ hexadecimal digits.  Beside them, long strings with letters and digits are
 measured with a sliding window: if the characters of some window have an entropy
 typical of random ones of their class, the string counts as a secret.  As the
 window moves, only the counts of the character that enters and of the one that
-leaves change, so the entropy is updated, not computed anew.  Strings that match
+leaves change, so the entropy is updated, not computed anew.  Words and numbers
+between separators, as in web addresses and identifiers, are taken out before, for
+many different words together look random too.  Strings that match
 an allow-list (such as example keys, UUIDs or placeholders) are passed over.
 
 Positions count code points; ends are exclusive.  Null texts count as empty.
@@ -30,6 +32,8 @@ FORMS = {
 #: Strings whose entropy is measured.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+#: Parts between separators that are words, joined words or numbers, with a number behind them or not.
+ORDINARY = r"(?<![A-Za-z0-9])(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,})+[0-9]*|[0-9]+)(?![A-Za-z0-9])"
 #: Least entropy in bits a character of a suspicious window, by the class of the string.
 HEX_BITS, MIXED_BITS = 3.0, 3.7
 #: Strings that are no secrets, however random they look.
@@ -95,9 +99,12 @@ def _random(found: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | found.rlike(pattern)
-    bits = F.when(found.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    mixed = found.rlike("[0-9]") & found.rlike("[A-Za-z]")
-    return F.when(mixed & ~allowed, window_entropy(found) >= bits).otherwise(F.lit(False))
+    rest = F.regexp_replace(F.regexp_replace(found, ORDINARY, ""), "^[+/_=-]+|[+/_=-]+$", "")
+    # a string that is random but for a short part stays whole, so that its window is full
+    rest = F.when(F.length(rest) * 2 > F.length(found), found).otherwise(rest)
+    bits = F.when(rest.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
+    mixed = rest.rlike("[0-9]") & rest.rlike("[A-Za-z]")
+    return F.when(mixed & ~allowed, window_entropy(rest) >= bits).otherwise(F.lit(False))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
