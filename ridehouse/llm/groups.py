@@ -11,14 +11,14 @@ from ridehouse.plans.refresh import scratch_root
 FILTER_BITS = 1 << 27
 
 
-def with_listed_ids(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``doc_id`` is not in ``listed``.
+def with_listed_ids(rows: DataFrame, listed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``listed``.
 
-    Meant to go before a join on ``doc_id``, so that fewer long texts are shuffled.
+    Meant to go before a join on that column, so that fewer long texts are shuffled.
     The ids are hashed into a bitmap of fixed size, whatever their number; no
     listed row is lost, and a few others stay when their hashes meet.
     """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
     bitmaps = listed.groupBy(F.bitmap_bucket_number(bit).alias("_part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits")
     )

@@ -6,13 +6,16 @@ come from the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridehouse.llm import (
+    contamination,
     copies,
+    divergence,
     language_model,
     neighbours,
     packing,
@@ -22,6 +25,7 @@ from ridehouse.llm import (
     secrets,
     similar,
     token_files,
+    vector_codes,
 )
 from ridehouse.plans.refresh import scratch_root
 
@@ -119,3 +123,36 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_root(spark, "token-files")
     token_files.write_token_files(_table(spark, folder, "documents"), path, _tokenizer("byte_bpe_50k.json"))
     return token_files.token_checksums(token_files.read_token_files(spark, path))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ, and the ten terms most typical of each."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in benchmark items too, with a digest of those items."""
+    found = contamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    covered = F.aggregate("passages", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        covered.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("passages") > 0).alias("contaminated"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte codes of all embeddings with their errors, and a digest of the codebooks."""
+    rows = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    found = vector_codes.compress(rows)
+    digest = hashlib.sha256(",".join(map(str, found.entries.reshape(-1).tolist())).encode()).hexdigest()
+    return vector_codes.with_label_errors(found.rows).select(
+        F.col("id").alias("vec_id"),
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )

@@ -66,9 +66,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat, offsets.astype(np.int64) - begin
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Word bounds in the texts that begin at ``offsets``."""
-    gap = SPACE[data]
+def split_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> Words:
+    """Word bounds in the texts that begin at ``offsets``; ``between`` marks the bytes that belong to no word."""
+    gap = between[data]
     inside = offsets[:-1][offsets[:-1] < offsets[1:]]
     opens, closes = ~gap, ~gap
     opens[1:] &= gap[:-1]
