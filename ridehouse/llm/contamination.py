@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 from ridehouse.llm.groups import with_listed_ids
 from ridehouse.plans.refresh import scratch_root
 
-SPAN, GRAM = 10, 5
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SPAN, GRAM = 10, 4
+#: A fingerprint is the upper part of a hash; the lower ``PLACE`` bits hold its position in the text.
+PLACE = 30
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 #: Rows of the items' side, of some hundred bytes each, that every executor can hold.
 BROADCAST_ROWS = 500_000
 
@@ -56,42 +58,38 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(small, F.lit(WORD), F.lit(0))
 
 
-def _gram_hashes(found: Column, n: int) -> Column:
-    """Hashes of all ``n`` consecutive words."""
-    return _with(
-        F.transform(found, lambda w: F.xxhash64(w)),
-        lambda h: F.transform(_upto(F.size(h) - n), lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(n)))),
-    )
+def _shifted(values: Column, by: int, pick: Callable[[Column, Column], Column]) -> Column:
+    """``pick`` of each value and the one ``by`` places behind it, or null at the end."""
+    return _with(values, lambda x: F.zip_with(x, F.slice(x, by + 1, F.greatest(F.size(x) - by, F.lit(0))), lambda a, b: pick(a, b)))
 
 
-def _least(hashes: Column, width: int) -> Column:
-    """The least of every ``width`` consecutive hashes."""
-    return F.transform(_upto(F.size(hashes) - width), lambda i: F.least(*(F.get(hashes, i + k) for k in range(width))))
+def _placed(hashes: Column) -> Column:
+    """Hashes with their positions in the lowest bits."""
+    return F.transform(hashes, lambda x, i: F.shiftleft(F.shiftright(x, PLACE), PLACE) + i)
 
 
 def fingerprints(found: Column) -> Column:
-    """Position ``at`` and ``hash`` of each gram that is the least of some window."""
-    width = SPAN - GRAM + 1
+    """The least hash of each window of ``SPAN`` words, with its position.
 
-    def kept(hashes: Column, least: Column) -> Column:
-        def is_least(i: Column) -> Column:
-            around = F.slice(least, F.greatest(i - width + 2, F.lit(1)), F.least(i + 1, F.lit(width)))
-            return F.array_contains(around, F.get(hashes, i))
+    Two steps hash four words, and three steps find the least of seven hashes.  The last
+    windows reach beyond the end and may add a few fingerprints.
+    """
+    grams = _shifted(_shifted(found, 1, F.xxhash64), 2, F.xxhash64)
+    least = _shifted(_shifted(_shifted(_placed(grams), 1, F.least), 2, F.least), 3, F.least)
+    return F.when(F.size(found) >= SPAN, F.array_distinct(least))
 
-        places = F.filter(_upto(F.size(hashes) - 1), is_least)
-        return F.transform(places, lambda i: F.struct(i.alias("at"), F.get(hashes, i).alias("hash")))
 
-    return F.when(
-        F.size(found) >= SPAN, _with(_gram_hashes(found, GRAM), lambda h: _with(_least(h, width), lambda m: kept(h, m)))
-    )
+def _word_prints(found: Column) -> Column:
+    """Hash and position of every single word, for items shorter than a span."""
+    return _placed(F.transform(found, lambda w: F.xxhash64(w)))
 
 
-def _word_prints(found: Column) -> Column:
-    """Position and hash of every single word, for items shorter than a span."""
-    return _with(
-        _gram_hashes(found, 1),
-        lambda h: F.transform(_upto(F.size(h) - 1), lambda i: F.struct(i.alias("at"), F.get(h, i).alias("hash"))),
-    )
+def _item_print(span: Column, length: Column) -> Column:
+    """The fingerprint by which a span of an item is found."""
+    found = F.split(span, " ")
+    grams = _placed(_shifted(_shifted(found, 1, F.xxhash64), 2, F.xxhash64))
+    least = F.when(length == SPAN, F.array_min(F.slice(grams, 1, SPAN - GRAM + 1))).otherwise(F.array_min(_word_prints(found)))
+    return F.shiftright(least, PLACE)
 
 
 def _few(rows: DataFrame) -> DataFrame:
@@ -118,25 +116,20 @@ def _spans_of_items(items: DataFrame) -> DataFrame:
     )
 
 
-def _marked(docs: DataFrame) -> DataFrame:
-    """Add ``mark``, by which rows with the same id and text are known again."""
-    return docs.withColumn("mark", F.xxhash64("doc_id", "text"))
-
-
-def _hits(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def _hits(read: DataFrame, docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Where documents share a fingerprint with a span: ``hits``, numbers made of position and length."""
-    found = F.split("span", " ")
-    prints = F.when(
-        F.col("length") == SPAN, F.array_min(_gram_hashes(found, GRAM))
-    ).otherwise(F.array_min(_gram_hashes(found, 1)))
-    prints = _stored(spans.select("length", prints.alias("hash")).distinct(), "item-prints")
+    prints = _stored(spans.select("length", _item_print(F.col("span"), F.col("length")).alias("hash")).distinct(), "item-prints")
     long, short = prints.where(F.col("length") == SPAN), prints.where(F.col("length") < SPAN)
-    places = docs.select("mark", F.inline(fingerprints(words(F.col("text"))))).join(_few(long), "hash")
+
+    def meet(places: DataFrame, wanted: DataFrame) -> DataFrame:
+        return places.withColumn("hash", F.shiftright("place", PLACE)).join(_few(wanted), "hash")
+
+    places = meet(read.select("mark", F.explode("prints").alias("place")), long)
     if not short.isEmpty():
-        every = docs.select("mark", F.inline(_word_prints(words(F.col("text")))))
-        places = places.unionByName(every.join(_few(short), "hash"))
-    place = F.col("at").cast("long") * (SPAN + 1) + F.col("length")
-    return places.groupBy("mark").agg(F.collect_set(place).alias("hits"))
+        every = docs.select("mark", F.explode(_word_prints(words(F.col("text")))).alias("place"))
+        places = places.unionByName(meet(every, short))
+    at = F.col("place").bitwiseAND((1 << PLACE) - 1)
+    return places.groupBy("mark").agg(F.collect_set(at * (SPAN + 1) + F.col("length")).alias("hits"))
 
 
 def _candidates(found: Column, hits: Column) -> Column:
@@ -183,12 +176,17 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``passages`` (first word and the word after the last
     one of each stretch that items cover) and ``items`` (sorted ids, as text).
     """
-    docs = _marked(docs.select("doc_id", F.col("text").cast("string").alias("text")))
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = docs.withColumn("mark", F.xxhash64("doc_id", "text"))  # knows rows with the same id and text again
     spans = _stored(_spans_of_items(items), "item-spans")
     groups = _stored(spans.select("items").distinct().select(F.xxhash64("items").alias("group"), "items"), "item-groups")
     spans = spans.select("span", "length", F.xxhash64("items").alias("group"))
 
-    hits = _stored(_hits(docs, spans), "hits")
+    found = F.transform(
+        F.array(words(F.col("text"))), lambda w: F.struct(F.size(w).alias("n_words"), fingerprints(w).alias("prints"))
+    )
+    read = _stored(docs.select("doc_id", "mark", F.inline(found)), "prints")
+    hits = _stored(_hits(read, docs, spans), "hits")
     near = F.transform(F.array(words(F.col("text"))), lambda w: _candidates(w, F.col("hits")))[0]
     found = (
         with_listed_ids(docs, hits, "mark")
@@ -212,7 +210,7 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
     )
     return (
-        docs.select("doc_id", "mark", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).alias("n_words"))
+        read.select("doc_id", "mark", "n_words")
         .join(found.join(together, "groups").drop("groups"), "mark", "left")
         .select(
             "doc_id",

@@ -6,7 +6,8 @@ documents.  Each source, and each language as a whole, gives each of them a shar
 parts of 10**9, with two added to every count.  Two shares p and q differ by
 ``(p - q)**2 / (p + q)``, rounded down, so that all sums are exact.
 
-1. Terms are counted per batch of texts, then per language, source and term.
+1. Terms are counted per batch of texts, then per language, source and term; a term arrives from
+   each task at most once per source.
 2. The sources of a language are compared over all its terms, dealt out in shards.
 3. The terms that stand out in a source come from a *skyband*.  A term is dominated by
    another one that is as frequent in the source, as rare in the language, and
@@ -22,7 +23,7 @@ memory, as its result has; some thousands of sources are fine.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,8 @@ BETWEEN = np.ones(256, bool)
 BETWEEN[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 #: Bytes of text counted at a time.
-BATCH = 1 << 23
-#: Terms of one shard when sources are compared, and cells of the tables made there.
+BATCH = 1 << 24
+#: Rows of one shard when sources are compared, and cells of the tables made there.
 SHARD, CELLS = 100_000, 1 << 20
 #: Rows that a partition gathers before it reduces them to their skyband.
 GATHERED = 1 << 18
@@ -48,7 +49,32 @@ COUNTED = "lang string, source string, term string, docs long, n long"
 BAND = "lang string, source string, term string, n long, total long"
 
 
+def _summed(counted: pa.Table) -> pa.Table:
+    """Counts of equal language, source and term made one."""
+    sums = counted.group_by(["lang", "source", "term"], use_threads=False).aggregate([("docs", "sum"), ("n", "sum")])
+    return sums.rename_columns({"docs_sum": "docs", "n_sum": "n"})
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], reduce: Callable[[pa.Table], pa.Table]) -> pa.Table | None:
+    """All rows, reduced whenever many new ones have come."""
+    held, size, limit = [], 0, GATHERED
+    for batch in batches:
+        held.append(pa.Table.from_batches([batch]))
+        size += batch.num_rows
+        if size > limit:
+            held = [reduce(pa.concat_tables(held))]
+            size = held[0].num_rows
+            limit = 2 * size + GATHERED
+    return reduce(pa.concat_tables(held)) if held else None
+
+
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = _gathered(_counts(batches), _summed)
+    if table:
+        yield from table.select(["lang", "source", "term", "docs", "n"]).to_batches()
+
+
+def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each term, and texts that hold it, per language and source."""
     for batch in W.small_batches(batches, size=BATCH):
         data, offsets = W.text_bytes(batch.column("text"))
@@ -75,6 +101,21 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _keep_terms(least_docs: int):
+    """Add up the counts of whole terms, and keep those in enough documents, with their ``total``."""
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _gathered(batches, _summed)
+        if table is None:
+            return
+        terms = table.group_by(["lang", "term"], use_threads=False).aggregate([("docs", "sum"), ("n", "sum")])
+        terms = terms.filter(pc.greater_equal(terms.column("docs_sum"), least_docs)).rename_columns({"n_sum": "total"})
+        kept = table.join(terms, ["lang", "term"], join_type="inner", use_threads=False)
+        yield from kept.select(["lang", "source", "term", "n", "total"]).to_batches()
+
+    return rows
+
+
 def skyband(n: np.ndarray, total: np.ndarray, place: np.ndarray, k: int) -> np.ndarray:
     """Positions of those that fewer than ``k`` others dominate by greater ``n``, smaller ``total`` and ``place``.
 
@@ -111,16 +152,9 @@ def _bands(k: int):
         return rows.take(pa.array(np.concatenate(kept))) if kept else rows
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, limit = [], 0, GATHERED
-        for batch in batches:
-            held.append(pa.Table.from_batches([batch]))
-            size += batch.num_rows
-            if size > limit:
-                held = [reduced(pa.concat_tables(held))]
-                size = held[0].num_rows
-                limit = size + GATHERED
-        if held:
-            yield from reduced(pa.concat_tables(held)).to_batches()
+        table = _gathered(batches, reduced)
+        if table:
+            yield from table.to_batches()
 
     return rows
 
@@ -179,19 +213,13 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, ranks: int = 10) ->
     path = scratch_root(spark, "terms")
     (
         docs.mapInArrow(_count_terms, COUNTED)
-        .groupBy("lang", "term", "source")
-        .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
-        .groupBy("lang", "term")
-        .agg(F.sum("docs").alias("docs"), F.sum("n").alias("total"), F.collect_list(F.struct("source", "n")).alias("uses"))
-        .where(F.col("docs") >= least_docs)
-        .select("lang", "term", "total", "uses")
+        .repartition("lang", "term")
+        .mapInArrow(_keep_terms(least_docs), BAND)
         .write.parquet(path)
     )
-    kept = spark.read.schema(
-        "lang string, term string, total long, uses array<struct<source:string,n:long>>"
-    ).parquet(path)
-    uses = kept.select("lang", "term", "total", F.inline("uses"))
+    uses = spark.read.schema(BAND).parquet(path)
 
+    kept = uses.select("lang", "term", "total").distinct()
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("lang_total"))
     totals = uses.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = (
@@ -201,7 +229,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, ranks: int = 10) ->
         .na.fill(0)
     )
 
-    shards = kept.count() // SHARD + 1
+    shards = uses.count() // SHARD + 1
     pairs = (
         uses.withColumn("shard", F.pmod(F.xxhash64("term"), F.lit(shards)))
         .groupBy("lang", "shard")
@@ -219,7 +247,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, ranks: int = 10) ->
     )
     pairs = pairs.select("lang", F.lit("pair").alias("part"), "value", F.inline(both))
 
-    bands = uses.select("lang", "source", "term", "n", "total").mapInArrow(_bands(ranks), BAND)
+    bands = uses.mapInArrow(_bands(ranks), BAND)
     bands = bands.repartition("lang", "source").mapInArrow(_bands(ranks), BAND)
     p = _share(F.col("n"), F.col("source_total"), F.col("terms"), _divide)
     q = _share(F.col("total"), F.col("lang_total"), F.col("terms"), _divide)
