@@ -12,10 +12,12 @@ consecutive words, A-Z lower-cased; a shorter text counts as one n-gram.
    below ``TOLERANCE`` the pair is dropped.  The similarity asked for here is
    lower than the threshold, as two texts at distance d from each other lie at
    most d further from any leader.
-4. Members that are not near their leader may still be near each other.  They meet
-   again, under new leaders, in finer buckets: first of every two bands, then of
-   one more band each time.  So unlike texts part and near copies stay together,
-   until nobody is left over.
+4. Members that are not near their leader may still be near each other, and all buckets that two of
+   them share may be crowded by texts unlike both, such as those that quote the same licence.
+   These texts meet again by their rarest n-grams: of two similar texts, each has one of the other's
+   n-grams among the ``1 - threshold`` of its own that come first in any fixed order, and a
+   passage that many texts hold comes last.  A bucket of one n-gram gets a new leader in each round, then two,
+   four and so on, until every two of its members have met or gone with a leader close to them.
 5. Connected candidates form a pool, and all pairs inside a pool are verified
    exactly, with large pools dealt out in blocks.  Links are counted where they
    are found and never written out pair by pair.
@@ -32,7 +34,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridehouse.llm import words as W
@@ -48,9 +50,11 @@ TOLERANCE = 1e-4
 BLOCK = 512
 
 SKETCHES = "doc_id long, class_key binary, values binary"
-#: A member's place: its bucket, and the bands that this is made of, as digits to the base of 32.
-PLACES = "array<struct<doc_id:long,way:long,bucket:long>>"
+#: A member's place in a bucket, and whether it led there.
+PLACES = "array<struct<doc_id:long,bucket:long,led:boolean>>"
 COMPARED = f"a long, b long, places {PLACES}, near boolean, close boolean"
+#: Counters of n-grams by hash, for their order only.
+COUNTER_BITS = 18
 _multipliers = np.random.default_rng(7).integers(1, 1 << 32, VALUES, dtype=np.uint32) | np.uint32(1)
 
 
@@ -143,90 +147,107 @@ def _compare(similarity: float, threshold: float):
     return rows
 
 
-def _meet(members: DataFrame, values: DataFrame, threshold: float) -> DataFrame:
-    """Compare ``members`` (``doc_id``, ``way``, ``bucket``) with the leader of their bucket.
+def _meet(members: DataFrame, values: DataFrame, threshold: float, leaders: int = 1) -> DataFrame:
+    """Compare ``members`` (``doc_id``, ``bucket``) with up to ``leaders`` of their bucket.
 
-    Returns the pairs ``a``, ``b`` with ``near``, and in ``places`` the members that
-    are not close to their leader.
+    Returns the pairs ``a``, ``b`` with ``near`` and ``close``, and in ``places`` where they met.
     """
     spark = members.sparkSession
-    members = members.withColumn("turn", F.xxhash64("way", "doc_id"))
-    leaders = (
-        members.groupBy("bucket")
-        .agg(F.min("turn").alias("turn"), F.count("*").alias("n"))
+    slot = F.pmod(F.xxhash64(F.lit(leaders), "doc_id", "bucket"), F.lit(leaders))
+    chosen = (
+        members.groupBy("bucket", slot.alias("slot"))
+        .agg(F.min(F.struct(F.xxhash64("bucket", "doc_id"), "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(F.collect_set("leader").alias("leaders"), F.sum("n").alias("n"))
         .where("n > 1")
-        .join(members.select("bucket", "turn", F.col("doc_id").alias("leader")), ["bucket", "turn"])
-        .select("bucket", "leader")
+        .select("bucket", "leaders")
     )
+    place = F.struct("doc_id", "bucket", F.array_contains("leaders", F.col("doc_id")).alias("led"))
     pairs = (
-        members.join(leaders, "bucket").where("doc_id <> leader")
+        members.join(chosen, "bucket")
+        .select("doc_id", place.alias("place"), F.explode("leaders").alias("leader"))
+        .where("doc_id <> leader")
         .groupBy(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-        .agg(F.collect_set(F.struct("doc_id", "way", "bucket")).alias("places"))
+        .agg(F.collect_set("place").alias("places"))
     )
     for side in "ab":
         pairs = pairs.join(values.select(F.col("doc_id").alias(side), F.col("values").alias(f"values_{side}")), side)
     found = pairs.select("a", "b", "places", "values_a", "values_b").mapInArrow(
         _compare(2 * threshold - 1, threshold), COMPARED
     )
-    found = found.select("a", "b", "near", F.when(~F.col("close"), F.col("places")).alias("places"))
     path = scratch_root(spark, "compared")
     found.write.parquet(path)
     return spark.read.schema(found.schema).parquet(path)
 
 
-def _band(values: str, k: Column) -> Column:
-    """The MinHash values of band ``k``."""
-    return F.substring(values, k * 2 * BAND + 1, F.lit(2 * BAND))
-
-
 def _left_over(found: DataFrame) -> DataFrame:
-    """Places whose members have not all been connected by way of their leader."""
+    """Places of crowded buckets whose members neither led nor were close to a leader."""
     far = found.where("not near").select(F.inline("places")).select("bucket").distinct()
-    return found.select(F.inline("places")).join(far, "bucket", "left_semi").select("doc_id", "way", "bucket")
+    return (
+        found.select("close", F.inline("places"))
+        .join(far, "bucket", "left_semi")
+        .groupBy("doc_id", "bucket")
+        .agg(F.bool_or(F.col("close") | F.col("led")).alias("done"))
+        .where("not done")
+        .select("doc_id", "bucket")
+    )
 
 
-def _two_bands(left: DataFrame) -> DataFrame:
-    """Places of two bands each, from those of one band that a text is left over in."""
+def _count_grams(n: int):
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in W.small_batches(batches):
+            grams, _ = shingles(batch.column("text"), n)
+            counts += np.bincount(grams >> np.uint64(64 - COUNTER_BITS), minlength=len(counts))
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], names=["cell", "n"])
 
-    def joined(x: Column, y: Column) -> Column:
-        way = F.shiftleft(x["way"], 5) + y["way"]
-        return F.struct(way.alias("way"), F.xxhash64(x["bucket"], y["bucket"]).alias("bucket"))
+    return rows
 
-    held = left.groupBy("doc_id").agg(F.collect_set(F.struct("way", "bucket")).alias("held"))
-    both = F.transform(
-        "held", lambda x: F.transform(F.filter("held", lambda y: y["way"] > x["way"]), lambda y: joined(x, y))
-    )
-    return held.select("doc_id", F.inline(F.flatten(both)))
 
+def _rarest_grams(n: int, threshold: float, counts: np.ndarray):
+    """The first n-grams of each text, rare ones before frequent ones; similar texts share one of them."""
 
-def _next_band(left: DataFrame, values: DataFrame) -> DataFrame:
-    """The same places, each made finer by the band after its last one."""
-    band = (F.col("way") + 1) % (VALUES // BAND)
-    return left.join(values, "doc_id").select(
-        "doc_id",
-        (F.shiftleft("way", 5).bitwiseAND((1 << 60) - 1) + band).alias("way"),
-        F.xxhash64("bucket", _band("values", band.cast("int"))).alias("bucket"),
-    )
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in W.small_batches(batches):
+            grams, bounds = shingles(batch.column("text"), n)
+            sizes = np.diff(bounds)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((grams, counts[grams >> np.uint64(64 - COUNTER_BITS)], text))
+            first = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + (sizes > 0)
+            kept = W.ranges(bounds[:-1], first)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(text[order[kept]])), pa.array(grams[order[kept]].view(np.int64))],
+                names=["doc_id", "bucket"],
+            )
+
+    return rows
 
 
-def candidate_pairs(values: DataFrame, threshold: float) -> DataFrame:
+def candidate_pairs(docs: DataFrame, values: DataFrame, n: int, threshold: float) -> DataFrame:
     """Pairs ``a``, ``b`` that connect all texts of ``values`` (``doc_id``, ``values``) similar enough."""
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(VALUES // BAND - 1)),
-        lambda k: F.struct(k.cast("long").alias("way"), _band("values", k).alias("part")),
-    )
-    members = values.select("doc_id", F.inline(bands)).select(
-        "doc_id", "way", F.xxhash64("way", "part").alias("bucket")
+        lambda k: F.xxhash64(k, F.substring("values", k * 2 * BAND + 1, F.lit(2 * BAND))),
     )
-    found = _meet(members, values, threshold)
+    found = _meet(values.select("doc_id", F.explode(bands).alias("bucket")), values, threshold)
     near = found.where("near").select("a", "b")
-    left = _left_over(found)
-    members = _two_bands(left)
+    path = scratch_root(docs.sparkSession, "crowded")
+    _left_over(found).select("doc_id").distinct().write.parquet(path)
+    crowded = docs.sparkSession.read.schema("doc_id long").parquet(path)
+    if crowded.isEmpty():
+        return near
+
+    docs = with_listed_ids(docs, crowded)
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    for cell, count in docs.mapInArrow(_count_grams(n), "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
+        counts[cell] = count
+    left = docs.mapInArrow(_rarest_grams(n, threshold, counts), "doc_id long, bucket long")
+    left, leaders = left.join(crowded, "doc_id", "left_semi"), 1
     while not left.isEmpty():
-        found = _meet(members, values, threshold)
+        found = _meet(left, values, threshold, leaders)
         near = near.union(found.where("near").select("a", "b"))
-        left = _left_over(found)
-        members = _next_band(left, values)
+        left, leaders = _left_over(found), 2 * leaders
     return near
 
 
@@ -305,7 +326,7 @@ def similar_texts(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFr
     values = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").select(
         "doc_id", "values"
     )
-    pools = connected_groups(candidate_pairs(values, threshold))
+    pools = connected_groups(candidate_pairs(docs, values, n, threshold))
 
     sizes = pools.groupBy("group_id").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = pools.join(sizes, "group_id").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -79,24 +80,29 @@ def test_similar_texts(spark, rows, monkeypatch):
     assert links
 
 
-def test_near_copies_meet_in_crowded_buckets(spark):
-    """Each pair shares 13 bands, and every one of them with 40 texts that are unlike both."""
-    rng = np.random.default_rng(8)
-    rows, pairs = [], set()
-    for _ in range(10):
-        one = rng.integers(0, 1 << 16, similar.VALUES, dtype=np.uint16)
-        other = one.copy()
-        other[13 * similar.BAND :: similar.BAND] += 1
-        pairs.add((len(rows), len(rows) + 1))
-        rows += [one, other]
-        for band in range(13):
-            part = slice(band * similar.BAND, (band + 1) * similar.BAND)
-            for _ in range(40):
-                unlike = rng.integers(0, 1 << 16, similar.VALUES, dtype=np.uint16)
-                unlike[part] = one[part]
-                rows.append(unlike)
-    values = spark.createDataFrame([(k, bytearray(v.tobytes())) for k, v in enumerate(rows)], "doc_id long, values binary")
-    assert {(r.a, r.b) for r in similar.candidate_pairs(values, 0.8).collect()} == pairs
+def test_near_copies_are_found_among_quotations(spark):
+    """Pairs of short texts that are mostly a licence, which thousands of longer, unlike texts quote in full."""
+    pick = random.Random(8)
+
+    def text(n: int) -> list[str]:
+        return [f"w{pick.randrange(5000)}" for _ in range(n)]
+
+    rows, links = [], set()
+    for _ in range(4):
+        licence = text(120)
+        rows += [" ".join(text(60 + pick.randrange(90)) + licence + text(60)) for _ in range(700)]
+        for _ in range(25):  # unlike the other pairs by the words around the licence
+            one = text(15) + licence + text(15)
+            other = list(one)
+            for k in (30, 70, 110):
+                other[k + pick.randrange(20)] = "changed"
+            links.add((len(rows), len(rows) + 1))
+            rows += [" ".join(one), " ".join(other)]
+    found = similar.similar_texts(table(spark, list(enumerate(rows)))).collect()
+    groups = {r.doc_id: r.group_id for r in found}
+    grams = [{tuple(words[k : k + 5]) for k in range(len(words) - 4)} for words in map(str.split, rows)]
+    assert all(len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b]) for a, b in links)
+    assert {(g, doc) for doc, g in groups.items() if g != doc} == links
 
 
 def test_fewest_matches_follow_the_posterior():
