@@ -59,7 +59,6 @@ class ByteBpe:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
         self.letters = _byte_letters()
         self.units = UnitIds(self._encode_units)
 

@@ -2,20 +2,23 @@
 
 All work is done by Spark's own functions.  Three known forms are searched for:
 values assigned to names such as ``password``, access key ids, and long runs of
-hexadecimal digits.  Beside them, long strings with letters and digits are
-measured with a sliding window: if the characters of some window have an entropy
-typical of random ones of their class, the string counts as a secret.  As the
-window moves, only the counts of the character that enters and of the one that
-leaves change, so the entropy is updated, not computed anew.  Words and numbers
-between separators, as in web addresses and identifiers, are taken out before, for
-many different words together look random too.  Strings that match
-an allow-list (such as example keys, UUIDs or placeholders) are passed over.
+hexadecimal digits.  Beside them, long strings of more than one kind of characters (capitals,
+small letters, digits) are measured with a sliding window: if the characters of some window have
+an entropy typical of random ones of their class, the string counts as a secret.  The window
+carries the count of each character with it, and only those of the character that enters and of
+the one that leaves change.  Words and numbers between separators, as in web addresses and
+identifiers, are taken out before, for many different words together look random too.
+Long strings are measured in parts that overlap by a window, until one is found random.  Parts that
+match an allow-list (such as example keys or placeholders) and UUIDs are passed over.
 
 Positions count code points; ends are exclusive.  Null texts count as empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,93 +36,133 @@ FORMS = {
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Parts between separators that are words, joined words or numbers, with a number behind them or not.
-ORDINARY = r"(?<![A-Za-z0-9])(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,})+[0-9]*|[0-9]+)(?![A-Za-z0-9])"
+ORDINARY = r"(?<![A-Za-z0-9])(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)++[0-9]*+|[0-9]++)(?![A-Za-z0-9])"
+#: Characters of a long string that are measured together.
+PART = 240
 #: Least entropy in bits a character of a suspicious window, by the class of the string.
 HEX_BITS, MIXED_BITS = 3.0, 3.7
-#: Strings that are no secrets, however random they look.
-ALLOWED = (
-    r"(?i)example|placeholder|redacted|dummy|x{6,}|0{8,}",
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-)
+#: Parts that are no secrets, however random they look, and whole strings.
+ALLOWED = r"(?i)example|placeholder|redacted|dummy|x{6,}|0{8,}"
+ALLOWED_WHOLE = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
 
 SPAN = "struct<start:int,kind:int,end:int>"
 KINDS = (*FORMS, "entropy")
 
 
-def _spans(text: Column, kind: str, pattern: str, keep) -> Column:
-    """Spans of the matches that ``keep`` accepts, given their number and text.
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is looked at."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _spans(text: Column, kind: str, pattern: str, keep: Callable[[Column], Column], group: int = 0) -> Column:
+    """Spans of the matches of which ``keep`` accepts the ``group``.
 
     Matches and the pieces between them alternate, so their lengths add up to
     the positions.
     """
-    pieces = F.split(text, pattern, -1)
     none = F.array().cast(f"array<{SPAN}>")
 
-    def add(so_far: Column, found: Column) -> Column:
-        start = so_far["at"] + F.length(pieces[so_far["n"]])
-        end = start + F.length(found)
+    def add(so_far: Column, match: Column) -> Column:
+        start = so_far["at"] + F.length(match["before"])
+        end = start + F.length(match["all"])
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        spans = F.concat(so_far["spans"], F.when(keep(so_far["n"], found), F.array(span)).otherwise(none))
-        return F.struct((so_far["n"] + 1).alias("n"), end.alias("at"), spans.alias("spans"))
-
-    begin = F.struct(F.lit(0).alias("n"), F.lit(0).alias("at"), none.alias("spans"))
-    found = F.aggregate(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), begin, add, lambda x: x["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+        spans = F.when(keep(match["value"]), F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
+    def matches(n: int) -> Column:
+        return F.regexp_extract_all(text, F.lit(pattern), F.lit(n))
 
-def _weight(count: Column) -> Column:
-    """n log2 n, the part of a character with n occurrences in the entropy."""
-    return F.when(count > 0, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
+    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    between = F.split(text, pattern, -1)
+    found = F.arrays_zip(
+        F.slice(between, 1, F.size(between) - 1).alias("before"), matches(0).alias("all"), matches(group).alias("value")
+    )
+    return F.when(text.rlike(pattern), F.aggregate(found, begin, add, lambda x: x["spans"])).otherwise(none)
 
 
 def window_entropy(string: Column, width: int = WINDOW) -> Column:
-    """Greatest Shannon entropy, in bits a character, of ``width`` consecutive characters."""
+    """Greatest Shannon entropy, in bits a character, of ``width`` consecutive ASCII characters.
 
-    def occurrences(part: Column, char: Column) -> Column:
-        return F.length(part) - F.length(F.replace(part, char, F.lit("")))
+    It is ``log2(width)`` less the mean of ``log2(n)`` over the window's characters, n being how
+    often each occurs in it.  The counts are a string too: the character at place k says how often
+    the one with code k is in the window.  Place 128 stands for what leaves a window not yet full.
+    """
+    weights = [n * log2(max(n, 1)) for n in range(width + 2)]
+    more = F.array(*(F.lit(b - a) for a, b in zip(weights, weights[1:])))
+
+    def steps(codes: Column) -> Column:
+        return F.transform(
+            codes, lambda x, i: F.struct(i.alias("at"), x.alias("enters"), F.coalesce(F.get(codes, i - width), F.lit(128)).alias("leaves"))
+        )
+
+    def count(counts: Column, code: Column) -> Column:
+        return F.ascii(F.substring(counts, code + 1, F.lit(1)))
+
+    def put(counts: Column, code: Column, n: Column) -> Column:
+        return F.overlay(counts, F.char(n), code + 1, F.lit(1))
+
+    def step(so_far: Column, x: Column) -> Column:
+        counts, same = so_far["counts"], x["enters"] == x["leaves"]
+        there, gone = count(counts, x["enters"]), count(counts, x["leaves"])
+        change = F.get(more, there) - F.coalesce(F.get(more, gone - 1), F.lit(0.0))
+        after = put(put(counts, x["leaves"], F.greatest(gone - 1, F.lit(0))), x["enters"], there + 1)
+        return F.struct(
+            F.when(same, counts).otherwise(after).alias("counts"),
+            (so_far["total"] + F.when(same, 0.0).otherwise(change)).alias("total"),
+            F.when(x["at"] >= width, F.least(so_far["least"], so_far["total"])).otherwise(so_far["least"]).alias("least"),
+        )
+
+    def entropy(last: Column) -> Column:
+        return F.log2(F.lit(float(width))) - F.least(last["least"], last["total"]) / width
+
+    begin = F.struct(
+        F.repeat(F.char(F.lit(0)), F.lit(129)).alias("counts"), F.lit(0.0).alias("total"), F.lit(weights[width]).alias("least")
+    )
+    codes = F.transform(F.regexp_extract_all(string, F.lit(r"(?s)[\x00-\x7F]"), F.lit(0)), lambda c: F.ascii(c))
+    return F.when(F.length(string) >= width, F.aggregate(_with(codes, steps), begin, step, entropy)).otherwise(F.lit(0.0))
 
-    def step(so_far: Column, i: Column) -> Column:
-        full = i > width
-        leaves = F.substring(string, i - width, F.lit(1))
-        before = occurrences(F.substring(string, i - width, F.lit(width)), leaves)
-        less = F.when(full, _weight(before) - _weight(before - 1)).otherwise(F.lit(0.0))
-        enters = F.substring(string, i, F.lit(1))
-        kept = F.substring(string, F.greatest(i - width + 1, F.lit(1)), F.least(i, F.lit(width)) - 1)
-        there = occurrences(kept, enters)
-        total = so_far["total"] - less + _weight(there + 1) - _weight(there)
-        entropy = F.when(i >= width, F.log2(F.lit(float(width))) - total / width).otherwise(F.lit(0.0))
-        return F.struct(total.alias("total"), F.greatest(so_far["most"], entropy).alias("most"))
 
-    begin = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), begin, step, lambda x: x["most"])
+def _parts(string: Column) -> Column:
+    """A string in parts, each with the beginning of the next one."""
+    blocks = F.regexp_extract_all(string, F.lit(f".{{1,{PART}}}"), F.lit(0))
+
+    def joined(part: Column, following: Column) -> Column:
+        return F.concat(part, F.coalesce(F.substring(following, 1, WINDOW - 1), F.lit("")))
+
+    return _with(blocks, lambda x: F.zip_with(x, F.slice(x, 2, F.size(x)), joined))
+
+
+def _is_random(part: Column) -> Column:
+    bits = F.when(part.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
+    kinds = sum(part.rlike(kind).cast("int") for kind in ("[0-9]", "[a-z]", "[A-Z]"))
+    enough = F.size(F.array_distinct(F.split(part, ""))) >= F.pow(F.lit(2), bits)  # n characters have log2(n) bits at most
+    return F.when((kinds > 1) & enough & ~part.rlike(ALLOWED), window_entropy(part) >= bits).otherwise(F.lit(False))
 
 
 def _random(found: Column) -> Column:
     """Whether a candidate string looks random for its class of characters."""
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | found.rlike(pattern)
+
+    def measured(rest: Column) -> Column:
+        # a string that is random but for a short part is measured whole, so that its window is full
+        whole = (F.length(rest) * 2 > F.length(found)) & (F.length(rest) < WINDOW)
+        return F.exists(_parts(F.when(whole, found).otherwise(rest)), _is_random)
+
     rest = F.regexp_replace(F.regexp_replace(found, ORDINARY, ""), "^[+/_=-]+|[+/_=-]+$", "")
-    # a string that is random but for a short part stays whole, so that its window is full
-    rest = F.when(F.length(rest) * 2 > F.length(found), found).otherwise(rest)
-    bits = F.when(rest.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    mixed = rest.rlike("[0-9]") & rest.rlike("[A-Za-z]")
-    return F.when(mixed & ~allowed, window_entropy(rest) >= bits).otherwise(F.lit(False))
+    return F.when(found.rlike(ALLOWED_WHOLE), F.lit(False)).otherwise(_with(rest, measured))
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """Add ``secrets`` to ``docs``: an array of ``start``, ``kind`` (a number in ``KINDS``) and ``end``.
+def find_secrets(docs: DataFrame, column: str = "secrets") -> DataFrame:
+    """Add ``column`` to ``docs``: an array of ``start``, ``kind`` (a number in ``KINDS``) and ``end``.
 
     Spans of different kinds may overlap.  They are sorted by start, then kind.  A
-    column named ``secrets`` is replaced.
+    column of that name is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     parts = []
     for kind, (pattern, group, least) in FORMS.items():
-        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-        parts.append(_spans(text, kind, pattern, lambda n, _, v=values, m=least: F.length(v[n]) >= m))
-    parts.append(_spans(text, "entropy", CANDIDATE, lambda _, found: _random(found)))
-    return docs.withColumn("secrets", F.array_sort(F.concat(*parts)))
+        parts.append(_spans(text, kind, pattern, lambda value, m=least: F.length(value) >= m, group))
+    parts.append(_spans(text, "entropy", CANDIDATE, _random))
+    return docs.withColumn(column, F.array_sort(F.concat(*parts)))
 
 
 def describe(spans: Column) -> Column:
@@ -128,8 +171,8 @@ def describe(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", names[x["kind"]], x["start"], x["end"])), ",")
 
 
-def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """Replace the ``secrets`` of ``find_secrets`` in ``text`` by ``mark`` and drop that column."""
+def redact(docs: DataFrame, mark: str = "[secret]", column: str = "secrets") -> DataFrame:
+    """Replace what ``find_secrets`` found in ``text`` by ``mark`` and drop its ``column``."""
 
     def step(so_far: Column, span: Column) -> Column:
         apart = span["start"] >= so_far["at"]
@@ -139,6 +182,6 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     clean = F.aggregate(
-        "secrets", begin, step, lambda x: F.concat(x["out"], F.substring("text", x["at"] + 1, F.length("text")))
+        column, begin, step, lambda x: F.concat(x["out"], F.substring("text", x["at"] + 1, F.length("text")))
     )
-    return docs.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))).drop("secrets")
+    return docs.withColumn("text", F.when(F.size(column) > 0, clean).otherwise(F.col("text"))).drop(column)

@@ -23,13 +23,13 @@ def bpe():
 
 @pytest.fixture(scope="module")
 def rows():
-    return made_up_rows()
+    special = ["<|endoftext|>", "<|endoftext|> a", "a <|endoftext|> b", "in<|endoftext|>side", "<|endoftext|>" * 3, "a\n<|endoftext|>\nb.<|endoftext|>", "<|endoftext |>", "a <|endoftext|"]
+    return made_up_rows() + list(enumerate(special, 3000))
 
 
 @pytest.fixture(scope="module")
 def encoded(rows, bpe):
     library = Tokenizer.from_file(bpe)
-    library.encode_special_tokens = True
     return {doc: library.encode(text or "", add_special_tokens=False).ids for doc, text in rows}
 
 
