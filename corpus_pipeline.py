@@ -1,7 +1,10 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage gets the documents that the stage before it kept, as stored Parquet.
-All but the last return rows with the columns they were given.
+All but the last return rows with the columns they were given, whatever their names are.
+Null texts count as empty.  Documents are known by ``doc_id``: rows without one are dropped by the
+first stage, and rows that repeat one share its fate, so repeated rows all stay if one does.
+An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -35,7 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with their secrets replaced by a mark."""
-    clean = secrets.redact(secrets.find_secrets(docs))
+    spans = "_".join(["secrets", *docs.columns])  # no column has this name
+    clean = secrets.redact(secrets.find_secrets(docs, spans), column=spans)
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(*docs.columns)
