@@ -2,13 +2,14 @@
 
 Storage is date-partitioned Parquet under a warehouse root::
 
-    <root>/<layer>/<table>/run_date=yyyy-MM-dd/part-*.parquet
+    <root>/<layer>/<table>/run_date=yyyy-MM-dd/_version-<number>-<id>/part-*.parquet
 
-Each run replaces the partitions of its own date in place and never touches
-another date.  Every step reads earlier partitions (or checkpointed data)
-and writes a different one, so no job overwrites what it is reading, and a
-lost executor only re-runs its tasks under Spark's commit protocol.  Marts
-and publications are built from the written partitions, not recomputed.
+Each run gives the partitions of its own date a new version and never touches
+another date.  A version is in force only when it is complete, so a run that ends early
+leaves the old partition readable, and no job overwrites what another one is reading.
+Versions that a later one has replaced stay until the operator of the warehouse removes them;
+``storage.superseded_versions`` lists them.  Marts and publications are built from the written
+partitions, not recomputed.
 
 A run after a gap catches up: histories and facts continue from the latest
 earlier partition and apply every dump and load in between.
@@ -141,18 +142,23 @@ def published_name(table: str, day: str | dt.date) -> str:
 
 
 def write_partition(df: DataFrame, root: str, table: str, day: str | dt.date, files: int | None = None) -> str:
-    """Replace one date partition in place; an empty result leaves an empty partition."""
-    path = partition_path(root, table, day)
+    """Replace one date partition once ``df`` is written in full; an empty result leaves an empty partition."""
+    path = storage.next_version(df.sparkSession, partition_path(root, table, day))
     out = df.repartition(files) if files else df
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return path
 
 
+def valid_path(spark: SparkSession, root: str, table: str, day: str | dt.date) -> str:
+    """The folder that holds the valid files of one date partition."""
+    return storage.valid_version(spark, partition_path(root, table, day))
+
+
 def read_partition(spark: SparkSession, root: str, table: str, day: str | dt.date) -> DataFrame:
     """One stored date partition, read with the table's schema."""
     schema = LAYOUT[table][1]
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(partition_path(root, table, day))
+    return reader.parquet(valid_path(spark, root, table, day))
 
 
 def stored_days(spark: SparkSession, root: str, table: str) -> list[dt.date]:
@@ -352,20 +358,20 @@ def rebuild_history_partitions(
     stored = [x for x in stored_days(spark, root, table) if x <= d]
     days = sorted({*_dump_days_between(raw, None, d), *stored})
     first = rows.where(F.col("day") <= F.lit(d)).agg(F.min("day")).first()[0]
+    written = f"{table_path(root, table)}/_rebuilt-{uuid.uuid4().hex}"
     tagged = history.rebuild_history_as_of(rows, entity, days, day).withColumnRenamed("as_of", PARTITION)
     (
         tagged.hint("rebalance", PARTITION)
         .sortWithinPartitions(PARTITION, "valid_to", "valid_from", entity.key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(table_path(root, table))
+        .write.partitionBy(PARTITION)
+        .parquet(written)
     )
     for x in days:
         if first is not None and x >= first:
-            storage.mark_committed(spark, partition_path(root, table, x))
-        else:  # no version had begun, so the write left the partition alone
+            storage.adopt_version(spark, f"{written}/{PARTITION}={x.isoformat()}", partition_path(root, table, x))
+        else:  # nobody had been seen yet, so no file was written
             write_partition(tagged.drop(PARTITION).limit(0), root, table, x)
+    storage.remove_scratch_folder(spark, written)
     return days
 
 
@@ -385,24 +391,14 @@ def read_history_partitions(spark: SparkSession, root: str, entity: Entity, day:
 def rewrite_partition(
     spark: SparkSession, root: str, table: str, day: str | dt.date, change: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Replace one stored partition by ``change`` of its rows; applying it twice must change nothing more.
+    """Replace one stored partition by ``change`` of its rows.
 
-    The rows first go to a folder beside the partition (its name begins with an
-    underscore, so readers of the table pass over it).  The partition is replaced
-    from there once that copy is complete.  If a run ends in between, the next one
-    finds the partition unfinished and the copy complete, and goes on from it.
     A partition that was never finished is refused: its day must be refreshed first.
     """
     path = partition_path(root, table, day)
-    copy = f"{table_path(root, table)}/_rewritten_{as_date(day).isoformat()}"
-    if not (storage.is_committed(spark, path) or storage.is_committed(spark, copy)):
+    if not storage.is_committed(spark, path):
         raise RuntimeError(f"{path} was never finished; refresh its day first")
-    if storage.is_committed(spark, path):
-        change(read_partition(spark, root, table, day)).write.mode("overwrite").parquet(copy)
-    schema = LAYOUT[table][1]
-    stored = (spark.read.schema(schema) if schema is not None else spark.read).parquet(copy)
-    change(stored).write.mode("overwrite").parquet(path)
-    storage.remove_scratch_folder(spark, copy)
+    write_partition(change(read_partition(spark, root, table, day)), root, table, day)
     return read_partition(spark, root, table, day)
 
 

@@ -106,7 +106,7 @@ def test_compaction_keeps_rows(spark, sf0001, tmp_path):
     refresh.write_partition(facts, root, "dds_orders", dt.date(2024, 12, 21), files=3)
     other = file_digests(root, d)
     out = refresh.compact_partition(spark, root, "dds_orders", d, files=2)
-    path = refresh.partition_path(root, "dds_orders", d)
+    path = refresh.valid_path(spark, root, "dds_orders", d).replace("file:", "")
     assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 2
     assert_same_rows(out, facts.collect())
     assert file_digests(root, d) == other
@@ -131,22 +131,25 @@ def test_merge_job_upserts_into_stored_facts(spark, sf0001):
     assert_same_rows(refresh.order_facts_merge(spark, sf0001), jobs.order_facts(spark, sf0001).collect())
 
 
-def test_day_by_day_replay_keeps_one_scratch_table(spark, sf0001):
+def test_catching_up_keeps_one_scratch_table(spark, sf0001, tmp_path):
     folder = spark.sparkContext.getCheckpointDir().replace("file:", "")
 
     def scratch():
         return {n for n in os.listdir(folder) if n.startswith("user-history-")}
 
+    root, d = str(tmp_path / "warehouse"), dt.date(2024, 12, 22)
+    refresh.write_partition(jobs.user_history(spark, sf0001, FIRST), root, "dds_users", FIRST)
     before = scratch()
-    jobs.user_history_as_written(spark, sf0001).count()
-    assert len(scratch() - before) == 1
+    got = refresh.advance_history(spark, sf0001, root, refresh.USERS, d)
+    assert len(scratch() - before) == 1  # six dumps are applied, the last one by the caller
+    assert_same_rows(got, jobs.user_history(spark, sf0001, d).collect())
 
 
 def test_half_written_partition_is_not_trusted(spark, sf0001, tmp_path):
     root = str(tmp_path / "warehouse")
     d = dt.date(2024, 12, 21)
     refresh.write_partition(jobs.order_facts(spark, sf0001, d), root, "dds_orders", d, files=4)
-    path = refresh.partition_path(root, "dds_orders", d)
+    path = refresh.valid_path(spark, root, "dds_orders", d).replace("file:", "")
     for name in os.listdir(path):  # as a job leaves it that ended while it committed
         if "_SUCCESS" in name or "part-00001" in name:
             os.remove(os.path.join(path, name))
@@ -176,18 +179,32 @@ def test_rebuild_replaces_stored_days_without_a_dump(spark, sf0001, tmp_path):
     assert_same_rows(
         refresh.read_partition(spark, root, "dds_users", gone), jobs.user_history(spark, raw, gone).collect()
     )
-    files = os.listdir(refresh.partition_path(root, "dds_users", gone))
+    files = os.listdir(refresh.valid_path(spark, root, "dds_users", gone).replace("file:", ""))
     assert "_SUCCESS" in files and len([f for f in files if f.endswith(".parquet")]) > 1
     next_day = refresh.advance_history(spark, raw, root, refresh.USERS, "2024-12-20")
     assert_same_rows(next_day, jobs.user_history(spark, raw, "2024-12-20").collect())
 
 
-def test_compaction_goes_on_from_its_copy(spark, sf0001, tmp_path):
+def test_an_unfinished_write_leaves_the_old_partition_readable(spark, sf0001, tmp_path):
     root, d = str(tmp_path / "warehouse"), dt.date(2024, 12, 22)
     facts = jobs.order_facts(spark, sf0001, d)
     refresh.write_partition(facts, root, "dds_orders", d, files=3)
-    path = refresh.partition_path(root, "dds_orders", d)
-    facts.write.parquet(f"{refresh.table_path(root, 'dds_orders')}/_rewritten_{d}")
-    for name in os.listdir(path):  # as an overwrite leaves it that ended early
-        os.remove(os.path.join(path, name))
-    assert_same_rows(refresh.compact_partition(spark, root, "dds_orders", d), facts.collect())
+    reader = refresh.read_partition(spark, root, "dds_orders", d)
+
+    fails = F.when(F.col("order_id") == facts.agg(F.max("order_id")).first()[0], F.raise_error(F.lit("made to fail")))
+    with pytest.raises(Exception, match="made to fail"):
+        refresh.write_partition(facts.withColumn("currency", F.coalesce(fails.cast("string"), "currency")), root, "dds_orders", d, files=3)
+    begun = refresh.storage.next_version(spark, refresh.partition_path(root, "dds_orders", d))
+    facts.limit(1).write.parquet(begun)
+    os.remove(os.path.join(begun, "_SUCCESS"))  # as a job leaves it that was killed before its last step
+    assert_same_rows(refresh.read_partition(spark, root, "dds_orders", d), facts.collect())
+
+    refresh.write_partition(facts.limit(2), root, "dds_orders", d)
+    assert refresh.read_partition(spark, root, "dds_orders", d).count() == 2
+    assert_same_rows(reader, facts.collect())  # whoever had begun to read goes on with the same files
+    assert len(refresh.storage.superseded_versions(spark, refresh.partition_path(root, "dds_orders", d))) == 1
+
+
+def test_a_partition_that_was_never_finished_is_refused(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="never finished"):
+        refresh.compact_partition(spark, str(tmp_path), "dds_orders", FIRST)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ def test_marts_of_a_range_equal_those_of_each_day(spark, sf0001, tmp_path):
             assert_same_rows(got.where(F.col("as_of") == F.lit(day)).drop("as_of"), jobs.user_mart(spark, sf0001, day).collect())
     orders = refresh.read_partition(spark, root, "cdm_dm_order", D22)
     assert_same_rows(orders, jobs.order_mart(spark, sf0001, D22).collect())
-    assert spark.read.parquet(refresh.partition_path(root, "cdm_dm_users", D20)).count() == 3
+    assert spark.read.parquet(refresh.valid_path(spark, root, "cdm_dm_users", D20)).count() == 3
 
 
 def test_erasure_empties_names_and_ages_everywhere(spark, sf0001, tmp_path):
@@ -36,7 +37,10 @@ def test_erasure_empties_names_and_ages_everywhere(spark, sf0001, tmp_path):
     conflict = next((str(r.id) for d in (D21, D22) for r in before["quarantine_user_conflicts", d]), "none")
     listed = spark.createDataFrame([(user,), (conflict,), (user,), ("unknown",), (None,)], "puid string")
     for _ in range(2):
-        upkeep.erase_profiles(spark, root, listed)
+        replaced = upkeep.erase_profiles(spark, root, listed)
+    finished = {str(x.parent) for t in upkeep.PERSONAL for x in Path(refresh.table_path(root, t)).glob("*/*/_SUCCESS")}
+    valid = {refresh.valid_path(spark, root, t, d) for t in upkeep.PERSONAL for d in (D21, D22)}
+    assert {x.replace("file:", "") for x in replaced} == finished - {x.replace("file:", "") for x in valid}
     for (table, day), rows in before.items():
         key, columns = upkeep.PERSONAL[table]
         expected = []
