@@ -89,6 +89,19 @@ def order_facts(events: DataFrame) -> DataFrame:
     return partial.select("order_id", *_finished())
 
 
+def facts_by_load(events_with_load: DataFrame) -> DataFrame:
+    """The facts of each load on its own: one row per ``load_date`` and order id.
+
+    Those of several loads merge by :func:`merge_facts` into the facts over all of them.
+    """
+    partial = (
+        events_with_load.where(F.col("order_id").isNotNull())
+        .groupBy("load_date", "order_id")
+        .agg(*_fact_aggregates(STEP_EVENT_TYPES))
+    )
+    return partial.select("load_date", "order_id", *_finished())
+
+
 def order_facts_as_written(events_with_load: DataFrame) -> DataFrame:
     """The legacy per-load facts: grouped by ``(load_date, order_id)``.
 

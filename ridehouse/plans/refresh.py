@@ -11,6 +11,12 @@ Versions that a later one has replaced stay until the operator of the warehouse
 ``storage.superseded_versions`` lists them.  Marts and publications are built from the written
 partitions, not recomputed.
 
+Order facts are stored by load.  A partition of ``fct_orders_loads`` holds what one load says about
+its orders, and the facts of a day are the maxima over all loads up to it.  So a day writes as much
+as it has landed, and after a rerun of an old day the facts of all later days are right at once.  Every
+``BASE_EVERY`` loads a partition of ``fct_orders_act`` holds all facts so far, and readers
+merge only the loads after it.
+
 A run after a gap catches up: histories and facts continue from the latest
 earlier partition and apply every dump and load in between.
 """
@@ -34,6 +40,8 @@ from ridehouse.operators.history import DEVICES, DRIVERS, USERS, Entity
 from ridehouse.sources import schemas, storage, tables
 
 PARTITION = "run_date"
+#: Loads after which all facts so far are stored once.
+BASE_EVERY = 30
 
 # Warehouse tables: logical name -> (folder under the root, schema).
 LAYOUT: dict[str, tuple[str, StructType]] = {
@@ -46,6 +54,7 @@ LAYOUT: dict[str, tuple[str, StructType]] = {
     "dds_drivers": ("dds/drivers_hist", schemas.DRIVER_HISTORY),
     "dds_devices": ("dds/devices_hist", schemas.DEVICE_HISTORY),
     "dds_orders": ("dds/fct_orders_act", schemas.ORDER_FACTS),
+    "dds_order_loads": ("dds/fct_orders_loads", schemas.ORDER_FACTS),
     "cdm_dm_order": ("cdm/dm_order", None),
     "cdm_dm_users": ("cdm/dm_user", schemas.USER_MART),
     "quarantine_user_conflicts": ("quarantine/user_conflicts", schemas.USER_SNAPSHOTS),
@@ -155,12 +164,35 @@ def valid_path(spark: SparkSession, root: str, table: str, day: str | dt.date) -
 
 
 def read_partition(spark: SparkSession, root: str, table: str, day: str | dt.date) -> DataFrame:
-    """One stored date partition, read with the table's schema."""
+    """One stored date partition, read with the table's schema.
+
+    Order facts of a day without a partition of their own are merged from the loads up to it.
+    """
+    if table == "dds_orders" and not storage.is_committed(spark, partition_path(root, table, day)):
+        return merged_facts(spark, root, day)
     schema = LAYOUT[table][1]
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(valid_path(spark, root, table, day))
 
 
+def write_partitions(tagged: DataFrame, root: str, table: str, days: list[dt.date]) -> None:
+    """Replace the partitions of all ``days`` by the rows of ``tagged`` with that ``run_date``, in one job.
+
+    Days without rows get an empty partition.  A day's rows are rebalanced, so adaptive execution
+    gives a large one to several tasks.
+    """
+    spark = tagged.sparkSession
+    written = f"{table_path(root, table)}/_written-{uuid.uuid4().hex}"
+    tagged.write.partitionBy(PARTITION).parquet(written)
+    for x in days:
+        part = f"{written}/{PARTITION}={x.isoformat()}"
+        if storage.exists(spark, part):
+            storage.adopt_version(spark, part, partition_path(root, table, x))
+        else:
+            write_partition(tagged.drop(PARTITION).limit(0), root, table, x)
+    storage.remove_scratch_folder(spark, written)
+
+
 def stored_days(spark: SparkSession, root: str, table: str) -> list[dt.date]:
     """Dates with a committed partition (a short list: one per day)."""
     values = storage.committed_partitions(spark, table_path(root, table), PARTITION)
@@ -214,6 +246,48 @@ def advance_history(
     return fold_days(start, pending, step, f"{entity.name}-history", materialize_last=False)
 
 
+def merged_facts(spark: SparkSession, root: str, day: str | dt.date) -> DataFrame:
+    """Facts of ``day``, merged from the latest earlier base and the loads since, that of ``day`` included."""
+    d = as_date(day)
+    base = latest_before(spark, root, "dds_orders", d)
+    loads = [x for x in stored_days(spark, root, "dds_order_loads") if x <= d and (base is None or x > base)]
+    if d not in loads:
+        raise RuntimeError(f"the load of {d} is not stored under {root}; refresh that day first")
+    paths = [valid_path(spark, root, "dds_order_loads", x) for x in loads]
+    paths += [valid_path(spark, root, "dds_orders", base)] if base else []
+    return orders.merge_facts(spark.read.schema(schemas.ORDER_FACTS).parquet(*paths))
+
+
+def store_loads(
+    spark: SparkSession, raw_folder: str, root: str, days: list[dt.date], base_every: int = BASE_EVERY
+) -> None:
+    """Store the facts of the loads of ``days``, each on its own, in one pass over the raw events.
+
+    Loads that were missed before are stored too.  Bases that cover one of ``days`` are built again,
+    as a load may have lost events; a new one follows after ``base_every`` loads.
+    """
+    first, last = min(days), max(days)
+    bases = stored_days(spark, root, "dds_orders")
+    covering = [x for x in bases if x >= first]
+    before = latest_before(spark, root, "dds_orders", first)
+    until = max([last, *covering])
+    raw = tables.order_events(spark, raw_folder).where(F.col("load_date") <= F.lit(until))
+    if before:
+        raw = raw.where(F.col("load_date") > F.lit(before))
+    known = set(stored_days(spark, root, "dds_order_loads"))
+    landed = {r[0] for r in raw.select("load_date").distinct().collect()}
+    todo = sorted({*days, *covering} - known | set(days) | (landed - known))
+    events = staging.flatten_events(raw.where(F.col("load_date").isin(todo)), keep=("load_date",))
+    facts = orders.facts_by_load(events).withColumnRenamed("load_date", PARTITION)
+    write_partitions(facts.hint("rebalance", PARTITION), root, "dds_order_loads", todo)
+    for x in covering:
+        write_partition(merged_facts(spark, root, x), root, "dds_orders", x)
+    newest = max([x for x in (before, *covering) if x and x <= last], default=None)
+    since = [x for x in stored_days(spark, root, "dds_order_loads") if x <= last and (newest is None or x > newest)]
+    if len(since) >= base_every:
+        write_partition(merged_facts(spark, root, last), root, "dds_orders", last)
+
+
 def advance_facts(spark: SparkSession, raw_folder: str, root: str, day: str | dt.date) -> DataFrame:
     """Cumulative facts of ``day``: the latest earlier facts upserted with every load since."""
     d = as_date(day)
@@ -266,8 +340,12 @@ def daily_refresh_to(
     def entity_history(entity: Entity) -> Callable[[], DataFrame]:
         return lambda: history.sort_history(advance_history(spark, raw_folder, root, entity, d), entity)
 
+    def facts() -> None:
+        store_loads(spark, raw_folder, root, [d])
+        result.written["dds_order_loads"] = valid_path(spark, root, "dds_order_loads", d)
+
     independent = [
-        put("dds_orders", lambda: advance_facts(spark, raw_folder, root, d)),
+        facts,
         put("dds_users", entity_history(USERS)),
         put("dds_drivers", entity_history(DRIVERS)),
         put("dds_devices", entity_history(DEVICES)),
@@ -348,8 +426,7 @@ def rebuild_history_partitions(
     Used after an old day was rerun: later partitions were built on the old
     answer.  The partitions of all dump days and of all stored days are replaced,
     also those that end up empty; no partition depends on dumps later than its
-    own day.  A day's rows are rebalanced, so adaptive execution gives a large
-    history to several tasks.
+    own day.
     """
     d = as_date(day)
     table = HISTORY_TABLE[entity.name]
@@ -357,21 +434,9 @@ def rebuild_history_partitions(
     rows = history.consistent_day_rows(history.snapshot_rows(raw, entity), entity)
     stored = [x for x in stored_days(spark, root, table) if x <= d]
     days = sorted({*_dump_days_between(raw, None, d), *stored})
-    first = rows.where(F.col("day") <= F.lit(d)).agg(F.min("day")).first()[0]
-    written = f"{table_path(root, table)}/_rebuilt-{uuid.uuid4().hex}"
     tagged = history.rebuild_history_as_of(rows, entity, days, day).withColumnRenamed("as_of", PARTITION)
-    (
-        tagged.hint("rebalance", PARTITION)
-        .sortWithinPartitions(PARTITION, "valid_to", "valid_from", entity.key)
-        .write.partitionBy(PARTITION)
-        .parquet(written)
-    )
-    for x in days:
-        if first is not None and x >= first:
-            storage.adopt_version(spark, f"{written}/{PARTITION}={x.isoformat()}", partition_path(root, table, x))
-        else:  # nobody had been seen yet, so no file was written
-            write_partition(tagged.drop(PARTITION).limit(0), root, table, x)
-    storage.remove_scratch_folder(spark, written)
+    ordered = tagged.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, "valid_to", "valid_from", entity.key)
+    write_partitions(ordered, root, table, days)
     return days
 
 

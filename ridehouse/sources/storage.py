@@ -64,6 +64,12 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return _committed(fs, folder)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    folder, fs = _file_system(spark, path)
+    return fs.exists(folder)
+
+
 def valid_version(spark: SparkSession, path: str) -> str:
     """The folder with the files of a partition that are in force.
 
