@@ -38,8 +38,8 @@ from ridehouse.plans.refresh import scratch_root
 BETWEEN = np.ones(256, bool)
 BETWEEN[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
-#: Bytes of text counted at a time.
-BATCH = 1 << 24
+#: Bytes of text counted at a time; each needs some thirty bytes while its words are gathered.
+BATCH = 1 << 21
 #: Rows of one shard when sources are compared, and cells of the tables made there.
 SHARD, CELLS = 100_000, 1 << 20
 #: Rows that a partition gathers before it reduces them to their skyband.
