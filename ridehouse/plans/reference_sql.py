@@ -1,7 +1,8 @@
 """Reference SQL for DuckDB, one ``.sql`` file per job in ``sql/``.
 
 Each file states a job's result over the raw tables registered as views under
-their own names; the tests compare the Spark job with it.
+their own names; the tests compare the Spark job with it.  ``SAME_RESULT`` names the jobs that store
+something on the way but return what another job does.
 """
 
 from __future__ import annotations
@@ -9,11 +10,18 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_FOLDER = Path(__file__).with_name("sql")
+SAME_RESULT = {
+    "daily_refresh": "user_mart",
+    "rerun_day": "user_mart",
+    "compact_partitions": "order_facts",
+    "order_facts_merge": "order_facts",
+    "stream_order_facts": "order_facts",
+}
 
 
 def reference_sql(name: str) -> str:
-    return (SQL_FOLDER / f"{name}.sql").read_text()
+    return (SQL_FOLDER / f"{SAME_RESULT.get(name, name)}.sql").read_text()
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_FOLDER.glob("*.sql"))}
+    return {name: reference_sql(name) for name in sorted({*SAME_RESULT, *(p.stem for p in SQL_FOLDER.glob("*.sql"))})}

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridehouse.functions.time import as_date
-from ridehouse.operators import history, marts, orders, quality, staging
+from ridehouse.operators import history, marts, orders, quality, sequences, staging
 from ridehouse.operators.history import DEVICES, DRIVERS, USERS, Entity
 from ridehouse.sources import schemas, storage, tables
 
@@ -54,6 +54,7 @@ LAYOUT: dict[str, tuple[str, StructType]] = {
     "dds_drivers": ("dds/drivers_hist", schemas.DRIVER_HISTORY),
     "dds_devices": ("dds/devices_hist", schemas.DEVICE_HISTORY),
     "dds_orders": ("dds/fct_orders_act", schemas.ORDER_FACTS),
+    "dds_order_steps": ("dds/order_steps", None),
     "dds_order_loads": ("dds/fct_orders_loads", schemas.ORDER_FACTS),
     "cdm_dm_order": ("cdm/dm_order", None),
     "cdm_dm_users": ("cdm/dm_user", schemas.USER_MART),
@@ -559,3 +560,13 @@ def compact_partitions(spark: SparkSession, folder: str, day=dt.date(2024, 12, 2
     facts = orders.order_facts(staging.events_up_to(tables.order_events(spark, folder), day))
     write_partition(facts, root, "dds_orders", day, files=8)
     return compact_partition(spark, root, "dds_orders", day, files)
+
+
+def order_step_transitions(
+    spark: SparkSession, folder: str, day=dt.date(2024, 12, 22), root: str | None = None
+) -> DataFrame:
+    """Store each order's steps up to ``day`` by time, and count how often one step follows another."""
+    root = root or scratch_root(spark, "warehouse")
+    events = staging.events_up_to(tables.order_events(spark, folder), day)
+    write_partition(sequences.step_sequences(events), root, "dds_order_steps", day)
+    return sequences.step_transitions(read_partition(spark, root, "dds_order_steps", day))
