@@ -15,7 +15,6 @@ SAME_RESULT = {
     "rerun_day": "user_mart",
     "compact_partitions": "order_facts",
     "order_facts_merge": "order_facts",
-    "stream_order_facts": "order_facts",
 }
 
 
