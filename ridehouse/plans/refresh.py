@@ -58,6 +58,7 @@ LAYOUT: dict[str, tuple[str, StructType]] = {
     "dds_order_loads": ("dds/fct_orders_loads", schemas.ORDER_FACTS),
     "cdm_dm_order": ("cdm/dm_order", None),
     "cdm_dm_users": ("cdm/dm_user", schemas.USER_MART),
+    "cdm_region_users": ("cdm/region_users", schemas.REGION_USERS),
     "quarantine_user_conflicts": ("quarantine/user_conflicts", schemas.USER_SNAPSHOTS),
     "quarantine_driver_conflicts": ("quarantine/driver_conflicts", schemas.DRIVER_SNAPSHOTS),
     "quarantine_device_conflicts": ("quarantine/device_conflicts", schemas.DEVICE_SNAPSHOTS),

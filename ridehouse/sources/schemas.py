@@ -8,6 +8,7 @@ Parquet reader can prune nested fields it does not need.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
@@ -220,3 +221,6 @@ USER_MART = _struct(
 
 # Lines of landed files that hold no readable record.
 BROKEN_LINES = _struct(("feed", StringType()), ("day", DateType()), ("line", StringType()))
+
+# One day's users of a region: event rows, and the theta sketch of who sent them.
+REGION_USERS = _struct(("region_id", LongType()), ("events", LongType()), ("users", BinaryType()))

@@ -31,7 +31,8 @@ VERSION, BASE = "version", "base"
 COMPACT_EVERY = 60
 
 
-def _landed_events(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
+def landed_events(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
+    """The landed order events as a stream, one folder for each load."""
     reader = spark.readStream.schema(schemas.ORDER_EVENTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -90,7 +91,7 @@ def start_order_facts_stream(
     small.  Folders that a later base covers are kept; nothing reads them, so
     they can be removed by age.
     """
-    events = _landed_events(spark, landing, files_per_batch)
+    events = landed_events(spark, landing, files_per_batch)
     writer = (
         events.writeStream.foreachBatch(lambda df, batch_id: fold_batch(df, batch_id, facts_root, compact_every))
         .option("checkpointLocation", checkpoint)
@@ -108,7 +109,7 @@ def start_staged_events_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start staging landed loads into a Parquet table partitioned by ``load_date``."""
-    events = _landed_events(spark, landing, files_per_batch)
+    events = landed_events(spark, landing, files_per_batch)
     staged = staging.flatten_events(events, keep=("load_date",))
     writer = (
         staged.writeStream.format("parquet")
