@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,8 @@ from ridehouse.plans.refresh import scratch_root
 
 #: Bits of the filter in ``with_listed_ids``: 16 MB, which every executor holds.
 FILTER_BITS = 1 << 27
+#: Links that one task groups at once, when no more are left.
+FEW_LINKS = 10_000
 
 
 def with_listed_ids(rows: DataFrame, listed: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -28,12 +34,33 @@ def with_listed_ids(rows: DataFrame, listed: DataFrame, key: str = "doc_id") ->
     return rows.join(F.broadcast(bitmaps), (F.bitmap_bucket_number(bit) == F.col("_part")) & is_set, "left_semi")
 
 
+def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Give all rows that the links ``a``, ``b`` connect the same label, that of their smallest row.
+
+    ``label`` holds a row number for each row, and each label is its own label.
+    """
+    while (label[a] != label[b]).any():
+        x, y = label[a], label[b]
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
+
+
+def _group_few(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = pa.Table.from_batches(batches, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    ids, rows = np.unique(np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()]), return_inverse=True)
+    label = join_labels(np.arange(len(ids)), *np.split(rows, 2))
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[label])], names=["id", "to"])
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """Smallest id (``group_id``) of the connected group of each ``id`` in ``links`` (``a``, ``b``).
 
-    Each round gives an id the smallest label among its neighbours, then the
-    label of that label, so a chain of n links takes about log n rounds.  Every
-    round is written to the shared folder, which cuts the lineage.
+    Each round joins every id to that neighbour which comes first in an order of the round's own, and goes
+    on with the links between the ids so chosen.  Their number falls by a constant factor on average,
+    whatever the shape of a group, so all rounds together pass over a few times the links.  Every round is
+    written to the shared folder, which cuts the lineage.  The last ``FEW_LINKS`` are grouped by one task.
     """
     spark = links.sparkSession
 
@@ -42,21 +69,28 @@ def connected_groups(links: DataFrame) -> DataFrame:
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct()
-    both = stored(both, "links")
-    labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("group_id")), "groups")
-    while True:
-        near = (
-            both.join(labels.withColumnRenamed("id", "b"), "b")
+    def distinct_links(rows: DataFrame) -> DataFrame:
+        return rows.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    links, rounds = stored(distinct_links(links), "links"), []
+    while links.count() > FEW_LINKS:
+        place = F.struct(F.xxhash64(F.lit(len(rounds)), "b"), "b")
+        own = F.struct(F.xxhash64(F.lit(len(rounds)), "id"), F.col("id").alias("b"))
+        chosen = (
+            links.union(links.select("b", "a"))
             .groupBy(F.col("a").alias("id"))
-            .agg(F.min("group_id").alias("near"))
+            .agg(F.min(place).alias("first"))
+            .select("id", F.least("first", own)["b"].alias("to"))
         )
-        closer = labels.join(near, "id").select("id", "group_id", F.least("group_id", "near").alias("near"))
-        jump = labels.select(F.col("id").alias("near"), F.col("group_id").alias("far"))
-        found = stored(
-            closer.join(jump, "near").select("id", F.least("near", "far").alias("group_id"), F.col("group_id").alias("old")),
-            "groups",
-        )
-        labels = found.select("id", "group_id")
-        if found.where("group_id <> old").isEmpty():
-            return labels
+        rounds.append(stored(chosen, "groups"))
+        for side in "ab":
+            step = rounds[-1].withColumnRenamed("id", side).hint("merge")
+            links = links.join(step, side).drop(side).withColumnRenamed("to", side)
+        links = stored(distinct_links(links.select("a", "b")), "links")
+
+    ends = stored(links.coalesce(1).mapInArrow(_group_few, "id long, to long"), "groups")
+    while rounds:
+        last = ends.select(F.col("id").alias("to"), F.col("to").alias("end")).hint("merge")
+        ends = rounds.pop().join(last, "to", "left").select("id", F.coalesce("end", "to").alias("to"))
+    smallest = ends.groupBy("to").agg(F.min("id").alias("group_id"))
+    return stored(ends.join(smallest.hint("merge"), "to").select("id", "group_id"), "groups")
