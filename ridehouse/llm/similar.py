@@ -16,8 +16,8 @@ consecutive words, A-Z lower-cased; a shorter text counts as one n-gram.
    them share may be crowded by texts unlike both, such as those that quote the same licence.
    These texts meet again by their rarest n-grams: of two similar texts, each has one of the other's
    n-grams among the ``1 - threshold`` of its own that come first in any fixed order, and a
-   passage that many texts hold comes last.  A bucket of one n-gram gets a new leader in each round, then two,
-   four and so on, until every two of its members have met or gone with a leader close to them.
+   passage that many texts hold comes last.  All members of such a bucket are compared with each other,
+   dealt out in blocks, and a task returns no more pairs than it has members.
 5. Connected candidates form a pool, and all pairs inside a pool are verified
    exactly, with large pools dealt out in blocks.  Links are counted where they
    are found and never written out pair by pair.
@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridehouse.llm import words as W
-from ridehouse.llm.groups import connected_groups, with_listed_ids
+from ridehouse.llm.groups import connected_groups, join_labels, with_listed_ids
 from ridehouse.plans.refresh import scratch_root
 
 VALUES, BAND = 128, 4
@@ -50,9 +50,13 @@ TOLERANCE = 1e-4
 BLOCK = 512
 
 SKETCHES = "doc_id long, class_key binary, values binary"
-#: A member's place in a bucket, and whether it led there.
-PLACES = "array<struct<doc_id:long,bucket:long,led:boolean>>"
+#: Buckets in which a member met its leader.
+PLACES = "array<struct<doc_id:long,bucket:long>>"
 COMPARED = f"a long, b long, places {PLACES}, near boolean, close boolean"
+#: A text in the bucket of one of its rarest n-grams: how many n-grams it has, and how many come before this one.
+GRAM_PLACES = "doc_id long, bucket long, size int, before int"
+#: Rows of gram buckets that one task call compares, and pairs that it holds at a time.
+CALL_ROWS, CALL_PAIRS = 20_000, 1 << 20
 #: Counters of n-grams by hash, for their order only.
 COUNTER_BITS = 18
 _multipliers = np.random.default_rng(7).integers(1, 1 << 32, VALUES, dtype=np.uint32) | np.uint32(1)
@@ -147,31 +151,28 @@ def _compare(similarity: float, threshold: float):
     return rows
 
 
-def _meet(members: DataFrame, values: DataFrame, threshold: float, leaders: int = 1) -> DataFrame:
-    """Compare ``members`` (``doc_id``, ``bucket``) with up to ``leaders`` of their bucket.
+def _meet(members: DataFrame, values: DataFrame, threshold: float) -> DataFrame:
+    """Compare ``members`` (``doc_id``, ``bucket``) with one leader of their bucket.
 
     Returns the pairs ``a``, ``b`` with ``near`` and ``close``, and in ``places`` where they met.
     """
     spark = members.sparkSession
-    slot = F.pmod(F.xxhash64(F.lit(leaders), "doc_id", "bucket"), F.lit(leaders))
     chosen = (
-        members.groupBy("bucket", slot.alias("slot"))
+        members.groupBy("bucket")
         .agg(F.min(F.struct(F.xxhash64("bucket", "doc_id"), "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("n"))
-        .groupBy("bucket")
-        .agg(F.collect_set("leader").alias("leaders"), F.sum("n").alias("n"))
         .where("n > 1")
-        .select("bucket", "leaders")
+        .select("bucket", "leader")
     )
-    place = F.struct("doc_id", "bucket", F.array_contains("leaders", F.col("doc_id")).alias("led"))
     pairs = (
-        members.join(chosen, "bucket")
-        .select("doc_id", place.alias("place"), F.explode("leaders").alias("leader"))
+        members.join(chosen.hint("merge"), "bucket")
         .where("doc_id <> leader")
+        .select("doc_id", "leader", F.struct("doc_id", "bucket").alias("place"))
         .groupBy(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
         .agg(F.collect_set("place").alias("places"))
     )
     for side in "ab":
-        pairs = pairs.join(values.select(F.col("doc_id").alias(side), F.col("values").alias(f"values_{side}")), side)
+        sketch = values.select(F.col("doc_id").alias(side), F.col("values").alias(f"values_{side}"))
+        pairs = pairs.join(sketch.hint("merge"), side)
     found = pairs.select("a", "b", "places", "values_a", "values_b").mapInArrow(
         _compare(2 * threshold - 1, threshold), COMPARED
     )
@@ -181,16 +182,10 @@ def _meet(members: DataFrame, values: DataFrame, threshold: float, leaders: int
 
 
 def _left_over(found: DataFrame) -> DataFrame:
-    """Places of crowded buckets whose members neither led nor were close to a leader."""
-    far = found.where("not near").select(F.inline("places")).select("bucket").distinct()
-    return (
-        found.select("close", F.inline("places"))
-        .join(far, "bucket", "left_semi")
-        .groupBy("doc_id", "bucket")
-        .agg(F.bool_or(F.col("close") | F.col("led")).alias("done"))
-        .where("not done")
-        .select("doc_id", "bucket")
-    )
+    """Texts that were not close to their leader in a bucket where another member was not even near."""
+    places = found.select("near", "close", F.inline("places"))
+    crowded = places.groupBy("bucket").agg(F.bool_and("near").alias("near")).where("not near").select("bucket")
+    return places.where("not close").join(crowded.hint("merge"), "bucket", "left_semi").select("doc_id").distinct()
 
 
 def _count_grams(n: int):
@@ -216,14 +211,104 @@ def _rarest_grams(n: int, threshold: float, counts: np.ndarray):
             order = np.lexsort((grams, counts[grams >> np.uint64(64 - COUNTER_BITS)], text))
             first = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + (sizes > 0)
             kept = W.ranges(bounds[:-1], first)
+            owner = text[order[kept]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text[order[kept]])), pa.array(grams[order[kept]].view(np.int64))],
-                names=["doc_id", "bucket"],
+                [
+                    batch.column("doc_id").take(pa.array(owner)),
+                    pa.array(grams[order[kept]].view(np.int64)),
+                    pa.array(sizes[owner].astype(np.int32)),
+                    pa.array((kept - bounds[owner]).astype(np.int32)),
+                ],
+                names=["doc_id", "bucket", "size", "before"],
             )
 
     return rows
 
 
+def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
+    """Deal out the ``rows`` of a group with ``blocks`` and ``block``, so that every two blocks meet in one task.
+
+    Adds ``first`` and ``second``, the two blocks; a row is there once for each block of its group.
+    """
+    others = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda k: F.struct(F.least(k, "block").alias("first"), F.greatest(k, "block").alias("second")),
+    )
+    kept = [c for c in rows.columns if c not in (group, "blocks")]
+    return rows.select(group, *kept, F.inline(others))
+
+
+def _near_in_bucket(similarity: float, threshold: float):
+    """Connect the members of each part of a bucket that may reach ``similarity``.
+
+    Two texts that reach ``threshold`` have enough n-grams left from the first one that they share,
+    so pairs with fewer left are passed over; they meet in another bucket if they are similar.
+    """
+    needed = [least_matches(k, similarity) for k in range(STEP, VALUES + 1, STEP)]
+    share = threshold / (1 + threshold)
+
+    def connect(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("bucket", "first", "second", "doc_id")]).combine_chunks()
+        part = np.stack([rows.column(c).to_numpy() for c in ("bucket", "first", "second")])
+        ids, size, before, block = (rows.column(c).to_numpy() for c in ("doc_id", "size", "before", "block"))
+        values = W.text_bytes(rows.column("values").chunk(0))[0].view(np.uint16).reshape(-1, VALUES)
+        inside = part[1] == part[2]
+        ends = np.flatnonzero(np.append((part[:, 1:] != part[:, :-1]).any(axis=0), True)) + 1
+        later = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(ids)) - 1
+        label, total = np.arange(len(ids)), np.cumsum(later)
+        begin = 0
+        while begin < len(ids):
+            end = max(begin + 1, int(np.searchsorted(total, total[begin] - later[begin] + CALL_PAIRS)))
+            a = np.repeat(np.arange(begin, end), later[begin:end])
+            b = W.ranges(np.arange(begin, end) + 1, later[begin:end])
+            begin = end
+            enough = np.minimum(size[a] - before[a], size[b] - before[b]) >= share * (size[a] + size[b]) - 1e-6
+            live = enough & (inside[a] | (block[a] != block[b]))
+            a, b = a[live], b[live]
+            matches = np.zeros(len(a), np.int64)
+            for k, least in enumerate(needed):
+                step = slice(k * STEP, (k + 1) * STEP)
+                matches += (values[a, step] == values[b, step]).sum(axis=1)
+                live = matches >= least
+                a, b, matches = a[live], b[live], matches[live]
+            label = join_labels(label, a, b)
+        linked = ids != ids[label]
+        return pa.table({"a": ids[label[linked]], "b": ids[linked]})
+
+    return connect
+
+
+def _pairs_by_rarest_grams(places: DataFrame, values: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect similar texts which share a bucket of ``places`` (see ``GRAM_PLACES``)."""
+    spark = places.sparkSession
+    path = scratch_root(spark, "grams")
+    places.write.parquet(path)
+    places = spark.read.schema(GRAM_PLACES).parquet(path)
+    # The shorter of two similar texts has the first n-gram that they share this early.
+    early = F.col("size") - F.col("before") >= 2 * threshold / (1 + threshold) * F.col("size") - 1e-6
+    buckets = (
+        places.groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.max(early).alias("early"))
+        .where("n > 1 and early")
+        .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    )
+    dealt = _in_blocks(
+        places.join(buckets.hint("merge"), "bucket").withColumn(
+            "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+        ),
+        "bucket",
+    )
+    path = scratch_root(spark, "dealt")
+    dealt.write.parquet(path)
+    dealt = spark.read.schema(dealt.schema).parquet(path)
+    calls = dealt.count() // CALL_ROWS + 1
+    return (
+        dealt.join(values.hint("merge"), "doc_id")
+        .groupBy(F.pmod(F.xxhash64("bucket", "first", "second"), F.lit(calls)).alias("call"))
+        .applyInArrow(_near_in_bucket((3 * threshold - 1) / 2, threshold), "a long, b long")
+    )
+
+
 def candidate_pairs(docs: DataFrame, values: DataFrame, n: int, threshold: float) -> DataFrame:
     """Pairs ``a``, ``b`` that connect all texts of ``values`` (``doc_id``, ``values``) similar enough."""
     bands = F.transform(
@@ -233,7 +318,7 @@ def candidate_pairs(docs: DataFrame, values: DataFrame, n: int, threshold: float
     found = _meet(values.select("doc_id", F.explode(bands).alias("bucket")), values, threshold)
     near = found.where("near").select("a", "b")
     path = scratch_root(docs.sparkSession, "crowded")
-    _left_over(found).select("doc_id").distinct().write.parquet(path)
+    _left_over(found).write.parquet(path)
     crowded = docs.sparkSession.read.schema("doc_id long").parquet(path)
     if crowded.isEmpty():
         return near
@@ -242,13 +327,9 @@ def candidate_pairs(docs: DataFrame, values: DataFrame, n: int, threshold: float
     counts = np.zeros(1 << COUNTER_BITS, np.int64)
     for cell, count in docs.mapInArrow(_count_grams(n), "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
         counts[cell] = count
-    left = docs.mapInArrow(_rarest_grams(n, threshold, counts), "doc_id long, bucket long")
-    left, leaders = left.join(crowded, "doc_id", "left_semi"), 1
-    while not left.isEmpty():
-        found = _meet(left, values, threshold, leaders)
-        near = near.union(found.where("near").select("a", "b"))
-        left, leaders = _left_over(found), 2 * leaders
-    return near
+    places = docs.mapInArrow(_rarest_grams(n, threshold, counts), GRAM_PLACES)
+    places = places.join(crowded.hint("merge"), "doc_id", "left_semi")
+    return near.union(_pairs_by_rarest_grams(places, values, threshold))
 
 
 def _shingle_rows(n: int):
@@ -323,28 +404,28 @@ def similar_texts(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFr
     sketches = spark.read.schema(SKETCHES).parquet(path)
 
     classes = sketches.groupBy("class_key").agg(F.min("doc_id").alias("class_id"))
-    values = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").select(
+    values = sketches.join(
+        classes.select(F.col("class_id").alias("doc_id")).hint("merge"), "doc_id", "left_semi"
+    ).select(
         "doc_id", "values"
     )
     pools = connected_groups(candidate_pairs(docs, values, n, threshold))
 
     sizes = pools.groupBy("group_id").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = pools.join(sizes, "group_id").select(
+    placed = pools.join(sizes.hint("merge"), "group_id").select(
         F.col("id").alias("doc_id"),
         F.col("group_id").alias("pool"),
         "blocks",
         F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"),
     )
-    others = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda k: F.struct(F.least(k, "block").alias("first"), F.greatest(k, "block").alias("second")),
-    )
     path = scratch_root(spark, "similar")
-    (
+    shingled = (
         with_listed_ids(docs, pools.select(F.col("id").alias("doc_id")))
-        .join(placed, "doc_id")
+        .join(placed.hint("merge"), "doc_id")
         .mapInArrow(_shingle_rows(n), "pool long, blocks int, block int, doc_id long, grams binary")
-        .select("pool", "block", "doc_id", "grams", F.inline(others))
+    )
+    (
+        _in_blocks(shingled, "pool")
         .groupBy("pool", "first", "second")
         .applyInArrow(_verify(threshold), "doc_id long, near long, n_links long")
         .write.parquet(path)
@@ -352,13 +433,13 @@ def similar_texts(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFr
     found = spark.read.schema("doc_id long, near long, n_links long").parquet(path)
     groups = connected_groups(found.select(F.col("doc_id").alias("a"), F.col("near").alias("b")))
     counts = found.groupBy(F.col("doc_id").alias("class_id")).agg(F.sum("n_links").alias("n_links"))
-    linked = classes.join(counts, "class_id", "left").join(
-        groups.withColumnRenamed("id", "class_id"), "class_id", "left"
+    linked = classes.join(counts.hint("merge"), "class_id", "left").join(
+        groups.withColumnRenamed("id", "class_id").hint("merge"), "class_id", "left"
     )
-    known = sketches.select("doc_id", "class_key").join(linked, "class_key").drop("class_key")
+    known = sketches.select("doc_id", "class_key").join(linked.hint("merge"), "class_key").drop("class_key")
     return (
         docs.select("doc_id")
-        .join(known, "doc_id", "left")
+        .join(known.hint("merge"), "doc_id", "left")
         .select(
             "doc_id",
             F.coalesce("class_id", "doc_id").alias("class_id"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import defaultdict
+from glob import glob
 
 import numpy as np
 import pytest
@@ -105,6 +106,21 @@ def test_near_copies_are_found_among_quotations(spark):
     assert {(g, doc) for doc, g in groups.items() if g != doc} == links
 
 
+def test_each_text_of_a_crowded_bucket_is_dealt_out_once_for_each_block(spark, monkeypatch):
+    """Unlike texts in one bucket: the rows grow with their number, not with that of their pairs."""
+    monkeypatch.setattr(similar, "BLOCK", 100)
+    sketches = np.random.default_rng(3).integers(0, 1 << 16, (300, similar.VALUES), np.uint16)
+    sketches[299] = sketches[7]
+    values = spark.createDataFrame([(k, bytearray(v.tobytes())) for k, v in enumerate(sketches)], "doc_id long, values binary")
+    places = spark.range(300).selectExpr("id as doc_id", "5L as bucket", "50 as size", "0 as before")
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(glob(f"{folder}/dealt-*"))
+    found = similar._pairs_by_rarest_grams(places, values, 0.8).collect()
+    assert [(r.a, r.b) for r in found] == [(7, 299)]
+    (dealt,) = set(glob(f"{folder}/dealt-*")) - before
+    assert spark.read.parquet(dealt).count() == 3 * 300
+
+
 def test_fewest_matches_follow_the_posterior():
     assert similar.least_matches(128, 0.6) < 128 * 0.6
     assert similar.least_matches(16, 0.6) <= similar.least_matches(32, 0.6)
