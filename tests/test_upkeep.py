@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from ridehouse.operators import history
+from ridehouse.operators import history, marts
 from ridehouse.plans import jobs, refresh, upkeep
 from tests.helpers import assert_same_rows
 
@@ -28,6 +28,13 @@ def test_marts_of_a_range_equal_those_of_each_day(spark, sf0001, tmp_path):
     assert spark.read.parquet(refresh.valid_path(spark, root, "cdm_dm_users", D20)).count() == 3
 
 
+def test_user_marts_of_a_range_read_the_stored_order_marts(spark, sf0001, tmp_path, monkeypatch):
+    read, build = [], marts.user_mart
+    monkeypatch.setattr(marts, "user_mart", lambda users, orders, day: read.extend(orders.inputFiles()) or build(users, orders, day))
+    upkeep.mart_rebuild(spark, sf0001, D21, D22, str(tmp_path / "warehouse"))
+    assert read and all("/cdm/dm_order/" in path for path in read)
+
+
 def test_erasure_empties_names_and_ages_everywhere(spark, sf0001, tmp_path):
     root = str(tmp_path / "warehouse")
     refresh.daily_refresh_to(spark, sf0001, root, D21)
