@@ -469,9 +469,18 @@ def rewrite_partition(
     return read_partition(spark, root, table, day)
 
 
+def in_files(rows: DataFrame, files: int) -> DataFrame:
+    """``rows`` in ``files`` partitions.
+
+    A single file is written by one task in any case, so that task reads the stored columns itself, which are
+    smaller than shuffled rows.
+    """
+    return rows.coalesce(1) if files == 1 else rows.repartition(files)
+
+
 def compact_partition(spark: SparkSession, root: str, table: str, day: str | dt.date, files: int = 1) -> DataFrame:
     """Rewrite one stored partition as ``files`` files without changing its rows."""
-    return rewrite_partition(spark, root, table, day, lambda rows: rows.repartition(files))
+    return rewrite_partition(spark, root, table, day, lambda rows: in_files(rows, files))
 
 
 # -- jobs over a folder of raw inputs ----------------------------------------

@@ -112,6 +112,14 @@ def test_compaction_keeps_rows(spark, sf0001, tmp_path):
     assert file_digests(root, d) == other
 
 
+def test_one_file_is_written_without_a_shuffle(spark, tmp_path):
+    spark.range(0, 100, 1, 4).write.parquet(str(tmp_path / "rows"))
+    rows = refresh.in_files(spark.read.parquet(str(tmp_path / "rows")), 1)
+    assert rows.rdd.getNumPartitions() == 1 and rows.count() == 100
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert refresh.in_files(rows, 3).rdd.getNumPartitions() == 3
+
+
 def test_published_names():
     assert refresh.published_name("dds_orders", "2024-12-22") == "dds_orders_partition_2024_12_22"
 
