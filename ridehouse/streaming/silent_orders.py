@@ -1,41 +1,33 @@
 """A watch over orders in progress: which of them fell silent, told while the events stream in.
 
 A silence follows a step of an order when the next one comes more than some hours later or not at all.
-The state store keeps the distinct step times of each order, with a timer for the moment at which
-its last step has been silent for too long.
+The distinct step times of every order are kept in the stream's checkpoint folder, and each micro-batch compares
+the silences before and after it, for all orders at once.
 
 The clock is the end of the latest load that has arrived, not the time of the computer, so a stream that
-catches up after a stop tells the same silences.  Spark moves such a clock as a watermark, and leaves out rows
-far behind it; ``TOLERANCE`` holds the watermark so far back that no load is too late, and the timers are set as much earlier.
+catches up after a stop tells the same silences.  No load is too late.
 
-Each change is appended once to a Parquet table: a new silence, its end, or its withdrawal when a late
-event fills it.  :func:`silences` gives the latest word on each.
+Each change is appended to a Parquet table: a new silence, its end, or its withdrawal when a late
+event fills it.  :func:`silences` gives the latest word on each.  A batch that is run again after a failure may append its
+changes again, which leaves the latest word as it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ridehouse.functions.steps import STEPS, is_step
 from ridehouse.functions.time import MOSCOW_OFFSET_SECONDS, moscow_time
 from ridehouse.operators import staging
 from ridehouse.streaming.order_stream import landed_events
 
-#: Days by which a load may arrive after newer ones.
-TOLERANCE = 3650
-#: Latest second for which a timer can be set.
-LAST_SECOND = 1 << 50
 ENDS = (STEPS.index("delivered"), STEPS.index("cancelled"))
 
 CHANGES = "order_id string, step int, since long, resumed long, withdrawn boolean, revision long"
-#: Step times as ``seconds * 8 + step``, the clock at the last look, and the number of changes told so far.
-STATE = "times array<long>, clock long, revision long"
+#: Step times as ``seconds * 8 + step``, the end of their load in seconds, and the batch that brought them.
+HEARD = "order_id string, time long, landed long, batch long"
 
 
 def silences_of(times: list[int], clock: int, limit: int) -> dict[int, tuple[int, int | None]]:
@@ -54,39 +46,36 @@ def silences_of(times: list[int], clock: int, limit: int) -> dict[int, tuple[int
     return found
 
 
-def _watch(limit: int):
-    behind = TOLERANCE * 86400
-
-    def changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old, before, revision = state.get if state.exists else ([], 0, 0)
-        times = set(old)
-        if not state.hasTimedOut:
-            for batch in batches:
-                times.update(batch["time"].tolist())
-        times = sorted(times)
-        watermark = max(0, state.getCurrentWatermarkMs()) // 1000
-        clock = watermark + behind
-        known, now = silences_of(list(old), before, limit), silences_of(times, clock, limit)
-        rows = [(*now[s], s, False) for s in now if known.get(s) != now[s]]
-        rows += [(*known[s], s, True) for s in known if s not in now]
-        revision += bool(rows)
-        state.update((times, clock, revision))
-        last = times[-1] >> 3
-        if last not in now and not any(t & 7 in ENDS for t in times):
-            state.setTimeoutTimestamp(min(max(last + limit - behind, watermark), LAST_SECOND) * 1000 + 1)
-        if rows:
-            yield pd.DataFrame(
-                {
-                    "order_id": key[0],
-                    "step": [r[0] for r in rows],
-                    "since": [r[2] for r in rows],
-                    "resumed": pd.array([r[1] for r in rows], "Int64"),
-                    "withdrawn": [r[3] for r in rows],
-                    "revision": revision,
-                }
-            )
-
-    return changes
+def changes_of(old: list[int], before: int, times: list[int], clock: int, limit: int) -> list[tuple]:
+    """What changed in one order's silences since it had the step times ``old`` and the clock stood at ``before``.
+
+    Each change is the step, the first second, the second of the next step, and whether the silence is withdrawn.
+    """
+    known, now = silences_of(old, before, limit), silences_of(times, clock, limit)
+    told = [(now[s][0], s, now[s][1], False) for s in now if known.get(s) != now[s]]
+    return told + [(known[s][0], s, known[s][1], True) for s in known if s not in now]
+
+
+def tell_batch(steps: DataFrame, batch_id: int, output: str, kept: str, limit: int) -> None:
+    """Keep the step times of one micro-batch under ``kept`` and append the changes it makes to ``output``."""
+    batch = F.col("batch")
+    steps.distinct().withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(kept)
+    heard = steps.sparkSession.read.schema(HEARD).parquet(kept).where(batch <= batch_id)
+    clock, before = heard.select(F.max("landed"), F.max(F.when(batch < batch_id, F.col("landed")))).first()
+    heard = heard.where("order_id is not null and time is not null")
+    if clock == before:  # then only orders with new events can change
+        heard = heard.join(heard.where(batch == batch_id).select("order_id").distinct(), "order_id", "left_semi")
+
+    @F.udf("array<struct<step: int, since: long, resumed: long, withdrawn: boolean>>", useArrow=True)
+    def changes(old, times):
+        return changes_of(list(map(int, old)), before or 0, list(map(int, times)), clock, limit)
+
+    orders = heard.groupBy("order_id").agg(
+        F.sort_array(F.collect_set(F.when(batch < batch_id, F.col("time")))).alias("old"),
+        F.sort_array(F.collect_set("time")).alias("times"),
+    )
+    told = orders.select("order_id", F.inline(changes("old", "times")))
+    told.withColumn("revision", F.lit(batch_id).cast("long")).write.mode("append").parquet(output)
 
 
 def start_silent_orders_stream(
@@ -100,22 +89,19 @@ def start_silent_orders_stream(
 ) -> StreamingQuery:
     """Start telling silences of more than ``hours``; read them with :func:`silences`.
 
-    Landed events without an order id, a time or a known step are passed over.
+    Landed events without an order id, a time or a known step only move the clock.
     """
     step = F.coalesce(*[F.when(is_step(F.col("event_type"), s), F.lit(k)) for k, s in enumerate(STEPS)])
     load_end = (F.unix_date("load_date").cast("long") + 1) * 86400 - MOSCOW_OFFSET_SECONDS
-    steps = (
-        staging.flatten_events(landed_events(spark, landing, files_per_batch), keep=("load_date",))
-        .select("order_id", (F.col("event_ts") * 8 + step).alias("time"), F.timestamp_seconds(load_end).alias("landed"))
-        .withWatermark("landed", f"{TOLERANCE} days")
-        .where("order_id is not null and time is not null")
-    )
-    told = steps.groupBy("order_id").applyInPandasWithState(
-        _watch(round(hours * 3600)), CHANGES, STATE, "append", GroupStateTimeout.EventTimeTimeout
+    steps = staging.flatten_events(landed_events(spark, landing, files_per_batch), keep=("load_date",)).select(
+        "order_id", (F.col("event_ts") * 8 + step).alias("time"), load_end.alias("landed")
     )
-    writer = told.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    kept, limit = f"{checkpoint.rstrip('/')}/steps", round(hours * 3600)
+    writer = steps.writeStream.foreachBatch(
+        lambda df, batch_id: tell_batch(df, batch_id, output, kept, limit)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(output)
+    return writer.start()
 
 
 def silences(spark: SparkSession, output: str) -> DataFrame:

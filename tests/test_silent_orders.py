@@ -49,3 +49,19 @@ def test_silences_of_one_order():
     assert silent_orders.silences_of(times[:2], 300, 200) == {}
     assert silent_orders.silences_of(times[:2], 301, 200) == {100: (assigned, None)}
     assert silent_orders.silences_of([], 5000, 200) == {}
+
+
+def test_a_batch_run_again_tells_nothing_new_and_no_load_is_too_late(spark, tmp_path):
+    out, kept = str(tmp_path / "out"), str(tmp_path / "kept")
+    day = 86400
+    steps = [  # created at second 0; thirty years later another order; then a late step of the first
+        [("a", 0 * 8 + 0, day)],
+        [("b", 11000 * day * 8 + 0, 11001 * day)],
+        [("a", 5000 * 8 + 3, day)],
+    ]
+    for number, rows in enumerate(steps):
+        for _ in range(2):  # the second time as after a failure
+            batch = spark.createDataFrame(rows, "order_id string, time long, landed long")
+            silent_orders.tell_batch(batch, number, out, kept, 3600)
+    found = {(r.order_id, r.last_milestone, r.resumed_at is None) for r in silent_orders.silences(spark, out).collect()}
+    assert found == {("a", "created", False), ("b", "created", True)}
