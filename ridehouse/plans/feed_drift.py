@@ -1,8 +1,7 @@
 """New, missing and retyped fields in landed JSON, found without a declared schema.
 
 A feed that changes its fields would break the staging, or fill its columns with NULL.  Each record's
-shape (its fields with their types) is taken from Spark's VARIANT, and records are counted by shape in one
-pass.  There are few shapes, whatever the number of records, so one record of each is
+shape (its fields with their types) is taken from Spark's VARIANT, and records are counted by shape.  There are few shapes, whatever the number of records, so one record of each is
 then taken apart level by level.
 """
 
@@ -29,13 +28,22 @@ def record_shapes(lines: DataFrame) -> DataFrame:
     """Records (``n``) of each shape per feed and day, with the text of one of them.
 
     ``lines`` hold one record each: ``feed``, ``day``, ``value``.  Lines without a readable object are left out.
+    Counting carries only a hash of the text, so that Spark need not sort all texts; a second look at the lines
+    then finds the record with the smallest hash of each shape.
     """
-    return (
-        lines.withColumn("record", F.try_parse_json("value"))
-        .withColumn("shape", _shape("record"))
+    lines = lines.withColumn("mark", F.xxhash64("value"))
+    shapes = (
+        lines.select("feed", "day", "mark", _shape(F.try_parse_json("value")).alias("shape"))
         .where(F.col("shape").startswith("OBJECT"))
         .groupBy("feed", "day", "shape")
-        .agg(F.count("*").alias("n"), F.min("value").alias("example"))
+        .agg(F.count("*").alias("n"), F.min("mark").alias("mark"))
+    )
+    same_shape = _shape(F.try_parse_json("value")) == F.col("shape")
+    return (
+        lines.join(F.broadcast(shapes), ["feed", "day", "mark"])
+        .where(same_shape)
+        .groupBy("feed", "day", "shape")
+        .agg(F.max("n").alias("n"), F.min("value").alias("example"))
     )
 
 

@@ -46,3 +46,11 @@ def test_fields_by_day(spark, tmp_path):
 
 def test_nothing_landed(spark, tmp_path):
     assert feed_drift.landed_field_changes(spark, str(tmp_path)).count() == 0
+
+
+def test_counting_does_not_sort_the_texts(spark):
+    rows = [("users", DAYS[0], '{"id": 1}'), ("users", DAYS[0], '{"id": 2}'), ("users", DAYS[0], '{"id": 2}')]
+    shapes = feed_drift.record_shapes(spark.createDataFrame(rows, "feed string, day date, value string"))
+    assert [(r.n, r.example in {rows[0][2], rows[1][2]}) for r in shapes.collect()] == [(3, True)]
+    plan = shapes._jdf.queryExecution().sparkPlan().toString()
+    assert "count(1)" in plan and not any("count(1)" in x and "SortAggregate" in x for x in plan.splitlines())
