@@ -5,8 +5,7 @@ price, the cancellation details, the latest time of each step), so facts are
 an idempotent, commutative merge: replayed events change nothing, events may
 arrive in any order, and the facts of two loads merge by taking the maximum
 again.  That is what lets daily upserts and the streaming job reuse one
-aggregation, with map-side partial aggregation before the shuffle on
-``order_id``.
+aggregation.
 """
 
 from __future__ import annotations
@@ -76,13 +75,22 @@ def _finished(side: str = "") -> list[Column]:
     return [*plain, *times, *flags]
 
 
+def _dealt_by_order(events: DataFrame) -> DataFrame:
+    """Events with an order id, those of an order in one partition.
+
+    Maxima of text make Spark sort what it aggregates.  An order has few events, so sorting them before the
+    shuffle too would save little, and would take memory for a whole split of the input.
+    """
+    return events.where(F.col("order_id").isNotNull()).repartition("order_id")
+
+
 def order_facts(events: DataFrame) -> DataFrame:
     """Collapse flattened events into one fact row per order id.
 
     Rows without an order id carry nothing an order can use and are left out.
     """
     partial = (
-        events.where(F.col("order_id").isNotNull())
+        _dealt_by_order(events)
         .groupBy("order_id")
         .agg(*_fact_aggregates(STEP_EVENT_TYPES))
     )

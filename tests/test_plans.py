@@ -70,3 +70,10 @@ def test_facts_do_not_depend_on_the_session_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert a == b
+
+
+@pytest.mark.parametrize("name", ["order_facts"])
+def test_events_are_dealt_out_before_they_are_grouped(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.rsplit("Exchange ", 1)[1]
+    assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
