@@ -201,7 +201,7 @@ def fact_changes_by_load(events_with_load: DataFrame, day: str | dt.date) -> Dat
     """
     earlier = F.col("load_date") < F.lit(as_date(day))
     sides = (
-        events_with_load.where(F.col("order_id").isNotNull())
+        _dealt_by_order(events_with_load)
         .groupBy("order_id")
         .agg(
             F.max(earlier).alias("_known"),
