@@ -11,6 +11,7 @@ aggregation.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,9 +117,15 @@ def order_facts_as_written(events_with_load: DataFrame) -> DataFrame:
     Only the lower-case ``order_<step>`` names mark steps, so finished and
     upper-case events feed the ids alone; rows with a NULL order id form a
     group of their own in each load; an order spanning two loads gives two rows.
+    That group may be large, so its rows are combined before the shuffle.
     """
-    partial = events_with_load.groupBy("load_date", "order_id").agg(
-        *_fact_aggregates(AS_WRITTEN_STEP_EVENT_TYPES)
+    without_order = events_with_load.where(F.col("order_id").isNull())
+    partial = reduce(
+        DataFrame.unionByName,
+        [
+            events.groupBy("load_date", "order_id").agg(*_fact_aggregates(AS_WRITTEN_STEP_EVENT_TYPES))
+            for events in (_dealt_by_order(events_with_load), without_order)
+        ],
     )
     return partial.select("load_date", "order_id", *_finished())
 
