@@ -72,7 +72,7 @@ def test_facts_do_not_depend_on_the_session_zone(spark, sf0001):
     assert a == b
 
 
-@pytest.mark.parametrize("name", ["order_facts", "facts_changes_by_load"])
+@pytest.mark.parametrize("name", ["order_facts", "facts_changes_by_load", "replayed_events"])
 def test_events_are_dealt_out_before_they_are_grouped(spark, sf0001, name):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     before_shuffle = plan.rsplit("Exchange ", 1)[1]
