@@ -38,12 +38,12 @@ def record_shapes(lines: DataFrame) -> DataFrame:
         .groupBy("feed", "day", "shape")
         .agg(F.count("*").alias("n"), F.min("mark").alias("mark"))
     )
+    # Compared after the join: as a condition of it, Spark would parse every line again.
     same_shape = _shape(F.try_parse_json("value")) == F.col("shape")
     return (
         lines.join(F.broadcast(shapes), ["feed", "day", "mark"])
-        .where(same_shape)
         .groupBy("feed", "day", "shape")
-        .agg(F.max("n").alias("n"), F.min("value").alias("example"))
+        .agg(F.max("n").alias("n"), F.min(F.when(same_shape, F.col("value"))).alias("example"))
     )
 
 
