@@ -29,6 +29,8 @@ from ridehouse.sources import schemas, storage
 VERSION, BASE = "version", "base"
 #: Batches after which all facts so far are written once.
 COMPACT_EVERY = 60
+#: Loads whose files one task keeps open at a time.
+OPEN_FILES = 8
 
 
 def landed_events(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
@@ -100,6 +102,16 @@ def start_order_facts_stream(
     return writer.start()
 
 
+def _with_open_files(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` whose tasks write to ``OPEN_FILES`` folders at a time without sorting."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
+    return own
+
+
 def start_staged_events_stream(
     spark: SparkSession,
     landing: str,
@@ -108,8 +120,12 @@ def start_staged_events_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start staging landed loads into a Parquet table partitioned by ``load_date``."""
-    events = landed_events(spark, landing, files_per_batch)
+    """Start staging landed loads into a Parquet table partitioned by ``load_date``.
+
+    A task reads few loads, so it keeps a file open for each instead of sorting all its rows by load first.
+    Spark sorts only what is left once ``OPEN_FILES`` are open.
+    """
+    events = landed_events(_with_open_files(spark), landing, files_per_batch)
     staged = staging.flatten_events(events, keep=("load_date",))
     writer = (
         staged.writeStream.format("parquet")

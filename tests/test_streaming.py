@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ridehouse.operators import staging
 from ridehouse.plans import jobs
 from ridehouse.sources import tables
 from ridehouse.streaming import order_stream
@@ -28,3 +29,18 @@ def test_batches_write_only_their_orders_and_merge_to_all_facts(spark, sf0001, t
         assert order_stream.read_facts_version(spark, facts, newest).count() == touched[day]
     assert order_stream.fact_versions(spark, facts, order_stream.BASE) == list(range(3, len(loads), 4))
     assert_same_rows(order_stream.latest_facts(spark, facts), jobs.order_facts(spark, sf0001, days[-1]).collect())
+
+
+def test_staging_keeps_files_open_and_leaves_the_callers_settings(spark, sf0001, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    landing, staged = str(tmp_path / "landing"), str(tmp_path / "staged")
+    raw = tables.order_events(spark, sf0001)
+    raw.coalesce(1).write.parquet(f"{landing}/all")  # more loads in one file than are kept open
+    query = order_stream.start_staged_events_stream(spark, landing, staged, str(tmp_path / "progress"))
+    query.awaitTermination()
+    settings = query._jsq.streamingQuery().sparkSessionForStream().conf()
+    assert int(settings.get(setting)) == order_stream.OPEN_FILES
+    assert spark.conf.get(setting) == before
+    expected = staging.flatten_events(raw, keep=("load_date",)).select("load_date", *staging.EVENT_COLUMNS)
+    assert_same_rows(order_stream.read_staged_events(spark, staged), expected.collect())
