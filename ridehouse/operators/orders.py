@@ -76,13 +76,24 @@ def _finished(side: str = "") -> list[Column]:
     return [*plain, *times, *flags]
 
 
+#: Partitions by order for each split of a large input, so that one task sorts a share of bounded size.
+PARTITIONS_PER_SPLIT = 8
+
+
+def _by_order(rows: DataFrame, splits: int) -> DataFrame:
+    """``rows`` with those of an order in one partition, in more partitions than the session's where ``splits`` are many."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = PARTITIONS_PER_SPLIT * splits
+    return rows.repartition(wanted, "order_id") if wanted > usual else rows.repartition("order_id")
+
+
 def _dealt_by_order(events: DataFrame) -> DataFrame:
     """Events with an order id, those of an order in one partition.
 
     Maxima of text make Spark sort what it aggregates.  An order has few events, so sorting them before the
     shuffle too would save little, and would take memory for a whole split of the input.
     """
-    return events.where(F.col("order_id").isNotNull()).repartition("order_id")
+    return _by_order(events.where(F.col("order_id").isNotNull()), events.rdd.getNumPartitions())
 
 
 def order_facts(events: DataFrame) -> DataFrame:
@@ -136,12 +147,14 @@ def merge_facts(*facts: DataFrame) -> DataFrame:
     Every column is a maximum, so the merge is a second maximum; flags are
     recomputed from the merged times.  Each input holds one row per order,
     so a map-side partial merge would only sort without reducing: the rows
-    are hash-partitioned by order id first and merged once per partition.
+    are hash-partitioned by order id first and merged once per partition.  The
+    first table should be stored and the largest: its splits tell how many partitions are needed.
     """
+    splits = facts[0].rdd.getNumPartitions()
     union = facts[0].select(*FACT_COLUMNS)
     for more in facts[1:]:
         union = union.unionByName(more.select(*FACT_COLUMNS))
-    merged = union.repartition("order_id").groupBy("order_id").agg(
+    merged = _by_order(union, splits).groupBy("order_id").agg(
         *[F.max(c).alias(c) for c in FACT_COLUMNS[1:14]]
     )
     flags = [

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridehouse.operators import orders, staging
 from ridehouse.plans import jobs, refresh, upkeep
 from ridehouse.sources import schemas, tables
 from tests.helpers import assert_same_rows
@@ -65,3 +68,22 @@ def test_rebuilt_marts_do_not_trust_stale_facts(spark, sf0001, tmp_path):
     upkeep.rebuild_marts(spark, sf0001, root, day, day)
     got = refresh.read_partition(spark, root, "cdm_dm_order", day)
     assert_same_rows(got, jobs.order_mart(spark, sf0001, day).collect())
+
+
+def test_many_splits_are_dealt_to_more_tasks_than_the_session_default(spark, sf0001, tmp_path):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = str(tmp_path / "events")
+    staging.flatten_events(tables.order_events(spark, sf0001)).repartition(4).write.parquet(stored)
+    events = reduce(DataFrame.unionByName, [spark.read.parquet(stored)] * 3)
+    made = orders.order_facts(events)
+    assert made.rdd.getNumPartitions() > usual
+    assert_same_rows(made, jobs.order_facts(spark, sf0001, "2024-12-31").collect())
+
+
+def test_merging_many_splits_takes_more_tasks_than_the_session_default(spark, sf0001, tmp_path):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = str(tmp_path / "facts")
+    jobs.order_facts(spark, sf0001, DAYS[-1]).write.parquet(stored)
+    merged = orders.merge_facts(reduce(DataFrame.unionByName, [spark.read.parquet(stored)] * 3))
+    assert merged.rdd.getNumPartitions() > usual
+    assert_same_rows(merged, jobs.order_facts(spark, sf0001, DAYS[-1]).collect())
