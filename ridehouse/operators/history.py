@@ -60,12 +60,8 @@ DEVICES = Entity("device", "device_id", ("platform", "version"), schemas.DEVICE_
 ENTITIES = {e.name: e for e in (USERS, DRIVERS, DEVICES)}
 
 
-def snapshot_rows(raw: DataFrame, entity: Entity, as_written: bool = False) -> DataFrame:
-    """Dump rows as ``(day, key, *tracked, _row)``; ``_row`` is the whole raw row.
-
-    Drivers read the licence under either spelling (only ``license_id`` as
-    written).  Device rows without a key are dropped except as written.
-    """
+def _tracked_values(entity: Entity, as_written: bool = False) -> list[Column]:
+    """``day``, the key and the tracked attributes, read from the columns of a raw dump row."""
     if entity is USERS:
         key = F.col("id").cast("string")
         attrs = [F.col("info.age"), F.col("info.first_name"), F.col("info.last_name")]
@@ -78,35 +74,38 @@ def snapshot_rows(raw: DataFrame, entity: Entity, as_written: bool = False) -> D
         attrs = [F.col("info.platform"), F.col("info.version")]
     else:
         raise ValueError(f"unknown entity {entity.name}")
+    return [F.col("snapshot_date").alias("day"), key.alias(entity.key), *[a.alias(n) for a, n in zip(attrs, entity.tracked)]]
+
+
+def snapshot_rows(raw: DataFrame, entity: Entity, as_written: bool = False) -> DataFrame:
+    """Dump rows as ``(day, key, *tracked, _row)``; ``_row`` is the whole raw row.
+
+    Drivers read the licence under either spelling (only ``license_id`` as
+    written).  Device rows without a key are dropped except as written.
+    """
     whole = F.struct(*[F.col(c) for c in raw.columns])
-    rows = raw.select(
-        F.col("snapshot_date").alias("day"),
-        key.alias(entity.key),
-        *[a.alias(n) for a, n in zip(attrs, entity.tracked)],
-        whole.alias("_row"),
-    )
+    rows = raw.select(*_tracked_values(entity, as_written), whole.alias("_row"))
     if entity is DEVICES and not as_written:
         rows = rows.where(F.col(entity.key).isNotNull())
     return rows
 
 
-def consistent_day_rows(rows: DataFrame, entity: Entity) -> DataFrame:
-    """One row per (day, key): exact repeats count once; keys whose rows differ that day are dropped.
+def _variants(rows: DataFrame, entity: Entity) -> DataFrame:
+    """The different rows of each (day, key): each once, with its copies ``_n`` and how many there are, ``_variants``.
 
-    A single aggregation per (day, key): the smallest and greatest whole row
-    are equal exactly when every row of the key that day is the same.  The
-    aggregation combines map-side before its shuffle, so a key landed in
-    many copies reaches the shuffle as one row per task; the per-key window
-    that follows then moves at most one row per key and day.
+    Copies are counted by hashing before the shuffle, so a key landed in many copies reaches it as
+    one row per task.  Only the raw rows are shuffled, and the tracked values are read from them again.  What is
+    left is dealt out by key alone, as later windows and joins on the key need it.
     """
-    grouped = rows.groupBy("day", entity.key).agg(
-        F.min("_row").alias("_lo"),
-        F.max("_row").alias("_hi"),
-        F.max(F.struct(*entity.tracked)).alias("_v"),
-    )
-    return grouped.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
-        "day", entity.key, *[F.col(f"_v.{c}").alias(c) for c in entity.tracked]
-    )
+    copies = rows.groupBy("_row").agg(F.count(F.lit(1)).alias("_n")).select("_row.*", "_row", "_n")
+    of_day = Window.partitionBy(entity.key, "day")
+    dealt = copies.select(*_tracked_values(entity), "_row", "_n").repartition(entity.key)
+    return dealt.withColumn("_variants", F.count(F.lit(1)).over(of_day))
+
+
+def consistent_day_rows(rows: DataFrame, entity: Entity) -> DataFrame:
+    """One row per (day, key): exact repeats count once; keys whose rows differ that day are dropped."""
+    return _variants(rows, entity).where(F.col("_variants") == 1).select("day", entity.key, *entity.tracked)
 
 
 def key_conflicts(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -129,19 +128,12 @@ def key_conflicts(rows: DataFrame, entity: Entity) -> DataFrame:
 def conflicting_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     """The raw dump rows of keys whose rows differ within one day, as landed.
 
-    These are the rows the default histories set aside.  The conflicting
-    (day, key) pairs come from an aggregation that combines copies map-side;
-    the raw rows are then kept by a semi join on those pairs, which adaptive
-    execution can split when one key holds many rows.
+    These are the rows the default histories set aside.
     """
     rows = snapshot_rows(raw, entity).where(F.col(entity.key).isNotNull())
-    conflicts = (
-        rows.groupBy("day", entity.key)
-        .agg(F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
-        .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
-        .select("day", entity.key)
-    )
-    return rows.join(conflicts, ["day", entity.key], "left_semi").select("_row.*")
+    differing = _variants(rows, entity).where(F.col("_variants") > 1)
+    landed = differing.select("_row", F.explode(F.sequence(F.lit(1).cast("long"), "_n")))
+    return landed.select("_row.*")
 
 
 def differs(left: str, right: str, columns: tuple[str, ...], null_safe: bool = True) -> Column:

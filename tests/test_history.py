@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridehouse.operators import history
 from ridehouse.operators.history import DRIVERS, USERS
 from ridehouse.plans import jobs
+from ridehouse.sources import schemas
 from tests.builders import DAY18, DAY19, DAY20, drivers, users
 from tests.helpers import assert_same_rows
 
@@ -152,3 +153,11 @@ def test_conflicting_rows_are_set_aside_as_landed(spark):
     got = history.conflicting_rows(raw, USERS)
     assert got.columns == raw.columns
     assert sorted((r.id, r.info.age) for r in got.collect()) == [(8, 51), (8, 52)]
+
+
+def test_differing_rows_are_set_aside_with_their_copies_in_one_pass_over_the_dump(spark, tmp_path):
+    path = str(tmp_path / "dump")
+    users(spark, [(DAY18, 7, 30), (DAY18, 7, 30), (DAY19, 8, 51), (DAY19, 8, 51), (DAY19, 8, None)]).write.parquet(path)
+    got = history.conflicting_rows(spark.read.schema(schemas.USER_SNAPSHOTS).parquet(path), USERS)
+    assert sorted(((r.id, r.info.age) for r in got.collect()), key=repr) == [(8, 51), (8, 51), (8, None)]
+    assert got._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
