@@ -42,6 +42,8 @@ from ridehouse.sources import schemas, storage, tables
 PARTITION = "run_date"
 #: Loads after which all facts so far are stored once.
 BASE_EVERY = 30
+#: Codec of stored tables: their ids are long texts, which it packs much tighter than Spark's default.
+COMPRESSION = "zstd"
 
 # Warehouse tables: logical name -> (folder under the root, schema).
 LAYOUT: dict[str, tuple[str, StructType]] = {
@@ -156,7 +158,7 @@ def write_partition(df: DataFrame, root: str, table: str, day: str | dt.date, fi
     """Replace one date partition once ``df`` is written in full; an empty result leaves an empty partition."""
     path = storage.next_version(df.sparkSession, partition_path(root, table, day))
     out = df.repartition(files) if files else df
-    out.write.parquet(path)
+    out.write.parquet(path, compression=COMPRESSION)
     return path
 
 
@@ -185,7 +187,7 @@ def write_partitions(tagged: DataFrame, root: str, table: str, days: list[dt.dat
     """
     spark = tagged.sparkSession
     written = f"{table_path(root, table)}/_written-{uuid.uuid4().hex}"
-    tagged.write.partitionBy(PARTITION).parquet(written)
+    tagged.write.partitionBy(PARTITION).parquet(written, compression=COMPRESSION)
     for x in days:
         part = f"{written}/{PARTITION}={x.isoformat()}"
         if storage.exists(spark, part):
@@ -390,6 +392,16 @@ def run_concurrently(tasks: list[Callable[[], None]], workers: int) -> None:
             future.result()
 
 
+def published_rows(spark: SparkSession, root: str, table: str, day: str | dt.date) -> DataFrame:
+    """The stored rows of a published table.
+
+    The facts of a day may be stored by load only; its order mart holds them merged, one row per order.
+    """
+    if table == "dds_orders" and not storage.is_committed(spark, partition_path(root, table, day)):
+        return read_partition(spark, root, "cdm_dm_order", day).select(*orders.FACT_COLUMNS)
+    return read_partition(spark, root, table, day)
+
+
 def publish_to_database(
     spark: SparkSession, root: str, day: str | dt.date, url: str, properties: dict
 ) -> list[str]:
@@ -402,7 +414,7 @@ def publish_to_database(
     names = []
     for table in PUBLISHED:
         name = published_name(table, day)
-        read_partition(spark, root, table, day).write.jdbc(url, name, mode="overwrite", properties=properties)
+        published_rows(spark, root, table, day).write.jdbc(url, name, mode="overwrite", properties=properties)
         names.append(name)
     return names
 
@@ -415,7 +427,8 @@ def publish_to_folder(spark: SparkSession, root: str, day: str | dt.date, target
     names = []
     for table in PUBLISHED:
         name = published_name(table, day)
-        read_partition(spark, root, table, day).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
+        rows = published_rows(spark, root, table, day)
+        rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}", compression=COMPRESSION)
         names.append(name)
     return names
 

@@ -102,3 +102,16 @@ def test_landed_files_are_staged_and_broken_lines_set_aside(spark, tmp_path):
 
 def test_nothing_landed(spark, tmp_path):
     assert upkeep.stage_landed_files(spark, str(tmp_path), str(tmp_path / "warehouse")).count() == 0
+
+
+def test_facts_are_published_from_the_stored_mart_without_merging_loads_again(spark, sf0001, tmp_path, monkeypatch):
+    root, target = str(tmp_path / "warehouse"), str(tmp_path / "published")
+    refresh.daily_refresh_to(spark, sf0001, root, D21)
+
+    def merged_again(*_):
+        raise AssertionError("the loads were merged again")
+
+    monkeypatch.setattr(refresh, "merged_facts", merged_again)
+    refresh.publish_to_folder(spark, root, D21, target)
+    published = spark.read.parquet(f"{target}/{refresh.published_name('dds_orders', D21)}")
+    assert_same_rows(published, jobs.order_facts(spark, sf0001, D21).collect())
