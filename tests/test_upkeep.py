@@ -115,3 +115,14 @@ def test_facts_are_published_from_the_stored_mart_without_merging_loads_again(sp
     refresh.publish_to_folder(spark, root, D21, target)
     published = spark.read.parquet(f"{target}/{refresh.published_name('dds_orders', D21)}")
     assert_same_rows(published, jobs.order_facts(spark, sf0001, D21).collect())
+
+
+def test_landed_keys_are_counted_feed_by_feed(spark, tmp_path):
+    landing = tmp_path / "landing"
+    for day, ids in (("2024-12-21", (1, 1, 2)), ("2024-12-22", (3,))):
+        folder = landing / "users" / f"day={day}"
+        folder.mkdir(parents=True)
+        (folder / "dump.json").write_text("".join(json.dumps({"id": x}) + "\n" for x in ids))
+    got = upkeep.stage_landed_files(spark, str(landing), str(tmp_path / "warehouse"))
+    assert_same_rows(got, [("users", D21, 3, 3, 0, 2), ("users", D22, 1, 1, 0, 1)])
+    assert "hashpartitioning(feed" not in got._jdf.queryExecution().executedPlan().toString()
