@@ -216,3 +216,15 @@ def test_an_unfinished_write_leaves_the_old_partition_readable(spark, sf0001, tm
 def test_a_partition_that_was_never_finished_is_refused(spark, tmp_path):
     with pytest.raises(RuntimeError, match="never finished"):
         refresh.compact_partition(spark, str(tmp_path), "dds_orders", FIRST)
+
+
+def test_days_refreshed_together_equal_those_refreshed_in_turn(spark, sf0001, tmp_path):
+    together, in_turn = str(tmp_path / "together"), str(tmp_path / "in_turn")
+    days = [dt.date(2024, 12, d) for d in (17, 18, 20)]  # a day is left out
+    results = refresh.refresh_days(spark, sf0001, together, days)
+    for day, result in zip(days, results, strict=True):
+        expected = refresh.daily_refresh_to(spark, sf0001, in_turn, day)
+        assert result.day == day and result.written.keys() == expected.written.keys()
+        for table in expected.written:
+            rows = refresh.read_partition(spark, together, table, day)
+            assert_same_rows(rows, refresh.read_partition(spark, in_turn, table, day).collect())
