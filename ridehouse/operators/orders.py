@@ -76,15 +76,17 @@ def _finished(side: str = "") -> list[Column]:
     return [*plain, *times, *flags]
 
 
-#: Partitions by order for each split of a large input, so that one task sorts a share of bounded size.
+#: Partitions by order for each split of the input, so that one task sorts a share of bounded size.
 PARTITIONS_PER_SPLIT = 8
 
 
 def _by_order(rows: DataFrame, splits: int) -> DataFrame:
-    """``rows`` with those of an order in one partition, in more partitions than the session's where ``splits`` are many."""
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = PARTITIONS_PER_SPLIT * splits
-    return rows.repartition(wanted, "order_id") if wanted > usual else rows.repartition("order_id")
+    """``rows`` with those of an order in one partition, ``PARTITIONS_PER_SPLIT`` of them for each of ``splits``.
+
+    The number is given, as Spark would otherwise join partitions by their packed size, and a
+    task would have to sort several times as much.  A single split is left to Spark.
+    """
+    return rows.repartition(PARTITIONS_PER_SPLIT * splits, "order_id") if splits > 1 else rows.repartition("order_id")
 
 
 def _dealt_by_order(events: DataFrame) -> DataFrame:

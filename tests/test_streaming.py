@@ -44,3 +44,18 @@ def test_staging_keeps_files_open_and_leaves_the_callers_settings(spark, sf0001,
     assert spark.conf.get(setting) == before
     expected = staging.flatten_events(raw, keep=("load_date",)).select("load_date", *staging.EVENT_COLUMNS)
     assert_same_rows(order_stream.read_staged_events(spark, staged), expected.collect())
+
+
+def test_a_batch_is_sorted_in_shares_that_follow_its_splits(spark, sf0001, tmp_path):
+    setting, facts = "spark.sql.shuffle.partitions", str(tmp_path / "facts")
+    tables.order_events(spark, sf0001).repartition(4).write.parquet(str(tmp_path / "landed"))
+    landed = spark.read.parquet(*map(str, (tmp_path / "landed").glob("*.parquet")))
+    splits, before = landed.rdd.getNumPartitions(), spark.conf.get(setting)
+    assert splits > 1
+    spark.conf.set(setting, 200)  # more than the batch needs, so Spark may join them
+    try:
+        order_stream.fold_batch(landed, 0, facts)
+    finally:
+        spark.conf.set(setting, before)
+    files = list((tmp_path / "facts" / "version=0").glob("*.parquet"))
+    assert len(files) == order_stream.orders.PARTITIONS_PER_SPLIT * splits
