stage_json_files: read and parse each landed file once

Symptom: Staging landed JSON read every file twice, parsed every record three times, and counted all feeds and days in one query plan that grew with each day.
Evidence: On ten times sf0.1 the job read 37,960,147 rows, took 2,564 JVM CPU seconds a GB and 88 s, and the driver peaked at 1,437 MB.
Fix: One job per feed and day writes records and broken lines side by side, and each stored day is counted in a small query of its own.
Effect: at 1 GB of input CPU 3186 -> 1868 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 3.99 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 15644 -> 8777 s, shuffle 3.47 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 34.63 -> 23.92 GB, longest task 74 -> 52 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 3386 -> 2114 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 3.98 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -4,7 +4,8 @@ Each function is a single projection over the raw input (plus a date filter),
 so Catalyst pushes the date into the scan and prunes every nested field that
 is not lifted.  Ids become text: user ids are numbers in the dumps but the
 warehouse joins them with text keys, and a declared text type keeps the union
-of old and new history rows from depending on ANSI type coercion.
+of old and new history rows from depending on ANSI type coercion.  ``keep`` names
+raw top-level columns to carry along.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ def _where(df: DataFrame, cond: Column | None) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
-def stage_users(raw: DataFrame, day: str | dt.date) -> DataFrame:
+def stage_users(raw: DataFrame, day: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Users dump of ``day``: ``id`` becomes text ``puid``; ``msk_dt`` is the run date."""
     d = as_date(day)
     return _where(raw, _on_day("snapshot_date", d)).select(
+        *[F.col(c) for c in keep],
         F.col("id").cast("string").alias("puid"),
         F.col("info.first_name").alias("first_name"),
         F.col("info.last_name").alias("last_name"),
@@ -43,10 +45,11 @@ def licence_of(info: str = "info") -> Column:
     return F.coalesce(F.col(f"{info}.licence_id"), F.col(f"{info}.license_id"))
 
 
-def stage_drivers(raw: DataFrame, day: str | dt.date) -> DataFrame:
+def stage_drivers(raw: DataFrame, day: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Drivers dump of ``day``: licence under either spelling; ``msk_dt`` is the run date."""
     d = as_date(day)
     return _where(raw, _on_day("snapshot_date", d)).select(
+        *[F.col(c) for c in keep],
         F.col("id").alias("driver_id"),
         F.col("info.first_name").alias("first_name"),
         F.col("info.last_name").alias("last_name"),
@@ -56,10 +59,11 @@ def stage_drivers(raw: DataFrame, day: str | dt.date) -> DataFrame:
     )
 
 
-def stage_devices(raw: DataFrame, day: str | dt.date) -> DataFrame:
+def stage_devices(raw: DataFrame, day: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Devices dump of ``day``: key, platform and version as landed; ``msk_dt`` is the run date."""
     d = as_date(day)
     return _where(raw, _on_day("snapshot_date", d)).select(
+        *[F.col(c) for c in keep],
         F.col("info.device_id").alias("device_id"),
         F.col("info.platform").alias("platform"),
         F.col("info.version").alias("version"),
@@ -67,10 +71,11 @@ def stage_devices(raw: DataFrame, day: str | dt.date) -> DataFrame:
     )
 
 
-def stage_currencies(raw: DataFrame, day: str | dt.date) -> DataFrame:
+def stage_currencies(raw: DataFrame, day: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rate dump of ``day``; the value becomes a six-place decimal (half up)."""
     d = as_date(day)
     return _where(raw, _on_day("dump_date", d)).select(
+        *[F.col(c) for c in keep],
         F.col("info.currency").alias("currency"),
         F.col("info.value").try_cast(RATE).alias("value"),
         F.lit(d).alias("msk_dt"),
@@ -110,9 +115,9 @@ def flatten_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def stage_events(raw: DataFrame, day: str | dt.date) -> DataFrame:
+def stage_events(raw: DataFrame, day: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """The event load of ``day``, flattened; nothing is filtered or deduplicated."""
-    return flatten_events(_where(raw, _on_day("load_date", day)))
+    return flatten_events(_where(raw, _on_day("load_date", day)), keep)
 
 
 def events_up_to(raw: DataFrame, day: str | dt.date, keep: tuple[str, ...] = ()) -> DataFrame:

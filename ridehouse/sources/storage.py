@@ -104,6 +104,16 @@ def adopt_version(spark: SparkSession, written: str, path: str) -> None:
     fs.create(target.suffix("/_SUCCESS")).close()
 
 
+def with_open_files(spark: SparkSession, files: int) -> SparkSession:
+    """A session with the settings of ``spark`` whose tasks write to ``files`` folders at a time without sorting."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", files)
+    return own
+
+
 def remove_scratch_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created earlier in the same run."""
     folder, fs = _file_system(spark, path)

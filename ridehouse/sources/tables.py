@@ -53,6 +53,7 @@ def read_json_dump(
     name: str,
     multiline: bool = False,
     landed: str | dt.date | None = None,
+    broken: str | None = None,
 ) -> DataFrame:
     """A landed JSON dump with its declared schema.
 
@@ -60,10 +61,19 @@ def read_json_dump(
     whole, for records that run over several lines.  ``landed`` is the day of the
     landing folder; source systems send records without it.  A value that its
     column cannot hold becomes NULL.  Broken lines are left out;
-    ``broken_json_lines`` has them.  Lines split across tasks; an array cannot, so
+    ``broken_json_lines`` has them.  With ``broken``, each of them is a row that has its text in a
+    column of that name and no other value, so that one read gives both.  Lines split across tasks; an array cannot, so
     large landings should prefer one record per line or many files.
     """
-    rows = _json_texts(spark, path, name, multiline).select(F.inline("records"))
+    # An outer explode, as Spark would parse each text once more to find those that a plain one skips.
+    found = _json_texts(spark, path, name, multiline).select(
+        F.when(F.col("records").isNull(), F.col("value")).alias("line"),
+        F.posexplode_outer("records").alias("place", "record"),
+    )
+    if broken is None:
+        rows = found.where("place is not null").select("record.*")
+    else:
+        rows = found.where("place is not null or line is not null").select("record.*", F.col("line").alias(broken))
     return rows if landed is None else rows.withColumn(LANDING_DAY[name], F.lit(as_date(landed)))
 
 

@@ -102,16 +102,6 @@ def start_order_facts_stream(
     return writer.start()
 
 
-def _with_open_files(spark: SparkSession) -> SparkSession:
-    """A session with the settings of ``spark`` whose tasks write to ``OPEN_FILES`` folders at a time without sorting."""
-    own = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if own.conf.isModifiable(name):
-            own.conf.set(name, value)
-    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
-    return own
-
-
 def start_staged_events_stream(
     spark: SparkSession,
     landing: str,
@@ -125,7 +115,7 @@ def start_staged_events_stream(
     A task reads few loads, so it keeps a file open for each instead of sorting all its rows by load first.
     Spark sorts only what is left once ``OPEN_FILES`` are open.
     """
-    events = landed_events(_with_open_files(spark), landing, files_per_batch)
+    events = landed_events(storage.with_open_files(spark, OPEN_FILES), landing, files_per_batch)
     staged = staging.flatten_events(events, keep=("load_date",))
     writer = (
         staged.writeStream.format("parquet")

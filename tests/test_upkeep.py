@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridehouse.operators import history, marts
 from ridehouse.plans import jobs, refresh, upkeep
+from ridehouse.sources import tables
 from tests.helpers import assert_same_rows
 
 D20, D21, D22 = (dt.date(2024, 12, d) for d in (20, 21, 22))
@@ -100,6 +101,26 @@ def test_landed_files_are_staged_and_broken_lines_set_aside(spark, tmp_path):
     assert_same_rows(set_aside, [("users", D21, broken)])
 
 
+def test_landed_texts_are_read_and_parsed_once(spark, tmp_path, monkeypatch):
+    # made-up lines: records, lists of them (one empty, one with a null), a null, a blank line and cut-off text
+    lines = ['{"id": 1}', '{"id": 1}', '[{"id": 2}, null]', "[]", "{}", "null", " ", '{"id": 3', '{"id": 3']
+    folder = tmp_path / "landing" / "users" / "day=2024-12-21"
+    folder.mkdir(parents=True)
+    (folder / "a.json").write_text("\n".join(lines))
+    texts, read = [], tables._json_texts
+    monkeypatch.setattr(tables, "_json_texts", lambda *given: texts.append(given) or read(*given))
+    root = str(tmp_path / "warehouse")
+    counts = upkeep.stage_landed_files(spark, str(tmp_path / "landing"), root)
+    assert_same_rows(counts, [("users", D21, 8, 5, 3, 2)])
+    assert len(texts) == 1
+    assert "FileScan" not in counts._jdf.queryExecution().executedPlan().toString()  # counted day by day, not in one plan
+    staged = refresh.read_partition(spark, root, "ods_users", D21)
+    assert_same_rows(staged.select("puid", "msk_dt"), [(x, D21) for x in ("1", "1", "2", None, None)])
+    assert_same_rows(refresh.read_partition(spark, root, "quarantine_users_lines", D21), [("users", D21, x) for x in ("null", *lines[-2:])])
+    plan = tables.read_json_dump(spark, str(folder), "user_snapshots")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 def test_nothing_landed(spark, tmp_path):
     assert upkeep.stage_landed_files(spark, str(tmp_path), str(tmp_path / "warehouse")).count() == 0
 
