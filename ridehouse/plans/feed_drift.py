json_feed_drift: parse each landed line once when counting shapes

Symptom: Counting record shapes parsed every JSON line twice, as Spark pushed the test for objects below the column that it tests.
Evidence: Counting the users' shapes on ten times sf0.1 took 25.8 CPU seconds in a local run with Spark's event log; the plan parsed in a filter and again in the projection.
Fix: Lines that hold no object are counted too, but get no mark, so the join that follows drops them without a filter on the shape.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2755 -> 2056 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 5.52 GB, longest task 87 -> 61 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 13925 -> 9520 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 33.08 -> 33.08 GB, longest task 120 -> 55 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 2872 -> 1919 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 5.49 GB, longest task 95 -> 47 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -32,11 +32,12 @@ def record_shapes(lines: DataFrame) -> DataFrame:
     then finds the record with the smallest hash of each shape.
     """
     lines = lines.withColumn("mark", F.xxhash64("value"))
+    # Other lines get no mark, so the join drops them: to filter them by shape, Spark would parse every line once more.
+    marked = F.when(F.col("shape").startswith("OBJECT"), F.col("mark"))
     shapes = (
         lines.select("feed", "day", "mark", _shape(F.try_parse_json("value")).alias("shape"))
-        .where(F.col("shape").startswith("OBJECT"))
         .groupBy("feed", "day", "shape")
-        .agg(F.count("*").alias("n"), F.min("mark").alias("mark"))
+        .agg(F.count("*").alias("n"), F.min(marked).alias("mark"))
     )
     # Compared after the join: as a condition of it, Spark would parse every line again.
     same_shape = _shape(F.try_parse_json("value")) == F.col("shape")

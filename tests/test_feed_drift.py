@@ -54,3 +54,11 @@ def test_counting_does_not_sort_the_texts(spark):
     assert [(r.n, r.example in {rows[0][2], rows[1][2]}) for r in shapes.collect()] == [(3, True)]
     plan = shapes._jdf.queryExecution().sparkPlan().toString()
     assert "count(1)" in plan and not any("count(1)" in x and "SortAggregate" in x for x in plan.splitlines())
+
+
+def test_lines_are_parsed_once_for_counting(spark):
+    rows = [("users", DAYS[0], x) for x in ('{"id": 1}', "7", "[1]", "{broken", "", None)]
+    shapes = feed_drift.record_shapes(spark.createDataFrame(rows, "feed string, day date, value string"))
+    assert [(r.n, r.example) for r in shapes.collect()] == [(1, rows[0][2])]
+    plan = shapes._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" in plan and not any("Filter" in x and "parseJson" in x for x in plan.splitlines())
